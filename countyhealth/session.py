@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import tempfile
+import uuid
 
 from pyspark.sql import SparkSession
 
@@ -46,12 +47,17 @@ def checkpoint_dir(spark: SparkSession) -> str:
     return configured
 
 
-def materialize(df):
-    """Cut the lineage of a small intermediate result with a reliable checkpoint.
+def materialize(df, name: str = "step"):
+    """Write an intermediate result once to the shared checkpoint folder and read it back.
 
-    Used where a result feeds two jobs (label discovery, then the pivot) so the
-    expensive upstream scan and parse run once, and where iterative loops would
-    otherwise grow the plan without bound.
+    Used where a result feeds several jobs (label discovery, then the pivot)
+    so the expensive upstream scan and parse run once, and where iterative
+    loops would otherwise grow the plan without bound.  The table is written
+    in one pass (``Dataset.checkpoint`` would compute an unpersisted plan
+    twice) and lives in the shared folder, so it survives the loss of any
+    executor.  Each call writes a new folder of its own.
     """
-    checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    root = checkpoint_dir(df.sparkSession).rstrip("/")
+    path = f"{root}/tables/{name}-{uuid.uuid4().hex}"
+    df.write.mode("errorifexists").parquet(path)
+    return df.sparkSession.read.parquet(path)
