@@ -263,3 +263,17 @@ def county_clusters(spark: SparkSession, folder: str) -> DataFrame:
 
 def reason_mix_by_poverty_quintile(spark: SparkSession, folder: str) -> DataFrame:
     return A.reason_mix_by_poverty_quintile(*_all(spark, folder))
+
+
+# Incremental merge of releases into a stored panel.
+def indicator_release_merge(spark: SparkSession, folder: str) -> DataFrame:
+    """Merge every release file, in publication order, into a fresh stored panel and read it back."""
+    import uuid
+
+    from countyhealth.session import checkpoint_dir
+    from countyhealth.streaming import release_merge as M
+
+    root = f"{checkpoint_dir(spark).rstrip('/')}/panel-{uuid.uuid4().hex}"
+    svi_files, svi_rows = _svi(spark, folder)
+    M.merge_releases(svi_files, svi_rows, root)
+    return M.read_panel(spark, root)

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from countyhealth.functions import json_text, json_text_or_default, year_prefix
-from countyhealth.sources.bundles import latest_per_path
+from countyhealth.sources.bundles import latest_per_path, latest_per_version
 
 UNKNOWN = "Unknown"
 NO_CODE = "No Code"
@@ -87,14 +87,20 @@ def first_patient(parsed: DataFrame) -> DataFrame:
     return latest.where("readable").select("path", "position", "patient_id", "patients")
 
 
-def encounters_per_bundle(parsed: DataFrame, emergency_only: bool = False) -> DataFrame:
-    """Per path (latest copy): sender, received_at, patient fields and the array of encounters."""
+def encounters_per_bundle(parsed: DataFrame, emergency_only: bool = False, per_version: bool = False) -> DataFrame:
+    """Per path (latest copy): sender, received_at, patient fields and the array of encounters.
+
+    With ``per_version`` every distinct copy of a path is kept (identical copies
+    still collapse) and ``_version`` is returned too, for incremental jobs that
+    decide between copies themselves.
+    """
     rows = with_patient(parsed)
     encs = resources_of_type(F.col("entry"), "Encounter")
     if emergency_only:
         encs = F.filter(encs, lambda x: json_text(x["resource"]["class"], "$.code") == F.lit(EMERGENCY_CLASS))
     p = F.col("patient")
-    latest = latest_per_path(
+    pick = latest_per_version if per_version else latest_per_path
+    latest = pick(
         rows,
         F.col("usable").alias("usable"), F.col("sender").alias("sender"), F.col("received_at").alias("received_at"),
         p["resource"]["id"].alias("patient_id"),
@@ -109,19 +115,29 @@ ENCOUNTER_COLUMNS = ["path", "sender", "received_at", "position", "encounter_id"
                      "start", "reason_code", "reason_text", "city", "state", "zip"]
 
 
-def encounters(parsed: DataFrame, emergency_only: bool = False) -> DataFrame:
+def encounters(parsed: DataFrame, emergency_only: bool = False, per_version: bool = False) -> DataFrame:
     """Every Encounter of every usable bundle, one row per (path, position).
 
     The patient is the bundle's first Patient; the encounter's subject is not read.
     """
-    per = encounters_per_bundle(parsed, emergency_only)
-    return per.select("path", "sender", "received_at", "patient_id", "city", "state", "zip",
-                      F.inline("encounters")).select(*ENCOUNTER_COLUMNS)
+    per = encounters_per_bundle(parsed, emergency_only, per_version)
+    extra = ["_version"] if per_version else []
+    return per.select("path", *extra, "sender", "received_at", "patient_id", "city", "state", "zip",
+                      F.inline("encounters")).select(*ENCOUNTER_COLUMNS, *extra)
 
 
 VISIT_COLUMNS = ["Patient_ID", "Year", "City", "State", "ZipCode", "ER_Reason_Code", "ER_Reason_Text"]
 
 
+def visit_key_columns() -> list:
+    """The visit columns as expressions over ``encounters`` output."""
+    return [
+        F.col("patient_id").alias("Patient_ID"), year_prefix(F.col("start")).alias("Year"),
+        F.col("city").alias("City"), F.col("state").alias("State"), F.col("zip").alias("ZipCode"),
+        F.col("reason_code").alias("ER_Reason_Code"), F.col("reason_text").alias("ER_Reason_Text"),
+    ]
+
+
 def er_visit_rows(parsed: DataFrame) -> DataFrame:
     """Emergency encounters with their keys (path, position, received_at, sender, encounter_id, start)
     and the visit columns Patient_ID, Year, City, State, ZipCode, ER_Reason_Code, ER_Reason_Text."""

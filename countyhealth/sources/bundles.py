@@ -115,3 +115,9 @@ def latest_per_path(rows: DataFrame, *cols: Column) -> DataFrame:
     """
     packed = F.max_by(F.struct(*cols), F.col("_version")).alias("_latest")
     return rows.groupBy("path").agg(packed).select("path", "_latest.*")
+
+
+def latest_per_version(rows: DataFrame, *cols: Column) -> DataFrame:
+    """One row per (path, copy): identical copies collapse, different copies stay apart."""
+    packed = F.max_by(F.struct(*cols), F.col("_version")).alias("_latest")
+    return rows.groupBy("path", "_version").agg(packed).select("path", "_version", "_latest.*")

@@ -1,0 +1,83 @@
+"""Keeping the wide county-year table current as the burden changes.
+
+After each burden batch, the county-years touched by the batch are recomputed
+from the maintained burden and replace their rows in the stored table; rows
+of other county-years are carried over.  Reason columns are kept in text
+order, so a new reason inserts a column and earlier rows hold 0 in it.  The
+table is stored with positional reason columns (``_r<i>``) and a label list,
+both under the batch id, like the burden sums.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from countyhealth.functions import bucket_year
+from countyhealth.operators import crosswalk as X
+from countyhealth.operators import harmonize as H
+from countyhealth.operators import reshape as R
+from countyhealth.streaming.keyed_sums import _read
+
+
+class WideTable:
+    def __init__(self, root: str):
+        self.root = root.rstrip("/")
+
+    def committed(self, spark: SparkSession, below: int | None = None) -> list[int]:
+        log = _read(spark, f"{self.root}/commits")
+        if log is None:
+            return []
+        if below is not None:
+            log = log.where(F.col("batch") < below)
+        return sorted(r[0] for r in log.select("batch").distinct().collect())
+
+    def version(self, spark: SparkSession, batch_id: int) -> tuple[DataFrame, list[str]]:
+        rows = spark.read.parquet(f"{self.root}/rows/v={batch_id}")
+        labels = [r["text"] for r in spark.read.parquet(f"{self.root}/labels/v={batch_id}").orderBy("pos").collect()]
+        return rows, labels
+
+    def current(self, spark: SparkSession, below: int | None = None):
+        ids = self.committed(spark, below)
+        return self.version(spark, ids[-1]) if ids else (None, [])
+
+    def read(self, spark: SparkSession) -> DataFrame | None:
+        rows, labels = self.current(spark)
+        return None if rows is None else R.prefix_columns(rows, labels)
+
+    def update(self, spark: SparkSession, batch_id: int, delta: DataFrame, burden: DataFrame,
+               lookup: DataFrame, panel: DataFrame) -> None:
+        """Replace the rows of county-years touched by ``delta`` using the current ``burden``."""
+        touched = (
+            X.crosswalk_lookup(delta.select("Year", "ZipCode"), lookup)
+            .where(F.col("FIPS_Code").isNotNull())
+            .select("FIPS_Code", bucket_year(F.col("Year")).alias("SVI_Year")).distinct()
+        )
+        rollup = R.rollup_to_county(X.crosswalk_lookup(burden, lookup)).join(
+            touched, ["FIPS_Code", "SVI_Year"], "left_semi").cache()
+        old_rows, old_labels = self.current(spark, batch_id)
+        new_texts = {r[0] for r in rollup.select("ER_Reason_Text").distinct().collect()}
+        labels = sorted(set(old_labels) | new_texts)
+        fresh = R.pivot_positions(rollup, labels)
+        fresh = panel.join(
+            fresh.withColumnRenamed("FIPS_Code", "_fips"),
+            (F.col("FIPS_Code") == F.col("_fips")) & (F.col("Year") == F.col("SVI_Year")), "inner")
+        cols = [f"_r{i}" for i in range(len(labels))]
+        fresh = fresh.select(*H.PANEL_COLUMNS, *cols, R.TOTAL)
+        if old_rows is not None:
+            where = {t: i for i, t in enumerate(old_labels)}
+            carried = old_rows.join(touched.withColumnRenamed("SVI_Year", "Year"), ["FIPS_Code", "Year"], "left_anti")
+            remapped = [
+                (F.col(f"_r{where[t]}") if t in where else F.lit(0).cast("long")).alias(f"_r{i}")
+                for i, t in enumerate(labels)
+            ]
+            carried = carried.select(*H.PANEL_COLUMNS, *remapped, R.TOTAL)
+            table = carried.unionByName(fresh)
+        else:
+            table = fresh
+        table.write.mode("overwrite").parquet(f"{self.root}/rows/v={batch_id}")
+        spark.createDataFrame(list(enumerate(labels)), "pos int, text string").write.mode("overwrite").parquet(
+            f"{self.root}/labels/v={batch_id}")
+        spark.createDataFrame([(True,)], "done boolean").write.mode("overwrite").parquet(
+            f"{self.root}/commits/batch={batch_id}")
+        rollup.unpersist()
