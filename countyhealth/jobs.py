@@ -277,3 +277,22 @@ def indicator_release_merge(spark: SparkSession, folder: str) -> DataFrame:
     svi_files, svi_rows = _svi(spark, folder)
     M.merge_releases(svi_files, svi_rows, root)
     return M.read_panel(spark, root)
+
+
+def crosswalk_regions(spark: SparkSession, folder: str) -> DataFrame:
+    from countyhealth.operators.crosswalk import connected_regions, padded_crosswalk
+    return connected_regions(padded_crosswalk(T.zip_county(spark, folder)))
+
+
+def write_csv(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the indicator panel as a headed CSV folder (overwriting) and read it back."""
+    import uuid
+
+    from countyhealth.sinks import read_csv
+    from countyhealth.sinks import write_csv as write
+    from countyhealth.streaming.release_merge import PANEL_SCHEMA
+    from countyhealth.session import checkpoint_dir
+
+    path = f"{checkpoint_dir(spark).rstrip('/')}/panel-csv-{uuid.uuid4().hex}"
+    write(indicator_panel(spark, folder), path)
+    return read_csv(spark, path, PANEL_SCHEMA)

@@ -133,3 +133,32 @@ def validation_report(zip_county: DataFrame) -> DataFrame:
         F.sum(F.when(~F.col("_copy"), res)).alias("res_sum"),
         F.sum(F.when(~F.col("_copy"), tot)).alias("tot_sum"),
     )
+
+
+def connected_regions(crosswalk: DataFrame, max_rounds: int = 100) -> DataFrame:
+    """Counties grouped into regions linked by shared ZIPs (connected components).
+
+    Labels propagate over the ZIP-county links: every ZIP takes the smallest
+    label of its counties, then every county the smallest label of its ZIPs,
+    until no label changes.  Each round is two grouped aggregations; its result
+    is written to the checkpoint folder so the plan does not grow with the
+    rounds.  Returns county, region (smallest county code of the component)
+    and region_size.
+    """
+    from countyhealth.session import materialize
+
+    links = materialize(crosswalk.select("zip", "county").where(F.col("county").isNotNull()).distinct(), "links")
+    labels = materialize(links.select("county").distinct().withColumn("region", F.col("county")), "labels")
+    for _ in range(max_rounds):
+        zip_label = links.join(labels, "county").groupBy("zip").agg(F.min("region").alias("_z"))
+        nxt = links.join(zip_label, "zip").groupBy("county").agg(F.min("_z").alias("region"))
+        nxt = materialize(nxt, "labels")
+        changed = nxt.join(labels.withColumnRenamed("region", "_old"), "county") \
+            .where(F.col("region") != F.col("_old")).limit(1).count()
+        labels = nxt
+        if changed == 0:
+            break
+    else:
+        raise RuntimeError("regions did not settle")
+    sizes = labels.groupBy("region").agg(F.count(F.lit(1)).alias("region_size"))
+    return labels.join(sizes, "region").select("county", "region", "region_size")

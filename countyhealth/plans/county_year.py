@@ -71,10 +71,17 @@ def county_year_table(svi_files: DataFrame, svi_rows: DataFrame, bundle_files: D
     join is inner (county-years lacking either side vanish and 'Unknown'
     buckets never match) and a repeated panel line repeats its row.
     """
-    rollup = materialize(rollup_to_county(bundle_files, zip_county))
+    burden = V.regional_burden(bundle_files, sort=False)
+    return county_year_from(P.indicator_panel(svi_files, svi_rows), burden, X.padded_crosswalk(zip_county), values)
+
+
+def county_year_from(panel: DataFrame, burden: DataFrame, crosswalk: DataFrame,
+                     values: list[str] | None = None) -> DataFrame:
+    """The wide county-year table from a panel, a regional burden and padded crosswalk lines."""
+    mapped = X.crosswalk_lookup(burden, X.zip_lookup(crosswalk))
+    rollup = materialize(R.rollup_to_county(mapped), "rollup")
     labels = list(values) if values is not None else R.reason_labels(rollup)
     wide = R.pivot_positions(rollup, labels)
-    panel = P.indicator_panel(svi_files, svi_rows)
     joined = panel.join(
         wide.withColumnRenamed("FIPS_Code", "_fips"),
         (F.col("FIPS_Code") == F.col("_fips")) & (F.col("Year") == F.col("SVI_Year")), "inner")
