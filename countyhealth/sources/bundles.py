@@ -113,11 +113,15 @@ def latest_per_path(rows: DataFrame, *cols: Column) -> DataFrame:
     carries the small per-file results (never bodies), keyed by path, and
     combines copies map-side.
     """
-    packed = F.max_by(F.struct(*cols), F.col("_version")).alias("_latest")
-    return rows.groupBy("path").agg(packed).select("path", "_latest.*")
+    # The payload is projected first, so the aggregation (sort based, as its
+    # buffer holds nested values) moves compact rows, never parsed documents.
+    payload = rows.select("path", "_version", F.struct(*cols).alias("_payload"))
+    packed = F.max_by(F.col("_payload"), F.col("_version")).alias("_latest")
+    return payload.groupBy("path").agg(packed).select("path", "_latest.*")
 
 
 def latest_per_version(rows: DataFrame, *cols: Column) -> DataFrame:
     """One row per (path, copy): identical copies collapse, different copies stay apart."""
-    packed = F.max_by(F.struct(*cols), F.col("_version")).alias("_latest")
-    return rows.groupBy("path", "_version").agg(packed).select("path", "_version", "_latest.*")
+    payload = rows.select("path", "_version", F.struct(*cols).alias("_payload"))
+    packed = F.max_by(F.col("_payload"), F.col("_version")).alias("_latest")
+    return payload.groupBy("path", "_version").agg(packed).select("path", "_version", "_latest.*")
