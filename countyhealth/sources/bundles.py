@@ -77,13 +77,15 @@ def spread_for_parsing(files: DataFrame, key: str = "path") -> DataFrame:
 
 
 def listing_version() -> Column:
-    """Order of the listed copies of one path: the latest arrival wins, then the body's hash.
+    """Order of the listed copies of one path: the latest arrival wins, then the body's hash, then the sender.
 
     A path may be listed more than once; the folder holds one file per path,
     so the most recently received copy is the one read.  Identical copies
-    have equal versions and collapse into one.
+    have equal versions and collapse into one; between copies that differ
+    only by a missing sender, the one naming its sender wins.
     """
-    return F.struct(F.col("received_at").alias("received_at"), F.xxhash64("body").alias("digest"))
+    return F.struct(F.col("received_at").alias("received_at"), F.xxhash64("body").alias("digest"),
+                    F.col("sender").alias("sender"))
 
 
 def parse_bundles(files: DataFrame, keep=("path", "sender", "received_at")) -> DataFrame:

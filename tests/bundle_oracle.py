@@ -96,12 +96,12 @@ def body_hash(body: str) -> int:
 
 
 def latest_rows(rows, keep=lambda path: True):
-    """{path: row}: the latest received copy of each listed path, ties to the larger body hash."""
+    """{path: row}: the latest received copy of each listed path, ties to the larger body hash, then a named sender."""
     out = {}
     for row in rows:
         if not keep(row["path"]):
             continue
-        key = (row["received_at"], body_hash(row["body"]))
+        key = (row["received_at"], body_hash(row["body"]), row["sender"] is not None, row["sender"] or "")
         cur = out.get(row["path"])
         if cur is None or key > cur[0]:
             out[row["path"]] = (key, row)

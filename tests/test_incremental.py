@@ -10,6 +10,7 @@ from countyhealth.sources import tables as T
 
 ROWS = "path string, _version struct<received_at: long, digest: long>, k string, n long"
 VERS = "path string, _version struct<received_at: long, digest: long>"
+# Versions here are plain (time, hash) pairs; the incremental table only compares them.
 
 
 def sums_of(spark, table):
