@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from countyhealth.operators import harmonize as H
+from countyhealth.operators import ordering as O
 from countyhealth.sources.releases import is_release_name, release_files, release_lines, year_from_filename
 
 RATE_CELLS = ["ep_pov", "ep_pov150", "ep_unemp", "ep_nohsdp", "rpl_themes"]
@@ -129,12 +130,23 @@ def indicator_change_between_releases(svi_files: DataFrame, svi_rows: DataFrame)
 
 
 def poverty_rank_within_state(svi_files: DataFrame, svi_rows: DataFrame) -> DataFrame:
-    """Rank counties by poverty rate (highest first) within their state code and release year."""
+    """Rank counties by poverty rate (highest first) within their state code and release year.
+
+    Ties share the lowest rank and the next rank skips (SQL ``RANK``);
+    percentile is ``(rank - 1) / (counties - 1)``.  Positions come from a
+    distributed sort, so a state holding most counties is still ranked by
+    many tasks.
+    """
     firsts = first_panel_lines(svi_files, svi_rows).where(H.valid_rate(F.col("Poverty_Percentage")))
     ranked = firsts.select("FIPS_Code", "Year", F.substring("FIPS_Code", 1, 2).alias("state_code"),
                            F.col("Poverty_Percentage").alias("poverty"))
-    w = Window.partitionBy("Year", "state_code").orderBy(F.desc("poverty"))
-    return ranked.withColumn("rank", F.rank().over(w).cast("int")).withColumn("percentile", F.percent_rank().over(w))
+    groups = ["Year", "state_code"]
+    placed = O.sorted_positions(ranked, groups, [F.desc("poverty"), F.asc("FIPS_Code")], scratch="poverty-rank")
+    ranked = O.group_sizes(O.tied_ranks(placed, groups, "poverty"), groups, "_n")
+    rank = F.col("rank")
+    percentile = F.when(F.col("_n") > 1, (rank - 1) / (F.col("_n") - 1)).otherwise(F.lit(0.0))
+    return ranked.select("FIPS_Code", "Year", "state_code", "poverty", rank.cast("int").alias("rank"),
+                         percentile.cast("double").alias("percentile"))
 
 
 def approx_poverty_quantiles(svi_files: DataFrame, svi_rows: DataFrame, accuracy: int = 10000) -> DataFrame:

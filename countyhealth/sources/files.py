@@ -7,9 +7,10 @@ unchanged on either.
 from __future__ import annotations
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from countyhealth.operators.ordering import number_tagged, order_tag
 from countyhealth.sources.bundles import BUNDLE_FOLDER
 
 
@@ -33,8 +34,10 @@ def read_crosswalk_csv(spark: SparkSession, path: str) -> DataFrame:
     """A headed crosswalk CSV as crosswalk lines: line_no, zip, county and whichever ratios it has.
 
     Codes stay text (leading zeros matter); ratios are read as numbers, blank
-    or invalid text giving NULL.  ``line_no`` follows file order.  A missing
-    file raises ``FileNotFoundError``.
+    or invalid text giving NULL.  ``line_no`` follows file order (files in
+    path order when ``path`` names several); it is counted per file split, so
+    a large file is numbered by many tasks.  A missing file raises
+    ``FileNotFoundError``.
     """
     try:
         raw = (spark.read.option("header", True).option("escape", '"')
@@ -44,11 +47,11 @@ def read_crosswalk_csv(spark: SparkSession, path: str) -> DataFrame:
         raise FileNotFoundError(f"crosswalk not found: {path}") from err
     names = {c: c.lower() for c in raw.columns}
     cells = [F.col(f"`{c}`").alias(n) for c, n in names.items()]
-    lines = raw.select(F.col("_metadata.file_block_start").alias("_block"),
-                       F.monotonically_increasing_id().alias("_seq"), *cells)
+    lines = raw.select(F.col("_metadata.file_path").alias("_file"), F.col("_metadata.file_block_start").alias("_block"),
+                       order_tag(), *cells)
     ratios = [n for n in names.values() if n.endswith("_ratio")]
-    order = Window.orderBy("_block", "_seq")
-    return lines.select(
-        F.row_number().over(order).cast("long").alias("line_no"), "zip", "county",
+    numbered = number_tagged(lines, [], ["_file", "_block"], "line_no")
+    return numbered.select(
+        "line_no", "zip", "county",
         *[F.col(r).try_cast("double").alias(r) for r in ratios],
     )

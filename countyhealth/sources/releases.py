@@ -8,9 +8,11 @@ column choices are made per file (see ``countyhealth.operators.harmonize``).
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from countyhealth.operators.ordering import number_tagged, order_tag
+
 # File names of indicator releases, as a shell pattern and as a regular expression.
 RELEASE_GLOB = "SVI_*_US_county.csv"
 RELEASE_REGEX = r"^SVI_[^/]*_US_county\.csv$"
@@ -47,7 +49,8 @@ def read_release_csvs(spark: SparkSession, folder: str, pattern: str = RELEASE_G
     Files are grouped by header layout and each layout is scanned once: a single
     read of all files would apply one header to every file by position and
     misalign drifting columns without any error.  Cells stay text.  ``line_no``
-    follows file order within each file.  No matching file raises.
+    follows file order within each file, counted per file split so that a
+    large file is numbered by many tasks.  No matching file raises.
     """
     listing = (
         spark.read.format("binaryFile").option("pathGlobFilter", pattern)
@@ -72,7 +75,7 @@ def read_release_csvs(spark: SparkSession, folder: str, pattern: str = RELEASE_G
         frame = raw.select(
             F.col("_metadata.file_name").alias("file_name"),
             F.col("_metadata.file_block_start").alias("_block"),
-            F.monotonically_increasing_id().alias("_seq"),
+            order_tag(),
             *cells,
         )
         frame = frame.withColumn("header", F.array(*[F.lit(h) for h in header]))
@@ -80,9 +83,5 @@ def read_release_csvs(spark: SparkSession, folder: str, pattern: str = RELEASE_G
     out = frames[0]
     for frame in frames[1:]:
         out = out.unionByName(frame, allowMissingColumns=True)
-    order = Window.partitionBy("file_name").orderBy("_block", "_seq")
-    return (
-        out.withColumn("line_no", F.row_number().over(order).cast("long"))
-        .withColumn("Year", year_from_filename(F.col("file_name")))
-        .drop("_block", "_seq")
-    )
+    numbered = number_tagged(out, ["file_name"], ["_block"], "line_no")
+    return numbered.withColumn("Year", year_from_filename(F.col("file_name"))).drop("_block")
