@@ -167,12 +167,15 @@ def approx_top_reasons(bundle_files: DataFrame, min_share: float = 0.0075) -> Da
 
     Counts are combined map-side, so the shuffle carries one row per text per
     task; every text at or above ``min_share`` of the visits is reported.
+    The per-text counts are written once to the checkpoint folder; their sum
+    (a single number) sets the cut, so the bundles are parsed once and no
+    task ever holds all texts.
     """
-    from pyspark.sql import Window
+    from countyhealth.session import materialize
     visits = er_visits(bundle_files).where(F.col("ER_Reason_Text").isNotNull())
-    counts = visits.groupBy("ER_Reason_Text").agg(F.count(F.lit(1)).alias("visits"))
-    total = F.sum("visits").over(Window.partitionBy())
-    return counts.withColumn("_total", total).where(F.col("visits") >= F.col("_total") * min_share).drop("_total")
+    counts = materialize(visits.groupBy("ER_Reason_Text").agg(F.count(F.lit(1)).alias("visits")), "reason-counts")
+    total = counts.agg(F.coalesce(F.sum("visits"), F.lit(0)).alias("total")).first()["total"]
+    return counts.where(F.col("visits") >= F.lit(float(total) * min_share))
 
 
 __all__ = [n for n in dir() if not n.startswith("_")] + ["BURDEN_KEYS", "TOTAL"]
