@@ -105,3 +105,14 @@ def test_no_python_udf_in_visit_plan(listing):
     files, _ = listing
     plan = V.regional_burden(files)._jdf.queryExecution().executedPlan().toString()
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
+
+
+def test_quarantine_returns_the_judged_copy_of_each_skipped_path(spark, folder):
+    from countyhealth.plans import intake
+    from countyhealth.sources import tables as T
+    files = T.bundle_files(spark, folder)
+    audit = intake.bundle_intake_audit(files).where("status <> 'ok'")
+    want = sorted((r["path"], r["sender"], r["received_at"], r["status"], r["bytes"]) for r in audit.collect())
+    got = intake.quarantine_files(files).selectExpr(
+        "path", "sender", "received_at", "status", "CAST(octet_length(body) AS BIGINT) AS bytes").collect()
+    assert sorted(tuple(r) for r in got) == want
