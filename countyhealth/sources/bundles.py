@@ -68,8 +68,10 @@ def spread_for_parsing(files: DataFrame, key: str = "path") -> DataFrame:
     Parsing is the costly step, and a listing stored in a few large row groups
     would otherwise parse in a few tasks.  Rows are hash-partitioned by path
     (deterministic on retry, no sort).  A large input already arrives in many
-    splits and is left as it is, so its bodies never shuffle.
+    splits and is left as it is, so its bodies never shuffle; so is a stream.
     """
+    if files.isStreaming:
+        return files
     cores = files.sparkSession.sparkContext.defaultParallelism
     if files.rdd.getNumPartitions() >= cores:
         return files

@@ -1,39 +1,79 @@
 """Incremental state: replays, re-deliveries and restarts (paths and counts made up for the test)."""
 
+import datetime
 import tempfile
 from collections import Counter
 
+from pyspark.sql import functions as F
+
 from countyhealth import jobs
 from countyhealth.streaming.keyed_sums import KeyedSums
+from countyhealth.streaming.latest_copies import copy_deltas
 from countyhealth.streaming import release_merge as M
 from countyhealth.sources import tables as T
 
-ROWS = "path string, _version struct<received_at: long, digest: long>, k string, n long"
-VERS = "path string, _version struct<received_at: long, digest: long>"
-# Versions here are plain (time, hash) pairs; the incremental table only compares them.
+LISTED = ("path string, _version struct<received_at: timestamp, digest: long, sender: string>, "
+          "_payload array<struct<k: string, n: long>>")
+# Paths, times, digests and senders here are made up; only their order matters.
+
+
+def at(day):
+    return datetime.datetime(2024, 1, day)
+
+
+def run_copies(spark, batches):
+    """Stream the given batches of listed copies (one landing file each) through the per-path state."""
+    work = tempfile.mkdtemp(prefix="copies-")
+    for i, rows in enumerate(batches):
+        spark.createDataFrame(rows, LISTED).coalesce(1).write.parquet(f"{work}/landing/{i:03d}")
+    table = KeyedSums(f"{work}/sums", ["k"], ["n"])
+    stream = spark.readStream.schema(LISTED).option("maxFilesPerTrigger", 1).parquet(f"{work}/landing/*")
+
+    def each(batch, batch_id):
+        table.apply_delta(batch.sparkSession, batch_id, batch.groupBy("k").agg(F.sum("n").alias("n")))
+
+    query = (copy_deltas(stream, ["k"], ["n"]).writeStream.foreachBatch(each)
+             .option("checkpointLocation", f"{work}/checkpoint").trigger(availableNow=True).start())
+    query.awaitTermination()
+    return table
 
 
 def sums_of(spark, table):
     return {r["k"]: r["n"] for r in table.current(spark).collect()}
 
 
-def test_keyed_sums_replace_copies_and_replay(spark):
+def test_latest_copy_of_each_path_counts_once(spark):
+    table = run_copies(spark, [
+        [("a", (at(1), 1, "s"), [("x", 2)]), ("b", (at(1), 2, None), [("y", 1)]),
+         ("a", (at(1), 1, "s"), [("x", 2)])],
+        # A later copy of "a" moves its counts; an older copy of "b" changes nothing.
+        [("a", (at(5), 9, "s"), [("y", 4)]), ("b", (at(1), 2, None), [("z", 8)]),
+         ("b", (None, 7, "s"), [("z", 8)])],
+        # A copy with nothing to count still replaces the earlier one; a named sender beats a missing one.
+        [("a", (at(6), 0, "s"), None), ("b", (at(1), 2, "t"), [("w", 3), ("w", 1)])],
+    ])
+    assert sums_of(spark, table) == {"w": 4}
+
+
+def test_version_text_sorts_like_the_version(spark):
+    from countyhealth.streaming.latest_copies import version_text
+    rows = [(None, None, None), (at(1), -5, None), (at(1), -5, "a"), (at(1), 3, "a"), (at(1), 3, "b"),
+            (at(2), -9, None), (datetime.datetime(1960, 1, 1), 2 ** 62, "z")]
+    df = spark.createDataFrame(rows, "received_at timestamp, digest long, sender string").select(
+        F.struct("received_at", "digest", "sender").alias("v"))
+    by_struct = [r[0] for r in df.orderBy("v").select(version_text(F.col("v"))).collect()]
+    assert by_struct == sorted(by_struct)
+    assert len(set(by_struct)) == len(rows)
+
+
+def test_replaying_a_batch_gives_the_same_sums(spark):
     table = KeyedSums(tempfile.mkdtemp(prefix="sums-"), ["k"], ["n"])
-    b0v = spark.createDataFrame([("a", (1, 1)), ("b", (1, 2))], VERS)
-    b0r = spark.createDataFrame([("a", (1, 1), "x", 2), ("b", (1, 2), "y", 1)], ROWS)
-    table.apply(spark, 0, b0v, b0r)
-    assert sums_of(spark, table) == {"x": 2, "y": 1}
-    # A later copy of "a" moves its counts; an older copy of "b" changes nothing.
-    b1v = spark.createDataFrame([("a", (5, 9)), ("b", (0, 7))], VERS)
-    b1r = spark.createDataFrame([("a", (5, 9), "y", 4), ("b", (0, 7), "z", 8)], ROWS)
-    table.apply(spark, 1, b1v, b1r)
+    table.apply_delta(spark, 0, spark.createDataFrame([("x", 2), ("y", 1)], "k string, n long"))
+    delta = spark.createDataFrame([("x", -2), ("y", 4)], "k string, n long")
+    table.apply_delta(spark, 1, delta)
     assert sums_of(spark, table) == {"y": 5}
-    # Replaying batch 1 (as after a failure) gives the same state.
-    table.apply(spark, 1, b1v, b1r)
+    table.apply_delta(spark, 1, delta)
     assert sums_of(spark, table) == {"y": 5}
-    # A copy with no rows at all still replaces the earlier one.
-    table.apply(spark, 2, spark.createDataFrame([("a", (6, 0))], VERS), spark.createDataFrame([], ROWS))
-    assert sums_of(spark, table) == {"y": 1}
 
 
 def test_release_merge_equals_panel_and_is_idempotent(spark, folder):
