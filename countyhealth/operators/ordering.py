@@ -34,13 +34,25 @@ def _row_in_partition(tag: Column) -> Column:
     return tag.bitwiseAND(F.lit(_ROW_MASK))
 
 
-def number_tagged(tagged: DataFrame, group_cols: list[str], run_cols: list[str], name: str) -> DataFrame:
+def _matching(keys: list[str], prefix: str) -> Column:
+    """Null-safe equality of each key with its ``prefix``-renamed copy."""
+    on = None
+    for k in keys:
+        cond = F.col(k).eqNullSafe(F.col(f"{prefix}{k}"))
+        on = cond if on is None else on & cond
+    return on
+
+
+def number_tagged(tagged: DataFrame, group_cols: list[str], run_cols: list[str], name: str,
+                  size_name: str | None = None) -> DataFrame:
     """Replace ``_order_tag`` by ``name``: the 1-based position of each row within its group.
 
     Rows of one group are ordered by ``run_cols``, then by Spark partition,
     then by the tag.  Every (group, run, partition) must hold its rows in
     order, which holds for a file split read front to back and for a range
-    sort.  Group values may be NULL (NULL groups with NULL).
+    sort.  Group values may be NULL (NULL groups with NULL).  With
+    ``size_name``, the group's row count is added too, from the same small
+    table of runs.
     """
     tag = F.col(ORDER_TAG)
     keyed = tagged.withColumn("_run_part", _partition_of(tag)).withColumn("_run_row", _row_in_partition(tag))
@@ -49,19 +61,19 @@ def number_tagged(tagged: DataFrame, group_cols: list[str], run_cols: list[str],
     before = Window.partitionBy(*group_cols).orderBy(*run_cols, "_run_part") \
         .rowsBetween(Window.unboundedPreceding, -1)
     runs = runs.withColumn("_run_offset", F.coalesce(F.sum("_run_rows").over(before), F.lit(0)))
-    runs = runs.select(*[F.col(k).alias(f"_k_{k}") for k in keys], "_run_offset", "_run_first")
-    on = None
-    for k in keys:
-        cond = F.col(k).eqNullSafe(F.col(f"_k_{k}"))
-        on = cond if on is None else on & cond
-    joined = keyed.join(runs, on, "inner")
+    sizes = []
+    if size_name is not None:
+        runs = runs.withColumn(size_name, F.sum("_run_rows").over(Window.partitionBy(*group_cols)))
+        sizes = [F.col(size_name).cast("long").alias(size_name)]
+    runs = runs.select(*[F.col(k).alias(f"_k_{k}") for k in keys], "_run_offset", "_run_first", *sizes)
+    joined = keyed.join(runs, _matching(keys, "_k_"), "inner")
     position = (F.col("_run_offset") + F.col("_run_row") - F.col("_run_first") + 1).cast("long")
     keep = [c for c in tagged.columns if c != ORDER_TAG]
-    return joined.select(*keep, position.alias(name))
+    return joined.select(*keep, position.alias(name), *([F.col(size_name)] if size_name else []))
 
 
 def sorted_positions(df: DataFrame, group_cols: list[str], order_cols: list[Column], name: str = "position",
-                     scratch: str = "positions") -> DataFrame:
+                     scratch: str = "positions", size_name: str | None = None) -> DataFrame:
     """``df`` with ``name``: the 1-based position of each row within its group under ``order_cols``.
 
     The sort is a distributed range sort, so a group may span many tasks.
@@ -69,12 +81,13 @@ def sorted_positions(df: DataFrame, group_cols: list[str], order_cols: list[Colu
     tags then stay fixed when a lost task is recomputed, and both the run
     counts and the rows read the same copy.  ``order_cols`` should make the
     order total within a group, or tied rows take their positions in any order.
+    ``size_name`` adds the number of rows of the group.
     """
     from countyhealth.session import materialize
 
     ordered = df.orderBy(*[F.col(c) for c in group_cols], *order_cols)
     tagged = materialize(ordered.select("*", order_tag()), scratch)
-    return number_tagged(tagged, group_cols, [], name)
+    return number_tagged(tagged, group_cols, [], name, size_name)
 
 
 def tied_ranks(positioned: DataFrame, group_cols: list[str], value_col: str, position_col: str = "position",
@@ -87,20 +100,14 @@ def tied_ranks(positioned: DataFrame, group_cols: list[str], value_col: str, pos
     keys = [*group_cols, value_col]
     firsts = positioned.groupBy(*keys).agg(F.min(position_col).alias("_tie_first"))
     firsts = firsts.select(*[F.col(k).alias(f"_t_{k}") for k in keys], "_tie_first")
-    on = None
-    for k in keys:
-        cond = F.col(k).eqNullSafe(F.col(f"_t_{k}"))
-        on = cond if on is None else on & cond
-    joined = positioned.join(firsts, on, "inner")
+    joined = positioned.join(firsts, _matching(keys, "_t_"), "inner")
     return joined.select(*positioned.columns, F.col("_tie_first").alias(name))
 
 
 def group_sizes(df: DataFrame, group_cols: list[str], name: str = "group_rows") -> DataFrame:
-    """``df`` with the number of rows of its group, from one grouped count joined back."""
+    """``df`` with the number of rows of its group, from one grouped count joined back (``group_cols`` non-empty)."""
+    if not group_cols:
+        raise ValueError("group_sizes needs at least one group column")
     sizes = df.groupBy(*group_cols).agg(F.count(F.lit(1)).alias(name))
     sizes = sizes.select(*[F.col(k).alias(f"_g_{k}") for k in group_cols], name)
-    on = None
-    for k in group_cols:
-        cond = F.col(k).eqNullSafe(F.col(f"_g_{k}"))
-        on = cond if on is None else on & cond
-    return df.join(sizes, on, "inner").select(*df.columns, name)
+    return df.join(sizes, _matching(group_cols, "_g_"), "inner").select(*df.columns, name)

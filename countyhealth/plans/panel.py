@@ -141,8 +141,9 @@ def poverty_rank_within_state(svi_files: DataFrame, svi_rows: DataFrame) -> Data
     ranked = firsts.select("FIPS_Code", "Year", F.substring("FIPS_Code", 1, 2).alias("state_code"),
                            F.col("Poverty_Percentage").alias("poverty"))
     groups = ["Year", "state_code"]
-    placed = O.sorted_positions(ranked, groups, [F.desc("poverty"), F.asc("FIPS_Code")], scratch="poverty-rank")
-    ranked = O.group_sizes(O.tied_ranks(placed, groups, "poverty"), groups, "_n")
+    placed = O.sorted_positions(ranked, groups, [F.desc("poverty"), F.asc("FIPS_Code")], scratch="poverty-rank",
+                                size_name="_n")
+    ranked = O.tied_ranks(placed, groups, "poverty")
     rank = F.col("rank")
     percentile = F.when(F.col("_n") > 1, (rank - 1) / (F.col("_n") - 1)).otherwise(F.lit(0.0))
     return ranked.select("FIPS_Code", "Year", "state_code", "poverty", rank.cast("int").alias("rank"),
