@@ -107,7 +107,7 @@ def test_no_python_udf_in_visit_plan(listing):
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
 
 
-def test_quarantine_returns_the_judged_copy_of_each_skipped_path(spark, folder):
+def test_quarantine_returns_the_assessed_copy_of_each_skipped_path(spark, folder):
     from countyhealth.plans import intake
     from countyhealth.sources import tables as T
     files = T.bundle_files(spark, folder)
