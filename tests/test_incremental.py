@@ -86,3 +86,16 @@ def test_release_merge_equals_panel_and_is_idempotent(spark, folder):
     again = Counter(tuple(r) for r in M.read_panel(spark, root).collect())
     want = Counter(tuple(r) for r in jobs.indicator_panel(spark, folder).collect())
     assert first == want and again == want
+
+
+def test_many_copies_of_one_path_keep_the_newest(spark):
+    key = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "7")
+    try:
+        copies = [("h", (at(1 + i % 20), i, "s"), [("v", i)]) for i in range(60)]
+        table = run_copies(spark, [copies[:30], copies[30:]])
+    finally:
+        spark.conf.set(key, before)
+    # Newest: the latest day (20), then the largest digest among copies of that day (59).
+    assert sums_of(spark, table) == {"v": 59}
