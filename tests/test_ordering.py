@@ -80,3 +80,25 @@ def test_csv_line_numbers_follow_file_order_across_splits(spark):
         spark.conf.set(key, before)
     assert splits > 1
     assert got == [(i + 1, str(1000 + i)) for i in range(4000)]
+
+
+def test_release_line_numbers_follow_each_file_across_splits(spark):
+    from countyhealth.sources.releases import read_release_csvs
+    folder = tempfile.mkdtemp(prefix="ordering-releases-")
+    # Made-up release files with two header layouts.
+    layouts = {"SVI_2014_US_county.csv": "STCNTY,STATE,EP_POV", "SVI_2020_US_county.csv": "FIPS,EP_POV150,STATE"}
+    for name, header in layouts.items():
+        with open(os.path.join(folder, name), "w") as fh:
+            fh.write(header + "\n" + "\n".join(f"{10000 + i},{i % 50},x{i}" for i in range(3000)) + "\n")
+    key = "spark.sql.files.maxPartitionBytes"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "4096")
+    try:
+        lines = read_release_csvs(spark, folder).select(
+            "file_name", "line_no", "Year", F.coalesce("stcnty", "fips").alias("code")).collect()
+    finally:
+        spark.conf.set(key, before)
+    for name in layouts:
+        got = sorted((r["line_no"], r["code"]) for r in lines if r["file_name"] == name)
+        assert got == [(i + 1, str(10000 + i)) for i in range(3000)]
+    assert {r["Year"] for r in lines} == {"2014", "2020"}
