@@ -80,6 +80,12 @@ def county_year_from(panel: DataFrame, burden: DataFrame, crosswalk: DataFrame,
     """The wide county-year table from a panel, a regional burden and padded crosswalk lines."""
     mapped = X.crosswalk_lookup(burden, X.zip_lookup(crosswalk))
     rollup = materialize(R.rollup_to_county(mapped), "rollup")
+    return county_year_from_rollup(panel, rollup, values)
+
+
+def county_year_from_rollup(panel: DataFrame, rollup: DataFrame, values: list[str] | None = None) -> DataFrame:
+    """The wide county-year table from a panel and a stored county roll-up (FIPS_Code, SVI_Year,
+    ER_Reason_Text, visits); the roll-up is read twice (labels, then the pivot), so it should be a table."""
     labels = list(values) if values is not None else R.reason_labels(rollup)
     wide = R.pivot_positions(rollup, labels)
     joined = panel.join(
