@@ -47,3 +47,25 @@ def test_split_listing_shuffles_only_after_per_file_reduction(spark, folder):
     assert "REPARTITION_BY_NUM" not in plan
     assert plan.count("Exchange hashpartitioning") == 2
     assert "partial_max_by" in plan
+
+
+def test_no_batch_job_runs_python_per_row(spark):
+    """Every batch job is planned from Spark's own expressions: no Python UDF or pandas node."""
+    import inspect
+
+    from tests.conftest import data_dir
+
+    folder = data_dir("sf0.001")
+    python_nodes = ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas",
+                    "FlatMapCoGroupsInPandas", "AggregateInPandas", "WindowInPandas")
+    checked = 0
+    for name, fn in inspect.getmembers(jobs, inspect.isfunction):
+        if name.startswith("_") or fn.__module__ != jobs.__name__:
+            continue
+        if list(inspect.signature(fn).parameters) != ["spark", "folder"]:
+            continue
+        df = fn(spark, folder)
+        plan = df._jdf.queryExecution().executedPlan().toString()
+        assert not any(node in plan for node in python_nodes), name
+        checked += 1
+    assert checked > 40
