@@ -6,7 +6,7 @@ Texts are hashed in blocks of bounded size, so a very long text costs memory for
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -113,7 +113,7 @@ def distinct(values: np.ndarray, begins: np.ndarray) -> tuple[np.ndarray, np.nda
     return values[new], np.concatenate([[0], np.cumsum(new)])[begins]
 
 
-def blocks(batches: Iterator[pa.RecordBatch], text: str, limit: int = 1 << 20) -> Iterator[tuple[pa.RecordBatch, list[bytes | None]]]:
+def blocks(batches: Iterable[pa.RecordBatch], text: str, limit: int = 1 << 20) -> Iterator[tuple[pa.RecordBatch, list[bytes | None]]]:
     """Cut batches so that the texts of each piece have about `limit` bytes, or are one long text."""
     for batch in batches:
         texts = batch.column(batch.schema.get_field_index(text)).cast(pa.binary()).to_pylist()
@@ -125,6 +125,12 @@ def blocks(batches: Iterator[pa.RecordBatch], text: str, limit: int = 1 << 20) -
                 start, size = i + 1, 0
 
 
+def pieces(texts: pa.Array, limit: int = 1 << 20) -> Iterator[list[bytes | None]]:
+    """Cut a column of texts into lists of about `limit` bytes, or of one long text."""
+    for _, piece in blocks([pa.RecordBatch.from_arrays([texts], ["text"])], "text", limit):
+        yield piece
+
+
 def packed(values: np.ndarray, begins: np.ndarray) -> pa.Array:
     """One binary value for each text, holding its part of the array."""
     return pa.array([values[a:b].tobytes() for a, b in zip(begins[:-1], begins[1:])], pa.binary())
