@@ -245,7 +245,7 @@ def score_texts(docs: DataFrame, key: str, text: str, held_out: Column) -> DataF
         place = np.minimum(np.searchsorted(known, hashes), max(len(known) - 1, 0))
         c = np.where(known[place] == hashes, n[place], 0) if len(known) else np.zeros(len(hashes), np.int64)
         rows, code = np.unique(owners, return_inverse=True)
-        return pa.table({"row": rows, "n_known": np.bincount(code, c > 0, len(rows)).astype(np.int64), "base": np.bincount(code, np.log10((c + 1) / mass), len(rows))})
+        return pa.table({"row": rows, "n_known": np.bincount(code, c > 0, len(rows)).astype(np.int64), "base": np.bincount(code, np.log10((c + 1) / mass), len(rows)).astype(float)})
 
     scored = materialize(rows.mapInArrow(score, "row long, n_tokens long, n_known long, base double, score double, bucket long, "
                                          f"hashes binary, rows binary, key {kind}, held_out boolean"), "scores")

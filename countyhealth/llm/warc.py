@@ -27,7 +27,7 @@ BREAK = "\r\n"
 END = "\r\n\r\n"
 #: Records of one file at most.  The reader holds a whole file in memory.
 RECORDS = 2000
-VERSION = re.compile(rb"(?:^|(?<=\n))WARC/1\.[01]\r\n")
+VERSION = re.compile(rb"WARC/1\.[01]\r\n")
 MEMBER = b"\x1f\x8b\x08"
 SCHEMA = ("archive string, offset long, length long, problem string, record_id string, record_type string, url string, refers_to string, "
           "payload_digest string, payload_bytes long, payload binary")
