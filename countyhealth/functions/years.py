@@ -42,3 +42,8 @@ def bucket_year(year, buckets=RELEASE_BUCKETS, last: str = LAST_RELEASE) -> Colu
 def cast_key(c) -> Column:
     """Cast a year key to text so that it compares with bucket labels."""
     return _col(c).cast("string")
+
+
+def utc_day(moment: Column) -> Column:
+    """The calendar day of a timestamp in UTC, whatever the session's time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_micros(moment) / F.lit(86_400_000_000)).cast("int"))

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from countyhealth.functions import nan_to_null, pad_code
+from countyhealth.session import materialize
 
 RATIOS = ("res_ratio", "bus_ratio", "oth_ratio", "tot_ratio")
 
@@ -68,10 +69,6 @@ def crosswalk_lookup(facts: DataFrame, lookup: DataFrame, key: str = "ZipCode")
     return padded.join(lookup, key, "left")
 
 
-def drop_unmapped(df: DataFrame, column: str = "FIPS_Code") -> DataFrame:
-    return df.where(F.col(column).isNotNull())
-
-
 def first_line_per_pair(crosswalk: DataFrame) -> DataFrame:
     """Per (zip, county), the line with the lowest line number."""
     cols = [c for c in crosswalk.columns if c not in ("zip", "county")]
@@ -135,30 +132,28 @@ def validation_report(zip_county: DataFrame) -> DataFrame:
     )
 
 
-def connected_regions(crosswalk: DataFrame, max_rounds: int = 100) -> DataFrame:
+def connected_regions(crosswalk: DataFrame) -> DataFrame:
     """Counties grouped into regions linked by shared ZIPs (connected components).
 
-    Labels propagate over the ZIP-county links: every ZIP takes the smallest
-    label of its counties, then every county the smallest label of its ZIPs,
-    until no label changes.  Each round is two grouped aggregations; its result
-    is written to the checkpoint folder so the plan does not grow with the
-    rounds.  Returns county, region (smallest county code of the component)
-    and region_size.
+    In each round a county takes the smallest label around it, its old region takes that label too, and then every
+    county moves on to the label of its label.  So labels jump along long chains, and rounds grow with the logarithm
+    of the longest one; they go on until no label changes.  Each round is written to the checkpoint folder.  Returns
+    county, region (smallest county code of the component) and region_size.
     """
-    from countyhealth.session import materialize
-
     links = materialize(crosswalk.select("zip", "county").where(F.col("county").isNotNull()).distinct(), "links")
     labels = materialize(links.select("county").distinct().withColumn("region", F.col("county")), "labels")
-    for _ in range(max_rounds):
-        zip_label = links.join(labels, "county").groupBy("zip").agg(F.min("region").alias("_z"))
-        nxt = links.join(zip_label, "zip").groupBy("county").agg(F.min("_z").alias("region"))
-        nxt = materialize(nxt, "labels")
-        changed = nxt.join(labels.withColumnRenamed("region", "_old"), "county") \
-            .where(F.col("region") != F.col("_old")).limit(1).count()
-        labels = nxt
-        if changed == 0:
+    while True:
+        around = links.join(labels, "county")
+        least = around.groupBy("zip").agg(F.min("region").alias("least"))
+        near = around.join(least, "zip").select("county", "region", "least")
+        hooked = near.select("county", F.col("least").alias("region")).union(near.select("region", "least")).union(labels)
+        hooked = materialize(hooked.groupBy("county").agg(F.min("region").alias("region")), "labels")
+        jump = hooked.select(F.col("county").alias("region"), F.col("region").alias("further"))
+        moved = materialize(hooked.join(jump, "region").select("county", F.col("further").alias("region")), "labels")
+        old = labels.withColumnRenamed("region", "old")
+        changed = not moved.join(old, "county").where(F.col("region") != F.col("old")).isEmpty()
+        labels = moved
+        if not changed:
             break
-    else:
-        raise RuntimeError("regions did not settle")
     sizes = labels.groupBy("region").agg(F.count(F.lit(1)).alias("region_size"))
     return labels.join(sizes, "region").select("county", "region", "region_size")

@@ -42,11 +42,14 @@ def source_name(field: str) -> Column:
     return expr
 
 
-def resolved_cell(field: str) -> Column:
-    """The cell of the first header name of ``field`` present in the file (text), or NULL."""
+def resolved_cell(field: str, columns: list[str]) -> Column:
+    """The cell of the first header name of ``field`` present in the file (text), or NULL.
+
+    ``columns`` are those of the loaded lines; a header that no loaded file has is not among them.
+    """
     expr = None
     for name in FIELD_SOURCES[field]:
-        cell = F.col(name.lower())
+        cell = F.col(name.lower()) if name.lower() in columns else F.lit(None).cast("string")
         expr = F.when(has_header(name), cell) if expr is None else expr.when(has_header(name), cell)
     return expr
 
@@ -65,12 +68,12 @@ def panel_lines(lines: DataFrame) -> DataFrame:
     """Release lines as panel rows, keeping ``file_name`` and ``line_no`` for ordering."""
     return lines.select(
         "file_name", "line_no",
-        county_code(resolved_cell("fips")).alias("FIPS_Code"),
-        resolved_cell("state").alias("State"),
-        resolved_cell("county").alias("County"),
-        rate(resolved_cell("poverty")).alias("Poverty_Percentage"),
-        rate(resolved_cell("unemp")).alias("Unemployment_Percentage"),
-        rate(resolved_cell("nohs")).alias("No_High_School_Diploma_Percentage"),
+        county_code(resolved_cell("fips", lines.columns)).alias("FIPS_Code"),
+        resolved_cell("state", lines.columns).alias("State"),
+        resolved_cell("county", lines.columns).alias("County"),
+        rate(resolved_cell("poverty", lines.columns)).alias("Poverty_Percentage"),
+        rate(resolved_cell("unemp", lines.columns)).alias("Unemployment_Percentage"),
+        rate(resolved_cell("nohs", lines.columns)).alias("No_High_School_Diploma_Percentage"),
         F.col("Year"),
     )
 
@@ -104,11 +107,3 @@ def release_layouts(files: DataFrame) -> DataFrame:
         source_name("nohs").alias("nohs_from"),
         F.size("header").cast("long").alias("columns"),
     )
-
-
-def union_releases(frames: list[DataFrame]) -> DataFrame:
-    """Union by column name; a column missing from one release is NULL there."""
-    out = frames[0]
-    for frame in frames[1:]:
-        out = out.unionByName(frame, allowMissingColumns=True)
-    return out

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from countyhealth.functions import bucket_year
+from countyhealth.session import tell_case_apart
 
 BURDEN_KEYS = ["Year", "State", "City", "ZipCode", "ER_Reason_Code", "ER_Reason_Text"]
 REASON_PREFIX = "ER Visits: "
@@ -74,6 +75,10 @@ def pivot_positions(rollup: DataFrame, labels: list[str], index=("FIPS_Code", "S
 
 
 def prefix_columns(df: DataFrame, labels: list[str], prefix: str = REASON_PREFIX) -> DataFrame:
-    """Rename the position columns ``_r<i>`` to ``<prefix><label>`` by position, without name resolution."""
+    """Rename the position columns ``_r<i>`` to ``<prefix><label>`` by position, without name resolution.
+
+    The session tells column names' case apart from then on, so that the table can be written.
+    """
+    tell_case_apart(df.sparkSession)
     mapping = {f"_r{i}": f"{prefix}{t}" for i, t in enumerate(labels)}
     return df.toDF(*[mapping.get(c, c) for c in df.columns])

@@ -151,22 +151,26 @@ def zip_visit_map(bundle_files: DataFrame, zip_county: DataFrame) -> DataFrame:
     return per_zip.join(county, "ZipCode", "left")
 
 
-def mapped_visits(bundle_files: DataFrame, zip_county: DataFrame) -> DataFrame:
-    """Emergency visit rows with padded ZIP, dominant county (dropped when none) and bucket."""
+def mapped_patients(bundle_files: DataFrame, zip_county: DataFrame) -> DataFrame:
+    """Visits of each patient per ZIP and bucket, with the ZIP's dominant county (dropped when none).
+
+    Visits are counted before the lookup, so a ZIP with many of them sends one row per patient into the join.
+    """
     visits = V.er_visits(bundle_files).where(F.col("ZipCode").isNotNull())
-    mapped = X.crosswalk_lookup(visits, lookup(zip_county))
-    return mapped.where(F.col("FIPS_Code").isNotNull()).withColumn("SVI_Year", bucket_year(F.col("Year")))
+    patients = visits.groupBy(pad_code(F.col("ZipCode")).alias("ZipCode"), bucket_year(F.col("Year")).alias("SVI_Year"),
+                              "Patient_ID").agg(F.count(F.lit(1)).alias("visits"))
+    return X.crosswalk_lookup(patients, lookup(zip_county)).where(F.col("FIPS_Code").isNotNull())
 
 
 def distinct_patients_per_county_year(bundle_files: DataFrame, zip_county: DataFrame) -> DataFrame:
     """Distinct patients with an emergency visit, and the visits, per county and bucket."""
-    return mapped_visits(bundle_files, zip_county).groupBy("FIPS_Code", "SVI_Year").agg(
-        F.count_distinct("Patient_ID").alias("patients"), F.count(F.lit(1)).alias("visits"))
+    return mapped_patients(bundle_files, zip_county).groupBy("FIPS_Code", "SVI_Year").agg(
+        F.count_distinct("Patient_ID").alias("patients"), F.sum("visits").alias("visits"))
 
 
 def approx_distinct_patients(bundle_files: DataFrame, zip_county: DataFrame, rsd: float = 0.01) -> DataFrame:
     """HyperLogLog++ estimate of distinct patients per county and bucket: one pass, fixed-size state per group."""
-    return mapped_visits(bundle_files, zip_county).groupBy("FIPS_Code", "SVI_Year").agg(
+    return mapped_patients(bundle_files, zip_county).groupBy("FIPS_Code", "SVI_Year").agg(
         F.approx_count_distinct("Patient_ID", rsd).cast("long").alias("patients"))
 
 
@@ -207,19 +211,23 @@ def release_join_coverage(svi_files: DataFrame, svi_rows: DataFrame, bundle_file
 
 def visit_loss_accounting(svi_files: DataFrame, svi_rows: DataFrame, bundle_files: DataFrame,
                           zip_county: DataFrame) -> DataFrame:
-    """Every extracted emergency visit, by the first step that loses it, or 'kept'."""
-    visits = V.er_visits(bundle_files)
+    """Every extracted emergency visit, by the first step that loses it, or 'kept'.
+
+    Visits are counted per ZIP, bucket and missing key before they meet the crosswalk.
+    """
     null_key = F.lit(False)
     for k in R.BURDEN_KEYS:
         null_key = null_key | F.col(k).isNull()
-    mapped = X.crosswalk_lookup(visits, lookup(zip_county)).withColumn("SVI_Year", bucket_year(F.col("Year")))
+    visits = V.er_visits(bundle_files).groupBy(
+        "ZipCode", bucket_year(F.col("Year")).alias("SVI_Year"), null_key.alias("null_key")).agg(F.count(F.lit(1)).alias("visits"))
+    mapped = X.crosswalk_lookup(visits, lookup(zip_county))
     panel_keys = P.indicator_panel(svi_files, svi_rows).select(
         F.col("FIPS_Code").alias("_pf"), F.col("Year").alias("_py")).distinct().withColumn("_panel", F.lit(True))
     joined = mapped.join(panel_keys, (F.col("FIPS_Code") == F.col("_pf")) & (F.col("SVI_Year") == F.col("_py")),
                          "left")
     stage = (
-        F.when(null_key, "null_key").when(F.col("FIPS_Code").isNull(), "unmapped_zip")
+        F.when(F.col("null_key"), "null_key").when(F.col("FIPS_Code").isNull(), "unmapped_zip")
         .when(F.col("SVI_Year") == "Unknown", "unknown_year").when(F.col("_panel").isNull(), "no_panel_row")
         .otherwise("kept")
     )
-    return joined.groupBy(stage.alias("stage")).agg(F.count(F.lit(1)).alias("visits"))
+    return joined.groupBy(stage.alias("stage")).agg(F.sum("visits").alias("visits"))

@@ -41,7 +41,7 @@ def release_layouts(svi_files: DataFrame) -> DataFrame:
 def strip_float_suffix_report(svi_files: DataFrame, svi_rows: DataFrame) -> DataFrame:
     """Per release line: the raw county code and its repaired five-character form."""
     lines = release_lines(svi_files, svi_rows)
-    raw = H.resolved_cell("fips")
+    raw = H.resolved_cell("fips", lines.columns)
     return lines.select("file_name", "line_no", raw.alias("raw"), H.county_code(raw).alias("code"))
 
 
@@ -66,7 +66,7 @@ def panel_duplicate_lines(svi_files: DataFrame, svi_rows: DataFrame) -> DataFram
     """County codes with more than one line in a release file, and whether those lines are identical."""
     lines = release_lines(svi_files, svi_rows)
     cells = [c for c in svi_rows.columns if c not in ("file_name", "line_no")]
-    code = H.county_code(H.resolved_cell("fips"))
+    code = H.county_code(H.resolved_cell("fips", lines.columns))
     # Cells are compared null-safely through a digest of all of them.
     digest = F.sha2(F.to_json(F.struct(*[F.col(c) for c in cells])), 256)
     return (

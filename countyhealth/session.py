@@ -47,6 +47,14 @@ def checkpoint_dir(spark: SparkSession) -> str:
     return configured
 
 
+def tell_case_apart(spark: SparkSession) -> None:
+    """Make the session's column names case-sensitive.
+
+    Reason texts become column names and may differ only in case; such a table cannot be written otherwise.
+    """
+    spark.conf.set("spark.sql.caseSensitive", "true")
+
+
 def materialize(df, name: str = "step"):
     """Write an intermediate result once to the shared checkpoint folder and read it back.
 

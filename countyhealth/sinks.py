@@ -43,8 +43,8 @@ READ_NULL_MARKER = "\u0001"
 
 
 def read_csv(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """Read a folder written by ``write_csv`` with the given schema."""
-    return spark.read.options(**CSV_OPTIONS).option("nullValue", READ_NULL_MARKER).schema(schema).csv(path)
+    """Read a folder written by ``write_csv`` with the given schema; text may hold line breaks."""
+    return spark.read.options(**CSV_OPTIONS).option("multiLine", True).option("nullValue", READ_NULL_MARKER).schema(schema).csv(path)
 
 
 def published(df: DataFrame, names: dict[str, str] = PUBLISHED_NAMES) -> DataFrame:

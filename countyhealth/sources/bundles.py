@@ -19,11 +19,11 @@ RESOURCE_TYPE = (
     "struct<resourceType: string, id: string, gender: string, birthDate: string, "
     "address: variant, class: variant, period: variant, reasonCode: variant>"
 )
-# The body is wrapped in brackets and parsed as an array of bundles: a document
-# followed by trailing text, a second document, or nothing at all then fails to
-# parse or gives an array of the wrong length, so "exactly one JSON object" is a
-# size check on the result.
-DOCUMENTS_TYPE = f"array<struct<entry: array<struct<resource: {RESOURCE_TYPE}>>>>"
+# The body is parsed as the first element of an array whose second is a marked
+# end.  A second document, trailing text, a body that closes the array early, or
+# nothing at all then fails to parse or leaves the end out of its place.
+END_MARK = "_end_of_body"
+DOCUMENTS_TYPE = f"array<struct<entry: array<struct<resource: {RESOURCE_TYPE}>>, {END_MARK}: boolean>>"
 
 
 def in_bundle_folder(path: Column, folder: str = BUNDLE_FOLDER, suffix: str = BUNDLE_SUFFIX) -> Column:
@@ -54,28 +54,14 @@ def scan_json_bundles(files: DataFrame, folder: str = BUNDLE_FOLDER, suffix: str
 
 
 def parse_documents(body: Column) -> Column:
-    return F.from_json(F.concat(F.lit("["), body, F.lit("]")), DOCUMENTS_TYPE)
+    return F.from_json(F.concat(F.lit("["), body, F.lit(f',{{"{END_MARK}":true}}]')), DOCUMENTS_TYPE,
+                       {"allowSingleQuotes": "false"})
 
 
 def is_single_object(docs: Column) -> Column:
     """The parsed body is exactly one JSON object."""
-    return F.coalesce((F.size(docs) == 1) & F.get(docs, 0).isNotNull(), F.lit(False))
-
-
-def spread_for_parsing(files: DataFrame, key: str = "path") -> DataFrame:
-    """Spread the listing over the cluster's cores when its scan has fewer splits than cores.
-
-    Parsing is the costly step, and a listing stored in a few large row groups
-    would otherwise parse in a few tasks.  Rows are hash-partitioned by path
-    (deterministic on retry, no sort).  A large input already arrives in many
-    splits and is left as it is, so its bodies never shuffle; so is a stream.
-    """
-    if files.isStreaming:
-        return files
-    cores = files.sparkSession.sparkContext.defaultParallelism
-    if files.rdd.getNumPartitions() >= cores:
-        return files
-    return files.repartition(cores * 2, key)
+    return F.coalesce((F.size(docs) == 2) & F.get(docs, 0).isNotNull() & F.get(docs, 0)[END_MARK].isNull()
+                      & F.get(docs, 1)[END_MARK], F.lit(False))
 
 
 def listing_version() -> Column:
@@ -99,7 +85,7 @@ def parse_bundles(files: DataFrame, keep=("path", "sender", "received_at")) -> D
     """
     docs = parse_documents(F.col("body"))
     return (
-        spread_for_parsing(files).select(*keep, listing_version().alias("_version"), docs.alias("_docs"))
+        files.select(*keep, listing_version().alias("_version"), docs.alias("_docs"))
         .select(*keep, "_version", is_single_object(F.col("_docs")).alias("readable"),
                 F.get(F.col("_docs"), 0)["entry"].alias("entry"))
     )
@@ -122,10 +108,3 @@ def latest_per_path(rows: DataFrame, *cols: Column) -> DataFrame:
     payload = rows.select("path", "_version", F.struct(*cols).alias("_payload"))
     packed = F.max_by(F.col("_payload"), F.col("_version")).alias("_latest")
     return payload.groupBy("path").agg(packed).select("path", "_latest.*")
-
-
-def latest_per_version(rows: DataFrame, *cols: Column) -> DataFrame:
-    """One row per (path, copy): identical copies collapse, different copies stay apart."""
-    payload = rows.select("path", "_version", F.struct(*cols).alias("_payload"))
-    packed = F.max_by(F.col("_payload"), F.col("_version")).alias("_latest")
-    return payload.groupBy("path", "_version").agg(packed).select("path", "_version", "_latest.*")
