@@ -7,11 +7,15 @@
 3. Groups around a hub that are not yet one component are compared again: texts outside the hub's component
    against all others of the group.  So no pair inside a component is ever tried, and no link between
    components is missed because a hub differs from both its ends.
-4. Comparisons run on exact sets, in cells of bounded size, however large the group is.
+4. Comparisons run in cells of bounded size, however large the group is.  A pair whose signatures agree in too few
+   minima is passed over, the others are decided on exact sets.
 5. Links become classes by alternating large-star and small-star.
 
 With the standard 32 bands of 5 minima, two texts at a similarity of 0.8 share a band with a probability above
-0.999997.
+0.999997, and their signatures agree in 60% of the minima with a probability above 0.99999999.
+
+Only documents with a candidate have their sets compared.  A bitmap of fixed size over hashed ids picks them where the
+texts are read, so that no text is shuffled.  The bitmap may let others through, which costs work but changes nothing.
 """
 
 from __future__ import annotations
@@ -32,14 +36,23 @@ BANDS = 32
 ROWS = 5
 #: Shingles that one side of a comparison cell holds, about.
 CELL = 300_000
+#: Bits of the map of documents with candidates: 8 MB, whatever the corpus.
+BITS = 1 << 26
+#: How far the share of equal minima may lie below the similarity asked for, in percent.
+SLACK = 20
 
 
-def signatures(docs: DataFrame, key: str, text: str, size: int, bands: int = BANDS, rows: int = ROWS) -> DataFrame:
-    """Return (id, n_shingles, digest, bands): the set's size, a 128-bit digest of it and a hash for each band."""
+def minima(values: np.ndarray, begins: np.ndarray, hashes: int) -> Iterator[np.ndarray]:
+    """For each universal hash, its minimum over every set; sets must not be empty."""
     draw = np.random.default_rng(7)
-    scale = draw.integers(0, 1 << 63, bands * rows, np.uint64) * np.uint64(2) + np.uint64(1)
-    shift = draw.integers(0, 1 << 63, bands * rows, np.uint64)
+    scale = draw.integers(0, 1 << 63, hashes, np.uint64) * np.uint64(2) + np.uint64(1)
+    shift = draw.integers(0, 1 << 63, hashes, np.uint64)
+    for a, b in zip(scale, shift):
+        yield np.minimum.reduceat(values * a + b, begins) >> np.uint64(20)
+
 
+def signatures(docs: DataFrame, key: str, text: str, size: int, bands: int = BANDS, rows: int = ROWS) -> DataFrame:
+    """Return (id, n_shingles, digest, bands): the set's size, a 128-bit digest of it and a hash for each band."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, texts in words.blocks(batches, "text"):
             values, begins = words.distinct(*words.shingles(*words.hashed_words(texts), size))
@@ -49,8 +62,7 @@ def signatures(docs: DataFrame, key: str, text: str, size: int, bands: int = BAN
             if len(some):
                 at = begins[some]
                 keys[some] = np.arange(bands, dtype=np.uint64)
-                for k in range(bands * rows):
-                    least = np.minimum.reduceat(values * scale[k] + shift[k], at) >> np.uint64(20)
+                for k, least in enumerate(minima(values, at, bands * rows)):
                     keys[some, k // rows] = words.mixed(keys[some, k // rows] * words.STEP + least)
                 digest[some, 0] = np.add.reduceat(words.mixed(values), at)
                 digest[some, 1] = np.add.reduceat(words.mixed(values ^ words.STEP), at)
@@ -64,13 +76,31 @@ def signatures(docs: DataFrame, key: str, text: str, size: int, bands: int = BAN
 
 
 def shingle_sets(docs: DataFrame, size: int) -> DataFrame:
-    """Return (id, shingles) for docs (id, text): the sorted hashes of the distinct shingles, eight bytes each."""
+    """Return (id, shingles, signature) for docs (id, text), without texts that have no words.
+
+    shingles are the sorted hashes of the distinct shingles, eight bytes each; signature has one byte of each minimum.
+    """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, texts in words.blocks(batches, "text"):
-            sets = words.packed(*words.distinct(*words.shingles(*words.hashed_words(texts), size)))
-            yield pa.RecordBatch.from_arrays([batch.column(0), sets], ["id", "shingles"])
+            values, begins = words.distinct(*words.shingles(*words.hashed_words(texts), size))
+            some = np.flatnonzero(np.diff(begins))
+            if len(some):
+                signed = np.stack([least.astype(np.uint8) for least in minima(values, begins[some], BANDS * ROWS)], axis=1)
+                yield pa.RecordBatch.from_arrays([
+                    batch.column(0).take(pa.array(some)), words.packed(values, np.append(begins[some], begins[-1])),
+                    pa.array([row.tobytes() for row in signed], pa.binary())], ["id", "shingles", "signature"])
+
+    return docs.select("id", "text").mapInArrow(run, "id long, shingles binary, signature binary")
+
 
-    return docs.select("id", "text").mapInArrow(run, "id long, shingles binary")
+def probably_in(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """Rows of docs whose id is among `ids`, and few others, found without a shuffle of docs."""
+    place = F.pmod(F.xxhash64("id"), F.lit(BITS))
+    bitmap = ids.groupBy(F.bitmap_bucket_number(place).alias("part")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(place)).alias("bits"))
+    at = F.bitmap_bit_position(place)
+    byte = F.conv(F.hex(F.substring("bits", (at / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    return (docs.join(F.broadcast(bitmap), F.bitmap_bucket_number(place) == F.col("part"))
+            .where(F.call_function("getbit", byte, (at % 8).cast("int")) == 1).select(docs.columns))
 
 
 def linked(cell: pa.Table, percent: int) -> pa.Table:
@@ -79,6 +109,7 @@ def linked(cell: pa.Table, percent: int) -> pa.Table:
     ids, classes = cell["id"].to_numpy(), cell["class"].to_numpy()
     probe, target = cell["probe"].to_numpy(), np.flatnonzero(cell["target"].to_numpy())
     sizes = np.array([len(s) for s in sets])
+    signed = np.stack([np.frombuffer(s, np.uint8) for s in cell["signature"].to_pylist()])
     target = target[np.argsort(sizes[target], kind="stable")]
     found: list[tuple[int, int]] = []
     if len(target):
@@ -87,8 +118,12 @@ def linked(cell: pa.Table, percent: int) -> pa.Table:
         for p in np.flatnonzero(probe):
             low = np.searchsorted(sizes[target] * 100, sizes[p] * percent)
             high = np.searchsorted(sizes[target] * percent, sizes[p] * 100, side="right")
-            if low >= high:
+            alike = low + np.flatnonzero(
+                (classes[target[low:high]] != classes[p])
+                & (100 * (signed[target[low:high]] == signed[p]).sum(axis=1) >= (percent - SLACK) * signed.shape[1]))
+            if not len(alike):
                 continue
+            low, high = alike[0], alike[-1] + 1
             at = np.minimum(np.searchsorted(known, sets[p]), len(known) - 1)
             shared = np.zeros(len(known), np.int64)
             shared[at[known[at] == sets[p]]] = 1
@@ -140,8 +175,8 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", si
     around = materialize(buckets.join(hubs, "bucket").where("id <> hub").groupBy("hub", "id").agg(F.count("*").alias("shared")), "around")
 
     sizes = texts.select("id", "n")
-    met = around.select("id").union(around.select("hub")).distinct()
-    sets = materialize(shingle_sets(docs.join(met, "id").dropDuplicates(["id"]), size), "sets")
+    met = around.select("id").union(around.select("hub"))
+    sets = materialize(shingle_sets(probably_in(docs, met), size).dropDuplicates(["id"]), "sets")
 
     nearest = around.groupBy("id").agg(F.max_by("hub", F.struct("shared", -F.col("hub"))).alias("hub"))
     stars = nearest.select("hub", "id", F.lit(False).alias("probe")).union(
