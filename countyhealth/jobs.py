@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from countyhealth.plans import analytics as A
 from countyhealth.plans import county_year as C
+from countyhealth.plans import emergency_use as E
 from countyhealth.plans import intake as I
 from countyhealth.plans import panel as P
 from countyhealth.plans import visits as V
@@ -116,7 +117,19 @@ def duplicate_deliveries(spark: SparkSession, folder: str) -> DataFrame:
     return I.duplicate_deliveries(T.bundle_files(spark, folder))
 
 
+def recovered_er_reasons(spark: SparkSession, folder: str) -> DataFrame:
+    return E.recovered_er_reasons(T.bundle_files(spark, folder))
+
+
+def er_visits_by_age_and_sex(spark: SparkSession, folder: str) -> DataFrame:
+    return E.er_visits_by_age_and_sex(T.bundle_files(spark, folder))
+
+
 # Indicator releases alone.
+def filled_indicator_panel(spark: SparkSession, folder: str) -> DataFrame:
+    return P.filled_indicator_panel(*_svi(spark, folder))
+
+
 def indicator_panel(spark: SparkSession, folder: str) -> DataFrame:
     return P.indicator_panel(*_svi(spark, folder))
 
@@ -228,7 +241,29 @@ def visit_trend_forecast(spark: SparkSession, folder: str) -> DataFrame:
     return A.visit_trend_forecast(*_bz(spark, folder))
 
 
+def er_return_visits(spark: SparkSession, folder: str) -> DataFrame:
+    return E.er_return_visits(*_bz(spark, folder))
+
+
+def monthly_er_alerts(spark: SparkSession, folder: str) -> DataFrame:
+    return E.monthly_er_alerts(*_bz(spark, folder))
+
+
 # Everything together.
+def publishable_county_counts(spark: SparkSession, folder: str) -> DataFrame:
+    return E.publishable_county_counts(*_all(spark, folder))
+
+
+def published_tables(spark: SparkSession, folder: str) -> DataFrame:
+    """Publish all output tables to a new folder below the checkpoint folder and report their sizes."""
+    import uuid
+
+    from countyhealth.plans.outputs import publish_tables
+    from countyhealth.session import checkpoint_dir
+
+    return publish_tables(*_all(spark, folder), f"{checkpoint_dir(spark).rstrip('/')}/published-{uuid.uuid4().hex}")
+
+
 def county_year_table(spark: SparkSession, folder: str) -> DataFrame:
     return C.county_year_table(*_all(spark, folder))
 

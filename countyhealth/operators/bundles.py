@@ -87,8 +87,8 @@ def first_patient(parsed: DataFrame) -> DataFrame:
     return latest.where("readable").select("path", "position", "patient_id", "patients")
 
 
-def encounters_per_bundle(parsed: DataFrame, emergency_only: bool = False) -> DataFrame:
-    """Per path (latest copy): sender, received_at, patient fields and the array of encounters."""
+def encounters_per_bundle(parsed: DataFrame, emergency_only: bool = False, **more: Column) -> DataFrame:
+    """Per path (latest copy): sender, received_at, patient fields, ``more`` columns and the array of encounters."""
     rows = with_patient(parsed)
     encs = resources_of_type(F.col("entry"), "Encounter")
     if emergency_only:
@@ -99,7 +99,7 @@ def encounters_per_bundle(parsed: DataFrame, emergency_only: bool = False) -> Da
         F.col("usable").alias("usable"), F.col("sender").alias("sender"), F.col("received_at").alias("received_at"),
         p["resource"]["id"].alias("patient_id"),
         address_field(p, "city").alias("city"), address_field(p, "state").alias("state"),
-        address_field(p, "postalCode").alias("zip"),
+        address_field(p, "postalCode").alias("zip"), *[c.alias(name) for name, c in more.items()],
         F.transform(encs, encounter_struct).alias("encounters"),
     )
     return latest.where("usable").drop("usable")
@@ -125,8 +125,12 @@ VISIT_COLUMNS = ["Patient_ID", "Year", "City", "State", "ZipCode", "ER_Reason_Co
 def er_visit_rows(parsed: DataFrame) -> DataFrame:
     """Emergency encounters with their keys (path, position, received_at, sender, encounter_id, start)
     and the visit columns Patient_ID, Year, City, State, ZipCode, ER_Reason_Code, ER_Reason_Text."""
-    enc = encounters(parsed, emergency_only=True)
-    return enc.select(
+    return visits_of(encounters(parsed, emergency_only=True))
+
+
+def visits_of(encounters: DataFrame) -> DataFrame:
+    """The emergency visits among encounters, with the columns of ``er_visit_rows``."""
+    return encounters.where(F.col("class_code") == EMERGENCY_CLASS).select(
         "path", "position", "received_at", "sender", "encounter_id", "start",
         F.col("patient_id").alias("Patient_ID"),
         year_prefix(F.col("start")).alias("Year"),

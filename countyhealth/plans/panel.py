@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from countyhealth.operators import harmonize as H
@@ -27,6 +27,29 @@ def first_panel_lines(svi_files: DataFrame, svi_rows: DataFrame) -> DataFrame:
     return H.first_line_per_county(panel_lines(svi_files, svi_rows))
 
 
+def filled_indicator_panel(svi_files: DataFrame, svi_rows: DataFrame) -> DataFrame:
+    """Every county in every release year, each missing rate taken from the nearest release that has it.
+
+    Of two equally near releases the earlier one counts.  The release years, a handful, are collected to the driver.
+    """
+    fields = {"Poverty_Percentage": "Poverty_Year", "Unemployment_Percentage": "Unemployment_Year",
+              "No_High_School_Diploma_Percentage": "No_Diploma_Year"}
+    lines = panel_lines(svi_files, svi_rows).where(F.col("FIPS_Code").isNotNull() & F.col("Year").rlike(r"^[0-9]+\z"))
+    years = sorted(r["Year"] for r in lines.select("Year").distinct().collect())
+    first = lines.groupBy("FIPS_Code", "Year").agg(F.min_by(F.struct(*fields), F.struct("line_no", "file_name")).alias("rates"))
+    counties = first.groupBy("FIPS_Code").agg(F.collect_list(F.struct("Year", "rates")).alias("known"))
+
+    def nearest(rate: str) -> Column:
+        usable = F.filter("known", lambda k: F.coalesce(H.valid_rate(k["rates"][rate]) & (F.abs(k["rates"][rate]) < float("inf")), F.lit(False)))
+        year = lambda c: c.cast("long")
+        return F.array_min(F.transform(usable, lambda k: F.struct(
+            F.abs(year(k["Year"]) - year(F.col("Year"))).alias("apart"), year(k["Year"]).alias("number"), k["Year"].alias("year"), k["rates"][rate].alias("value"))))
+
+    filled = counties.select("FIPS_Code", "known", F.explode(F.array(*[F.lit(y) for y in years]).cast("array<string>")).alias("Year"))
+    filled = filled.select("FIPS_Code", "Year", *[nearest(rate).alias(rate) for rate in fields])
+    return filled.select("FIPS_Code", "Year", *[F.col(r)["value"].alias(r) for r in fields], *[F.col(r)["year"].alias(y) for r, y in fields.items()])
+
+
 def year_from_filename_report(svi_files: DataFrame) -> DataFrame:
     """Per listed file: the year token of its name and whether it is a release file."""
     return svi_files.select("file_name", year_from_filename(F.col("file_name")).alias("year"),

@@ -11,6 +11,9 @@ from countyhealth.operators.reshape import BURDEN_KEYS, TOTAL, count_visits, sor
 from countyhealth.sources.bundles import parsed_bundles, scan_json_bundles
 
 
+ENCOUNTER_REPORT = ["path", "position", "encounter_id", "patient_id", "class_code", "start", "reason_code", "reason_text"]
+
+
 def visit_rows(bundle_files: DataFrame) -> DataFrame:
     """Emergency visits with their (path, position) keys, each listed file counted once."""
     return B.er_visit_rows(parsed_bundles(bundle_files))
@@ -46,8 +49,7 @@ def patients(bundle_files: DataFrame) -> DataFrame:
 
 def encounters(bundle_files: DataFrame) -> DataFrame:
     """Every encounter of every usable bundle, any class, for reuse by other jobs."""
-    return B.encounters(parsed_bundles(bundle_files)).select(
-        "path", "position", "encounter_id", "patient_id", "class_code", "start", "reason_code", "reason_text")
+    return B.encounters(parsed_bundles(bundle_files)).select(ENCOUNTER_REPORT)
 
 
 def year_prefix_report(bundle_files: DataFrame) -> DataFrame:

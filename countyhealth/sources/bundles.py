@@ -26,6 +26,12 @@ END_MARK = "_end_of_body"
 DOCUMENTS_TYPE = f"array<struct<entry: array<struct<resource: {RESOURCE_TYPE}>>, {END_MARK}: boolean>>"
 
 
+def linked_documents_type() -> str:
+    """The document type with what links entries: their addresses, the encounter they refer to and their code."""
+    return DOCUMENTS_TYPE.replace("struct<resource:", "struct<fullUrl: string, resource:").replace(
+        "reasonCode: variant", "reasonCode: variant, encounter: variant, code: variant")
+
+
 def in_bundle_folder(path: Column, folder: str = BUNDLE_FOLDER, suffix: str = BUNDLE_SUFFIX) -> Column:
     """True for files directly in ``folder`` (no deeper '/') whose name ends in ``suffix``."""
     return (
@@ -53,8 +59,8 @@ def scan_json_bundles(files: DataFrame, folder: str = BUNDLE_FOLDER, suffix: str
                            F.col("bytes").alias("bytes"))
 
 
-def parse_documents(body: Column) -> Column:
-    return F.from_json(F.concat(F.lit("["), body, F.lit(f',{{"{END_MARK}":true}}]')), DOCUMENTS_TYPE,
+def parse_documents(body: Column, document_type: str = DOCUMENTS_TYPE) -> Column:
+    return F.from_json(F.concat(F.lit("["), body, F.lit(f',{{"{END_MARK}":true}}]')), document_type,
                        {"allowSingleQuotes": "false"})
 
 
@@ -76,14 +82,14 @@ def listing_version() -> Column:
                     F.col("sender").alias("sender"))
 
 
-def parse_bundles(files: DataFrame, keep=("path", "sender", "received_at")) -> DataFrame:
+def parse_bundles(files: DataFrame, keep=("path", "sender", "received_at"), document_type: str = DOCUMENTS_TYPE) -> DataFrame:
     """Parse each listed row's body.
 
     Adds ``_version`` (see ``listing_version``), ``readable`` (the body is one
     JSON object) and ``entry`` (its entries).  Every listed row stays, so that
     the latest copy of a path can be chosen even when it is unreadable.
     """
-    docs = parse_documents(F.col("body"))
+    docs = parse_documents(F.col("body"), document_type)
     return (
         files.select(*keep, listing_version().alias("_version"), docs.alias("_docs"))
         .select(*keep, "_version", is_single_object(F.col("_docs")).alias("readable"),
@@ -91,9 +97,10 @@ def parse_bundles(files: DataFrame, keep=("path", "sender", "received_at")) -> D
     )
 
 
-def parsed_bundles(files: DataFrame, folder: str = BUNDLE_FOLDER, suffix: str = BUNDLE_SUFFIX) -> DataFrame:
+def parsed_bundles(files: DataFrame, folder: str = BUNDLE_FOLDER, suffix: str = BUNDLE_SUFFIX,
+                   document_type: str = DOCUMENTS_TYPE) -> DataFrame:
     """Selected listing rows, parsed; no shuffle happens here."""
-    return parse_bundles(select_bundle_files(files, folder, suffix))
+    return parse_bundles(select_bundle_files(files, folder, suffix), document_type=document_type)
 
 
 def latest_per_path(rows: DataFrame, *cols: Column) -> DataFrame:
