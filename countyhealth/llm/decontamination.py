@@ -115,6 +115,7 @@ def find_benchmark_items(docs: DataFrame, benchmark: DataFrame, text: str = "tex
     is empty for clean, empty and null texts.  Items without words match nothing; equal items all match.  Items are
     passed to the tasks in parts of bounded size.
     """
+    words.bound_batches(docs.sparkSession)
     items = benchmark.select(F.col(key).cast("long"), F.col(item_text).cast("string")).where(F.col(item_text).isNotNull())
     parts = max(1, -(-items.count() // ITEMS))
     place = F.pmod(F.xxhash64(*items.columns), F.lit(parts))

@@ -182,6 +182,7 @@ def score_texts(docs: DataFrame, key: str, text: str, held_out: Column) -> DataF
     pair.  Without training texts all counts are 0.
     """
     spark = docs.sparkSession
+    words.bound_batches(spark)
     rows = docs.select(F.monotonically_increasing_id().alias("row"), F.col(text).cast("string").alias("text"), F.col(key).alias("key"),
                        F.coalesce(held_out, F.lit(False)).alias("held_out"))
     kind = rows.schema["key"].dataType.simpleString()

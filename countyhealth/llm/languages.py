@@ -87,6 +87,7 @@ def identify_languages(docs: DataFrame, text: Column, declared: Column, host: Co
     Null, empty and letterless texts have no language and are rejected, as is everything if no document declares its
     language.  Evidence that is null counts for nothing.  Between equally likely languages the first by name wins.
     """
+    words.bound_batches(docs.sparkSession)
     none = F.lit(None).cast("string")
     clean = lambda c: F.lower(F.split_part(F.trim(c.cast("string")), F.lit("-"), F.lit(1)))
     rows = docs.select(F.struct("*").alias("row"), text.cast("string").alias("text"), F.when(declared != "", clean(declared)).alias("declared"),

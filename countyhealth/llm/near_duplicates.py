@@ -164,7 +164,7 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", si
     without words have no shingles and no links; a document without an id is kept and has no component_id.
     Rows that repeat an id share its component.
     """
-    spark = docs.sparkSession
+    words.bound_batches(docs.sparkSession)
     docs = docs.select(F.col(key).cast("long").alias("id"), F.col(text).cast("string").alias("text"))
     signed = materialize(signatures(docs, "id", "text", size), "signatures")
     texts = materialize(signed.where("n_shingles > 0 and id is not null").groupBy("digest")

@@ -10,6 +10,8 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import SparkSession
 
 #: Folds case and turns every word break into a space.
 FOLD = bytes(32 if b == 32 or 9 <= b <= 13 else b + 32 if 65 <= b <= 90 else b for b in range(256))
@@ -20,6 +22,13 @@ STEP = np.uint64(0xA0761D6478BD642F)
 _powers: dict[str, np.ndarray] = {}
 
 
+def bound_batches(spark: SparkSession, rows: int = 1000) -> None:
+    """Hand texts to Python in batches of at most `rows` from now on, as thousands of long texts would fill its memory."""
+    key = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    if not 0 < int(spark.conf.get(key)) <= rows:
+        spark.conf.set(key, str(rows))
+
+
 def mixed(h: np.ndarray) -> np.ndarray:
     """Spread the bits of 64-bit values, so that any of them can serve as a hash."""
     h = (h ^ (h >> np.uint64(32))) * MIX
@@ -116,13 +125,14 @@ def distinct(values: np.ndarray, begins: np.ndarray) -> tuple[np.ndarray, np.nda
 def blocks(batches: Iterable[pa.RecordBatch], text: str, limit: int = 1 << 20) -> Iterator[tuple[pa.RecordBatch, list[bytes | None]]]:
     """Cut batches so that the texts of each piece have about `limit` bytes, or are one long text."""
     for batch in batches:
-        texts = batch.column(batch.schema.get_field_index(text)).cast(pa.binary()).to_pylist()
-        start = size = 0
-        for i, t in enumerate(texts):
-            size += len(t or b"")
-            if size >= limit or i == len(texts) - 1:
-                yield batch.slice(start, i + 1 - start), texts[start:i + 1]
-                start, size = i + 1, 0
+        texts = batch.column(batch.schema.get_field_index(text)).cast(pa.binary())
+        ends = np.cumsum(pc.fill_null(pc.binary_length(texts), 0).to_numpy(), dtype=np.int64)
+        start = 0
+        while start < len(texts):
+            before = ends[start - 1] if start else 0
+            end = min(int(np.searchsorted(ends, before + limit)) + 1, len(texts))
+            yield batch.slice(start, end - start), texts.slice(start, end - start).to_pylist()
+            start = end
 
 
 def pieces(texts: pa.Array, limit: int = 1 << 20) -> Iterator[list[bytes | None]]:
