@@ -1,21 +1,22 @@
 """Scoring texts by a two-word language model whose counts live in a log-frequency Bloom filter.
 
-Counts are rounded to powers of two.  A word or pair of words seen 2^q times is put into the filter once for each level
-1 to q; probing its levels until one is missing gives the count back.  The filter is broadcast.  It holds what occurs
-at least twice and at least once in 2^26 tokens, so it has at most 2^26 words and 2^26 pairs, whatever the corpus.
+Counts are rounded to powers of two.  A word or pair of words seen 2^q times or more is put into the filter once for each
+level 1 to q + 1; probing its levels until one is missing gives the count back.  The filter holds every word and pair of
+the training texts, and a table beside it the exact word counts that the base score needs.
 
-The exact counts that the base score needs are looked up in two ways.  Words that make up one in 2^21 tokens, at most
-2^21 of them, are broadcast; the others are joined by buckets of word hashes, and none of them is frequent.
+Both are cut by hash into slices of bounded size, which are broadcast.  A task takes one slice after the other into
+memory and looks its tokens up in each, many texts at a time; every hash is in one slice, so what they find adds up.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark import Broadcast
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from countyhealth.llm import words
@@ -25,12 +26,11 @@ from countyhealth.sources.tables import read_table
 END = np.uint64(0x5851F42D4C957F2D)
 PROBES = 4
 BITS = 8
-LEAST = 2
-FILTERED = 1 << 26
-FREQUENT = 1 << 21
-#: Text bytes for each bucket of hashes, and entries that a task gathers before it passes them on.
+#: Text bytes for each bucket of hashes, and tokens that a task gathers before it passes them on or looks them up.
 BUCKET = 24_000_000
 GATHERED = 4_000_000
+#: Bytes of the model that a task holds at a time, about.
+SLICE = 192_000_000
 
 
 def tokens(texts: list[bytes | None]) -> tuple[np.ndarray, np.ndarray]:
@@ -63,11 +63,10 @@ def unpacked(column: pa.ChunkedArray | pa.Array, kind: type) -> np.ndarray:
 
 
 def gram_counts(texts: DataFrame, buckets: int) -> DataFrame:
-    """Counts of words (size 1) and pairs (size 2) as (size, bucket, hashes, counts, total, distinct, again).
+    """Counts of words (size 1) and pairs (size 2) as (size, bucket, part, hashes, counts, total, distinct).
 
-    `again` is how many tokens repeat what was counted before, among the counts that are returned.
-    Tasks count what they read before anything is shuffled, so a frequent word costs each of them one entry.  Pairs
-    that occur only once in the corpus are left out.
+    `part` is the bucket's filter; only words have their hashes and exact counts besides.
+    Tasks count what they read before anything is shuffled, so a frequent word costs each of them one entry.
     """
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: dict[int, list[np.ndarray]] = {1: [], 2: []}
@@ -96,14 +95,13 @@ def gram_counts(texts: DataFrame, buckets: int) -> DataFrame:
 
     def merge(key: tuple[pa.Scalar, ...], rows: pa.Table) -> pa.Table:
         hashes, counts = summed(unpacked(rows["hashes"], np.uint64), unpacked(rows["counts"], np.int64))
-        total, distinct = int(counts.sum()), len(hashes)
-        if key[0].as_py() == 2:
-            hashes, counts = hashes[counts >= LEAST], counts[counts >= LEAST]
-        return pa.table({"size": [key[0].as_py()], "bucket": [key[1].as_py()], "hashes": pa.array([hashes.tobytes()], pa.binary()),
-                         "counts": pa.array([counts.tobytes()], pa.binary()), "total": [total], "distinct": [distinct], "again": [int(counts.sum()) - len(counts)]})
+        exact = (hashes.tobytes(), counts.tobytes()) if key[0].as_py() == 1 else (b"", b"")
+        return pa.table({"size": [key[0].as_py()], "bucket": [key[1].as_py()], "part": pa.array([filter_part(hashes, counts)], pa.binary()),
+                         "hashes": pa.array([exact[0]], pa.binary()), "counts": pa.array([exact[1]], pa.binary()),
+                         "total": [int(counts.sum())], "distinct": [len(hashes)]})
 
     return (texts.mapInArrow(count, "size long, bucket long, hashes binary, counts binary").groupBy("size", "bucket")
-            .applyInArrow(merge, "size long, bucket long, hashes binary, counts binary, total long, distinct long, again long"))
+            .applyInArrow(merge, "size long, bucket long, part binary, hashes binary, counts binary, total long, distinct long"))
 
 
 def spots(hashes: np.ndarray, level: int, bits: np.ndarray) -> Iterator[np.ndarray]:
@@ -116,7 +114,7 @@ def spots(hashes: np.ndarray, level: int, bits: np.ndarray) -> Iterator[np.ndarr
 
 
 class CountFilter(NamedTuple):
-    """Log-frequency Bloom filter, one part for each bucket of hashes: all bytes, where parts start, their bits."""
+    """Log-frequency Bloom filter: all bytes, and where each bucket's part starts and its bits, 0 if it isn't there."""
     data: np.ndarray
     starts: np.ndarray
     bits: np.ndarray
@@ -124,8 +122,8 @@ class CountFilter(NamedTuple):
     def counts(self, hashes: np.ndarray) -> np.ndarray:
         """The count that each hash stands for, about; 0 if it isn't in the filter."""
         level = np.zeros(len(hashes), np.int64)
-        alive = np.arange(len(hashes))
         bucket = bucket_of(hashes, len(self.bits))
+        alive = np.flatnonzero(self.bits[bucket])
         while len(alive):
             level[alive] += 1
             own = bucket[alive]
@@ -134,12 +132,12 @@ class CountFilter(NamedTuple):
                 held &= (self.data[self.starts[own] + (at >> np.uint64(3)).astype(np.int64)] >> (at & np.uint64(7)).astype(np.uint8)) & 1 == 1
             level[alive[~held]] -= 1
             alive = alive[held]
-        return np.where(level, 1.5 * 2.0 ** level - 0.5, 0)
+        return np.where(level, 0.75 * 2.0 ** level - 0.5, 0)
 
 
 def filter_part(hashes: np.ndarray, counts: np.ndarray) -> bytes:
     """The filter of one bucket; its size follows from what it holds."""
-    levels = np.log2(counts).astype(np.int64) if len(counts) else counts
+    levels = np.log2(counts).astype(np.int64) + 1
     bits = np.uint64(max(8, -(-int(levels.sum()) * BITS // 8) * 8))
     field = np.zeros(int(bits), bool)
     for level in range(1, int(levels.max(initial=0)) + 1):
@@ -148,28 +146,53 @@ def filter_part(hashes: np.ndarray, counts: np.ndarray) -> bytes:
     return np.packbits(field, bitorder="little").tobytes()
 
 
-def count_filter(counts: DataFrame, size: int, least: int) -> CountFilter:
-    """Put the words (size 1) or pairs (size 2) that occur at least `least` times into a filter."""
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for row in batch.to_pylist():
-                hashes, n = np.frombuffer(row["hashes"], np.uint64), np.frombuffer(row["counts"], np.int64)
-                yield pa.RecordBatch.from_arrays([pa.array([row["bucket"]]), pa.array([filter_part(hashes[n >= least], n[n >= least])])], ["bucket", "part"])
+def count_filter(rows: list[Row], buckets: int) -> CountFilter:
+    """The filter of some of the buckets."""
+    starts, bits = np.zeros(buckets, np.int64), np.zeros(buckets, np.uint64)
+    at = 0
+    for row in rows:
+        starts[row["bucket"]], bits[row["bucket"]] = at, len(row["part"]) * 8
+        at += len(row["part"])
+    return CountFilter(np.frombuffer(b"".join(r["part"] for r in rows), np.uint8), starts, bits)
 
-    parts = [p for _, p in sorted(counts.where(F.col("size") == size).select("bucket", "hashes", "counts").mapInArrow(run, "bucket long, part binary").collect())]
-    sizes = np.array([len(p) for p in parts], np.int64)
-    return CountFilter(np.frombuffer(b"".join(parts), np.uint8), np.cumsum(sizes) - sizes, (sizes * 8).astype(np.uint64))
 
+class Slice(NamedTuple):
+    """Filters of words and pairs, and the words' hashes in order with their exact counts."""
+    single: CountFilter
+    double: CountFilter
+    known: np.ndarray
+    known_counts: np.ndarray
 
-def frequent_words(counts: DataFrame, least: int) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes, in order, and counts of words that occur at least `least` times."""
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            hashes, n = unpacked(batch.column(0), np.uint64), unpacked(batch.column(1), np.int64)
-            yield pa.RecordBatch.from_arrays([pa.array([hashes[n >= least].tobytes()]), pa.array([n[n >= least].tobytes()])], ["hashes", "counts"])
 
-    rows = counts.where("size = 1").select("hashes", "counts").mapInArrow(run, "hashes binary, counts binary").collect()
-    return summed(np.frombuffer(b"".join(r[0] for r in rows), np.uint64), np.frombuffer(b"".join(r[1] for r in rows), np.int64))
+def model_slices(counts: DataFrame, buckets: int) -> list[Broadcast[Slice]]:
+    """Broadcast all counts in slices of about SLICE bytes; only one at a time is held here."""
+    slices: list[Broadcast[Slice]] = []
+    held: list[Row] = []
+
+    def pass_on() -> None:
+        single, double = ([r for r in held if r["size"] == size] for size in (1, 2))
+        exact = summed(*(np.frombuffer(b"".join(r[name] for r in single), kind) for name, kind in (("hashes", np.uint64), ("counts", np.int64))))
+        slices.append(counts.sparkSession.sparkContext.broadcast(Slice(count_filter(single, buckets), count_filter(double, buckets), *exact)))
+        held.clear()
+
+    size = 0
+    for row in counts.select("size", "bucket", "part", "hashes", "counts").toLocalIterator():
+        held.append(row)
+        size += sum(len(row[name]) for name in ("part", "hashes", "counts"))
+        if size >= SLICE:
+            pass_on()
+            size = 0
+    if held:
+        pass_on()
+    return slices
+
+
+def in_turn(slices: Sequence[Broadcast[Slice]]) -> Iterator[Slice]:
+    """Each slice's content.  Of several, only the one in use stays in memory; it is read again from the local copy."""
+    for part in slices:
+        yield part.value
+        if len(slices) > 1 and getattr(part, "_path", None):
+            vars(part).pop("_value", None)
 
 
 def score_texts(docs: DataFrame, key: str, text: str, held_out: Column) -> DataFrame:
@@ -183,79 +206,56 @@ def score_texts(docs: DataFrame, key: str, text: str, held_out: Column) -> DataF
     """
     spark = docs.sparkSession
     words.bound_batches(spark)
-    rows = docs.select(F.monotonically_increasing_id().alias("row"), F.col(text).cast("string").alias("text"), F.col(key).alias("key"),
-                       F.coalesce(held_out, F.lit(False)).alias("held_out"))
+    rows = docs.select(F.col(text).cast("string").alias("text"), F.col(key).alias("key"), F.coalesce(held_out, F.lit(False)).alias("held_out"))
     kind = rows.schema["key"].dataType.simpleString()
     buckets = max(8, (rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // BUCKET)
     counts = materialize(gram_counts(rows.where("not held_out").select("text"), buckets), "counts")
-    total, distinct = counts.where("size = 1").agg(F.coalesce(F.sum("total"), F.lit(0)), F.coalesce(F.sum("distinct"), F.lit(0))).first()
-    pair_weight = (counts.where("size = 2").agg(F.sum("again")).first()[0] or 0) / max(total, 1)
-    least = max(LEAST, -(-total // FILTERED))
-    model = spark.sparkContext.broadcast((
-        *[count_filter(counts, size, least) for size in (1, 2)], *frequent_words(counts, max(1, -(-total // FREQUENT)))))
+    sums = {r["size"]: r for r in counts.groupBy("size").agg(F.sum("total").alias("total"), F.sum("distinct").alias("distinct")).collect()}
+    total, distinct = (sums[1]["total"], sums[1]["distinct"]) if sums else (0, 0)
+    pair_weight = (total - sums[2]["distinct"]) / total if sums else 0.0
     mass = total + distinct + 1
+    model = model_slices(counts, buckets)
+    # With one slice nothing is read again, so texts needn't wait for others.
+    most = GATHERED if len(model) > 1 else 0
+
+    def scored(held: list[tuple[np.ndarray, np.ndarray, pa.RecordBatch]]) -> Iterator[pa.RecordBatch]:
+        hashes, sizes = np.concatenate([h for h, _, _ in held]), np.concatenate([np.diff(s) for _, s, _ in held])
+        starts = np.concatenate([[0], np.cumsum(sizes)])
+        before, both = pairs(hashes, starts)
+        unique, code = np.unique(hashes, return_inverse=True)
+        exact, about, pair = np.zeros(len(unique), np.int64), np.zeros(len(unique)), np.zeros(len(both))
+        for part in in_turn(model):
+            if len(part.known):
+                place = np.minimum(np.searchsorted(part.known, unique), len(part.known) - 1)
+                exact += np.where(part.known[place] == unique, part.known_counts[place], 0)
+            about += part.single.counts(unique)
+            pair += part.double.counts(both)
+        first = about[np.where(before == END, np.searchsorted(unique, END), np.concatenate([[0], code[:-1]]))]
+        chance = pair_weight * pair / np.maximum(np.maximum(first, pair), 1) + (1 - pair_weight) * (about[code] + 1) / mass
+        sums = [np.add.reduceat(x, starts[:-1]) for x in ((exact > 0).astype(np.int64)[code], np.log10((exact + 1) / mass)[code], np.log10(chance))]
+        at = 0
+        for _, _, asked in held:
+            yield pa.RecordBatch.from_arrays([asked.column(0), asked.column(1), *(pa.array(x[at:at + len(asked)]) for x in (sizes, *sums))],
+                                             ["key", "held_out", "n_tokens", "n_known", "base_score", "score"])
+            at += len(asked)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        single, double, known, known_counts = model.value
-        names = ["row", "n_tokens", "n_known", "base", "score", "bucket", "hashes", "rows", "key", "held_out"]
-        nothing = pa.nulls
-        key_type = None
-        rare: list[tuple[np.ndarray, np.ndarray]] = []
-
-        def passed_on() -> Iterator[pa.RecordBatch]:
-            if rare:
-                hashes, owners = (np.concatenate(x) for x in zip(*rare))
-                order = np.argsort(hashes)
-                cuts = np.searchsorted(bucket_of(hashes[order], buckets), np.arange(buckets + 1))
-                yield pa.RecordBatch.from_arrays([
-                    *[nothing(buckets, k) for k in (pa.int64(), pa.int64(), pa.int64(), pa.float64(), pa.float64())], pa.array(np.arange(buckets)),
-                    words.packed(hashes[order], cuts), words.packed(owners[order], cuts),
-                    nothing(buckets, key_type), nothing(buckets, pa.bool_())], names)
-                rare.clear()
-
+        held: list[tuple[np.ndarray, np.ndarray, pa.RecordBatch]] = []
+        gathered = 0
         for batch in batches:
-            ids, at, key_type = batch.column(0).to_numpy(), 0, batch.column(2).type
-            for piece in words.pieces(batch.column(1)):
-                hashes, starts = tokens(piece)
-                before, both = pairs(hashes, starts)
-                own, asked = ids[at:at + len(piece)], batch.slice(at, len(piece))
+            at = 0
+            for piece in words.pieces(batch.column(0)):
+                held.append((*tokens(piece), batch.slice(at, len(piece)).select(["key", "held_out"])))
                 at += len(piece)
-                unique, code = np.unique(hashes, return_inverse=True)
-                place = np.minimum(np.searchsorted(known, unique), max(len(known) - 1, 0))
-                exact = np.where(known[place] == unique, known_counts[place], 0) if len(known) else np.zeros(len(unique), np.int64)
-                found = (exact > 0)[code]
-                rare.append((hashes[~found], np.repeat(own, np.diff(starts))[~found]))
-                about = single.counts(unique) if len(single.bits) else np.zeros(len(unique))
-                first = np.append(about, single.counts(np.array([END]))[0] if len(single.bits) else 0)[
-                    np.where(before == END, len(unique), np.concatenate([[0], code[:-1]]))]
-                pair = double.counts(both) if len(double.bits) else np.zeros(len(both))
-                chance = pair_weight * pair / np.maximum(np.maximum(first, pair), 1) + (1 - pair_weight) * (about[code] + 1) / mass
-                by_text = lambda x: np.add.reduceat(x, starts[:-1])
-                yield pa.RecordBatch.from_arrays([
-                    pa.array(own), pa.array(np.diff(starts)), pa.array(by_text(found.astype(np.int64))),
-                    pa.array(by_text(np.where(found, np.log10((exact[code] + 1) / mass), 0.0))), pa.array(by_text(np.log10(chance))),
-                    nothing(len(piece), pa.int64()), nothing(len(piece), pa.binary()), nothing(len(piece), pa.binary()),
-                    asked.column(2), asked.column(3)], names)
-                if sum(len(r[0]) for r in rare) > GATHERED:
-                    yield from passed_on()
-        yield from passed_on()
-
-    def look_up(table: pa.Table, asked: pa.Table) -> pa.Table:
-        hashes, owners = unpacked(asked["hashes"], np.uint64), unpacked(asked["rows"], np.int64)
-        known, n = unpacked(table["hashes"], np.uint64), unpacked(table["counts"], np.int64)
-        place = np.minimum(np.searchsorted(known, hashes), max(len(known) - 1, 0))
-        c = np.where(known[place] == hashes, n[place], 0) if len(known) else np.zeros(len(hashes), np.int64)
-        rows, code = np.unique(owners, return_inverse=True)
-        return pa.table({"row": rows, "n_known": np.bincount(code, c > 0, len(rows)).astype(np.int64), "base": np.bincount(code, np.log10((c + 1) / mass), len(rows)).astype(float)})
-
-    scored = materialize(rows.mapInArrow(score, "row long, n_tokens long, n_known long, base double, score double, bucket long, "
-                                         f"hashes binary, rows binary, key {kind}, held_out boolean"), "scores")
-    rest = scored.where("bucket is not null").groupBy("bucket").cogroup(counts.where("size = 1").groupBy("bucket")).applyInArrow(
-        lambda asked, table: look_up(table, asked), "row long, n_known long, base double")
-    rest = rest.groupBy("row").agg(F.sum("n_known").alias("more_known"), F.sum("base").alias("more_base"))
-    return scored.where("bucket is null").join(rest, "row", "left").select(
-        F.col("key").alias(key), "held_out", "n_tokens", (F.col("n_known") + F.coalesce("more_known", F.lit(0))).alias("n_known"),
-        F.lit(total).cast("long").alias("train_tokens"), (F.col("base") + F.coalesce("more_base", F.lit(0.0))).alias("base_score"), "score")
+                gathered += len(held[-1][0])
+                if gathered > most:
+                    yield from scored(held)
+                    held, gathered = [], 0
+        if held:
+            yield from scored(held)
+
+    return rows.mapInArrow(score, f"key {kind}, held_out boolean, n_tokens long, n_known long, base_score double, score double").select(
+        F.col("key").alias(key), "held_out", "n_tokens", "n_known", F.lit(total).cast("long").alias("train_tokens"), "base_score", "score")
 
 
 def document_scores(spark: SparkSession, folder: str) -> DataFrame:

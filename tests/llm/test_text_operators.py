@@ -6,6 +6,7 @@ from itertools import combinations
 
 from pyspark.sql import functions as F
 
+from countyhealth.llm import language_model
 from countyhealth.llm.decontamination import find_benchmark_items
 from countyhealth.llm.language_model import score_texts
 from countyhealth.llm.languages import identify_languages
@@ -77,6 +78,18 @@ def test_base_scores_are_exact_and_the_model_predicts_better(spark):
     assert score_texts(docs.where("false"), "doc_id", "text", F.col("out")).count() == 0
 
 
+def test_every_pair_counts_and_slices_add_up(spark, monkeypatch):
+    texts = [(i, f"a{i} b{i} c{i}", False) for i in range(300)] + [(300, "a1 b1 c1", True), (301, "a1 c2 b3", True)] + [
+        (i, "often seen words", False) for i in range(302, 400)]
+    docs = spark.createDataFrame(texts, "doc_id long, text string, out boolean").repartition(2)
+    find = lambda: {r.doc_id: tuple(r) for r in score_texts(docs, "doc_id", "text", F.col("out")).collect()}
+    whole = find()
+    assert whole[300][-1] > whole[301][-1] + 1
+    monkeypatch.setattr(language_model, "SLICE", 1)
+    monkeypatch.setattr(language_model, "GATHERED", 100)
+    assert find() == whole
+
+
 def test_languages_fuse_text_and_declarations(spark):
     english, german = "the house and the garden with the old tree ", "das haus und der garten mit dem alten baum "
     rows = [(i, english * (1 + i % 3), "en", "a") for i in range(20)] + [(i, german * (1 + i % 3), "de", "b") for i in range(20, 40)]
