@@ -13,7 +13,7 @@ from countyhealth.llm.decontamination import find_benchmark_items
 from countyhealth.llm.languages import identify_document_languages
 from countyhealth.llm.mixing import mix_sources
 from countyhealth.llm.near_duplicates import near_duplicates
-from countyhealth.llm.sharding import reshard, stored_size
+from countyhealth.llm.sharding import rewrite_shards, stored_size
 from countyhealth.session import materialize
 from countyhealth.sources.tables import read_table
 
@@ -44,8 +44,8 @@ def mixed(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def sharded(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """The documents with their shard and their slot in it."""
-    return reshard(docs, stored_size(F.col("text"))).select("row.*", "shard", "slot")
+    """The documents with their shard and their slot in it, read from the shards that this writes."""
+    return rewrite_shards(docs, stored_size(F.col("text")))
 
 
 STAGES = [

@@ -4,19 +4,20 @@ The files that hold the documents are the old shards.  Each old shard continues
 beyond the new capacity must move, and shards below it take rows in.  Rows of an old shard and size class form a
 block.  A flow from blocks to shards, at no cost where rows stay and at their bytes where they move, gives the
 transfers.  The flow sees one number for each block, never rows; the rows then find their places by their position in
-a distributed sort.
+a distributed sort.  Only file names, line numbers and sizes are sorted; texts move once their new places are known.
 """
 
 from __future__ import annotations
 
 import heapq
+import uuid
 from collections import defaultdict
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from countyhealth.operators.ordering import sorted_positions
-from countyhealth.session import materialize
+from countyhealth.session import checkpoint_dir, materialize
 from countyhealth.sources.tables import read_table
 
 SHARDS = 40
@@ -118,20 +119,46 @@ def reshard(docs: DataFrame, size: Column, shards: int = SHARDS) -> DataFrame:
                          F.when(moves, at(2) + F.col("turn") - at(1)).otherwise(F.col("position") - 1 - F.col("away")).alias("slot"))
 
 
+def changed_shards(placed: DataFrame) -> DataFrame:
+    """Shards that gained or lost rows."""
+    return placed.where("old_shard <> shard").select(F.explode(F.array("old_shard", "shard")).alias("shard")).distinct()
+
+
 def write_shards(placed: DataFrame, folder: str) -> None:
-    """Write the shards that gained or lost rows, one folder each, their rows in the order of their slots.
+    """Write the shards that gained or lost rows, one folder each, their rows with their slots and in that order.
 
     A shard whose rows all stayed and that lost none keeps its old file.  The folder must not exist.
     """
-    moved = placed.where("old_shard <> shard")
-    changed = moved.select(F.explode(F.array("old_shard", "shard")).alias("shard")).distinct()
-    (placed.join(changed, "shard").repartitionByRange("shard", "slot").sortWithinPartitions("shard", "slot")
-     .select("shard", "row.*").write.partitionBy("shard").parquet(folder))
+    (placed.join(F.broadcast(changed_shards(placed)), "shard").repartitionByRange("shard", "slot").sortWithinPartitions("shard", "slot")
+     .select("shard", "slot", "row.*").write.partitionBy("shard").parquet(folder))
+
+
+def rewrite_shards(docs: DataFrame, size: Column, shards: int = SHARDS) -> DataFrame:
+    """Reshard a table read from files, and return its rows with their shard and slot as they now lie in files.
+
+    Changed shards are written to a new folder below the checkpoint folder; the others are read from their old files.
+    The documents must not have columns named shard or slot.
+    """
+    spark = docs.sparkSession
+    file, line = F.col("_metadata.file_path").alias("file"), F.col("_metadata.row_index").alias("line")
+    placed = materialize(reshard(docs.select(file, line, size.alias("size")), F.col("size"), shards).select(
+        "row.file", "row.line", "old_shard", "shard", "slot"), "places")
+    whole = docs.select(F.struct("*").alias("row"), file, line)
+    folder = f"{checkpoint_dir(spark).rstrip('/')}/tables/shards-{uuid.uuid4().hex}"
+    write_shards(whole.join(placed, ["file", "line"]), folder)
+    columns = [*docs.columns, "shard", "slot"]
+    written = spark.read.schema(whole.join(placed, ["file", "line"]).select("row.*", "shard", "slot").schema).parquet(folder).select(columns)
+    # At most one file for each shard.
+    same = placed.join(F.broadcast(changed_shards(placed)), "shard", "left_anti")
+    files = [r[0] for r in same.select("file").distinct().collect()]
+    if not files:
+        return written
+    return written.union(whole.where(F.col("file").isin(files)).join(same, ["file", "line"]).select("row.*", "shard", "slot"))
 
 
 def sharded_documents(spark: SparkSession, folder: str) -> DataFrame:
-    """The shard and slot of every document of the `documents` table."""
-    docs = read_table(spark, folder, "documents").select(
-        "doc_id", stored_size(F.col("text")).alias("size"), F.crc32(F.coalesce("text", F.lit("")).cast("binary")).alias("text_crc32"))
-    return reshard(docs, F.col("size")).select(
-        "row.doc_id", "size", "row.text_crc32", F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
+    """Write the `documents` table as shards; return the shard and slot of every document, as read from them."""
+    size = stored_size(F.col("text"))
+    return rewrite_shards(read_table(spark, folder, "documents"), size).select(
+        "doc_id", size.alias("size"), F.crc32(F.coalesce("text", F.lit("")).cast("binary")).alias("text_crc32"), F.lit("rows").alias("law"),
+        "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))

@@ -3,13 +3,16 @@
 import gzip
 import random
 from collections import Counter
+from pathlib import Path
 
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from countyhealth.llm.mixing import mix_sources
-from countyhealth.llm.sharding import least_cost_flow, reshard, stored_size, transfers, write_shards
+from countyhealth.llm.sharding import SHARDS, least_cost_flow, reshard, sharded_documents, stored_size, transfers, write_shards
 from countyhealth.llm.top_k import top_inner_products
 from countyhealth.llm.warc import archive_records, read_archives, salvage, write_archives
+from countyhealth.session import checkpoint_dir
 
 
 def test_mix_meets_targets_and_repeats_itself(spark):
@@ -59,6 +62,23 @@ def test_shards_are_even_and_gapless(spark, tmp_path):
     assert reshard(docs.where("false"), F.lit(1), 4).count() == 0
 
 
+def test_documents_are_rewritten_as_shards(spark, tmp_path):
+    docs = spark.createDataFrame([(i // 2, "x" * (i % 13) if i % 7 else None, "s") for i in range(400)], "doc_id long, text string, source string")
+    # The first 39 files and the last have the rows of a shard already; two files between them don't.
+    cut = F.when(F.col("n") < 380, F.floor(F.col("n") / 10)).when(F.col("n") < 386, 38).when(F.col("n") < 390, 39).otherwise(40)
+    numbered = docs.withColumn("n", F.monotonically_increasing_id()).coalesce(1).withColumn("n", F.row_number().over(Window.orderBy("n")) - 1)
+    numbered.repartitionByRange(41, cut).drop("n").write.parquet(str(tmp_path / "documents.parquet"))
+    tables = Path(checkpoint_dir(spark).removeprefix("file:")) / "tables"
+    before = set(tables.glob("shards-*"))
+    rows = sharded_documents(spark, str(tmp_path)).collect()
+    assert Counter((r.doc_id, r["size"]) for r in rows) == Counter((r.doc_id, len(r.text or "") + 16) for r in docs.collect())
+    assert {(r.shard, r.slot) for r in rows} == {(s, k) for s in range(SHARDS) for k in range(10)}
+    [folder] = set(tables.glob("shards-*")) - before
+    new = spark.read.parquet(str(folder)).collect()
+    assert 0 < len(new) < 400 and {"text", "source"} <= set(new[0].asDict())
+    assert {(r.doc_id, len(r.text or "") + 16, r.shard, r.slot) for r in new} <= {(r.doc_id, r["size"], r.shard, r.slot) for r in rows}
+
+
 def test_search_equals_brute_force(spark):
     draw = random.Random(3)
     vectors = {i: [draw.randint(-9, 9) * (1 + (i % 50 == 0)) for _ in range(6)] for i in range(400)}
