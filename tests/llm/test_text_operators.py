@@ -62,6 +62,14 @@ def test_license_notices(spark):
     assert got == {0: [("MIT", 1, 5), ("MIT", 8, 5)], 1: [], 2: [], 3: [], 4: [], 5: [("Apache-2.0 header", 0, 30)]}
 
 
+def test_short_notices_in_other_words(spark):
+    texts = ["It is - released under the MIT License, see LICENSE", "(c) Someone. All rights reserved!", "Distributed under the MIT license", "released under the GPL License",
+             "This text is licensed under the GNU Lesser General Public License, version 3.", "All of the rights are reserved"]
+    rows = scan_licenses(spark.createDataFrame(list(enumerate(texts)), "id int, text string")).collect()
+    got = {r.row.id: [(m.license, m.start, m.n_words) for m in r.licenses] for r in rows}
+    assert got == {0: [("MIT", 3, 5)], 1: [("All rights reserved", 2, 3)], 2: [("MIT", 0, 5)], 3: [], 4: [("LGPL-3.0", 0, 13)], 5: []}
+
+
 def test_base_scores_are_exact_and_the_model_predicts_better(spark):
     texts = [(i, " ".join(f"{a} {b}" for a, b in zip("abcdefgh"[i % 4:], "ijklmnop"[i % 4:])), i % 5 == 0) for i in range(200)] + [
         (200, None, False), (201, "", True), (202, "New words", True), (None, "a i", False)]
