@@ -32,6 +32,8 @@ APART = {"nav", "aside", "footer", "form", "menu", "header"}
 NOISE = set("""ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments complementary consent contentinfo
 cookie cookies disqus footer masthead menu nav navbar navigation newsletter notice popup promo related replies search share sharing
 sidebar social sponsor sponsored subscribe widget""".split())
+#: Words among these by which an element holds other texts than the page's own, so that an article in it isn't the page's.
+OTHERS = set("comment comments complementary contentinfo disqus navigation replies".split())
 TOKEN = re.compile(
     r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^<>"']|"[^"<]*"|'[^'<]*')*+)>|<(/?)([a-zA-Z][^\s/<>]*)([^<>]*)(?:>|\Z)|<[!?/][^<>]*(?:>|\Z)""", re.S)
 NAMES = re.compile(r"""(?i)(?:^|\s)(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+)""")
@@ -50,11 +52,12 @@ class Part(NamedTuple):
 
 def parts(page: str) -> Iterator[Part]:
     """Tags and texts of a page in order.  Tags without end, and pages cut short, are read as far as they go."""
-    open_: list[tuple[str, bool, bool]] = []
+    # Name, apart, marked, and whether an article inside stays apart.
+    open_: list[tuple[str, bool, bool, bool]] = []
     at = block = 0
     while at < len(page):
         tag = TOKEN.search(page, at)
-        apart, marked = open_[-1][1:] if open_ else (False, False)
+        apart, marked = open_[-1][1:3] if open_ else (False, False)
         text = page[at:tag.start() if tag else len(page)]
         if text:
             yield Part(open_[-1][0] if open_ else "body", text, block, apart, marked)
@@ -81,14 +84,16 @@ def parts(page: str) -> Iterator[Part]:
             elif name not in UNNESTED:
                 if open_ and (open_[-1][0] == "p" or open_[-1][0] == name == "li"):
                     open_.pop()
-                _, inside, marked = open_[-1] if open_ else ("", False, False)
+                inside, marked = open_[-1][1:3] if open_ else (False, False)
                 words = {w for m in NAMES.finditer(about) for w in re.split(r"[^a-z]+", m[1].lower())}
                 article = name in ("article", "main") or "main" in words
-                wraps = bool(open_) and all(not o[1] or o[0] == "form" for o in open_)
+                wraps = not any(o[3] for o in open_)
                 inside = inside and not (article and wraps)
-                off = (name in APART and not (name == "header" and marked)) or (not article and bool(words & NOISE)) or bool(HIDDEN.search(about))
-                open_.append((name, off or inside, marked or (article and not inside)))
-        apart, marked = open_[-1][1:] if open_ else (False, False)
+                element, hidden = name in APART and not (name == "header" and marked), bool(HIDDEN.search(about))
+                off = element or (not article and bool(words & NOISE)) or hidden
+                firm = (element and name != "form") or (not article and bool(words & OTHERS)) or hidden
+                open_.append((name, off or inside, marked or (article and not inside), firm))
+        apart, marked = open_[-1][1:3] if open_ else (False, False)
         yield Part(name if name in BLOCKS else "inline", None, block, apart, marked)
 
 

@@ -109,6 +109,11 @@ def test_languages_fuse_text_and_declarations(spark):
     assert find(docs.where("false")) == {}
 
 
+def test_articles_in_wrappers_with_noisy_names():
+    assert main_text("<div class='content has-sidebar'><div><article><p>One two</article></div><div class=sidebar>No</div></div>", {}) == "One two"
+    assert main_text("<div class=comments><article>No</article></div><nav><div><article>No</article></div></nav>", {}) == ""
+
+
 def test_main_text_of_odd_pages(spark):
     page = "<nav><a>Menu</a></nav><article><h1>Title</h1><p>One &amp;\n two<br>three<div class=ad>Buy</div><p>Four</article><footer>End</footer>"
     assert main_text(page, {}) == "Title\n\nOne & two three\n\nFour"
