@@ -24,10 +24,11 @@ from countyhealth.llm.main_text import extract_main_text
 from countyhealth.session import materialize
 from countyhealth.sources.tables import read_table
 
-#: Documents with a declared language from which trigrams are learned, about.  All evidence else covers all documents.
-SAMPLE = 20_000
+#: Documents of each declared language from which trigrams are learned, about.  All evidence else covers all documents.
+SAMPLE = 5_000
 CELLS = 1 << 16
-#: A language counts if it is declared by one in so many documents.
+#: A language counts if so many documents declare it, or one in RARE where there are few documents.
+ENOUGH = 10
 RARE = 1000
 #: Overlapping trigrams repeat each other, so each counts for less than independent evidence.
 TRIGRAM = 0.25
@@ -56,9 +57,12 @@ def trigram_weights(docs: DataFrame) -> tuple[list[str], np.ndarray]:
     """Languages in order, and for each cell its log-likelihoods, from docs (text, declared)."""
     counts = docs.where("declared is not null").groupBy("declared").count()
     total = counts.agg(F.sum("count")).first()[0] or 0
-    names = sorted(r[0] for r in counts.where(F.col("count") * RARE >= total).collect())
-    share = min(1.0, SAMPLE / max(total, 1))
-    chosen = docs.where(F.col("declared").isin(names) & (F.pmod(F.xxhash64("text"), F.lit(1 << 30)) < int(share * (1 << 30))))
+    known = {r[0]: r[1] for r in counts.where((F.col("count") >= ENOUGH) | (F.col("count") * RARE >= total)).collect()}
+    names = sorted(known)
+    # Each language's sample is drawn from its own documents.
+    limits = F.array(*[F.lit(int(min(1.0, SAMPLE / known[name]) * (1 << 30))) for name in names])
+    limit = F.get(limits, (F.array_position(F.array(*map(F.lit, names)), F.col("declared")) - 1).cast("int"))
+    chosen = docs.where(F.col("declared").isin(names) & (F.pmod(F.xxhash64("text"), F.lit(1 << 30)) < limit)) if names else docs
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = np.zeros((len(names), CELLS), np.int64)

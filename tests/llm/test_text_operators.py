@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from countyhealth.llm import language_model
 from countyhealth.llm.decontamination import find_benchmark_items
 from countyhealth.llm.language_model import score_texts
-from countyhealth.llm.languages import identify_languages
+from countyhealth.llm.languages import identify_languages, trigram_weights, trigrams
 from countyhealth.llm.licenses import scan_licenses
 from countyhealth.llm.main_text import extract_main_text, main_text
 from countyhealth.llm.near_duplicates import near_duplicates
@@ -109,6 +109,13 @@ def test_languages_fuse_text_and_declarations(spark):
     assert find(docs.where("false")) == {}
 
 
+def test_rare_languages_are_learned(spark):
+    docs = spark.range(11_010).select(F.when(F.col("id") < 10, "das haus").otherwise("the house").alias("text"), F.when(F.col("id") < 10, "de").otherwise("en").alias("declared"))
+    names, weights = trigram_weights(docs)
+    assert names == ["de", "en"]
+    assert [int(weights[trigrams([text])[0]].sum(axis=0).argmax()) for text in (b"das haus", b"the house")] == [0, 1]
+
+
 def test_articles_in_wrappers_with_noisy_names():
     assert main_text("<div class='content has-sidebar'><div><article><p>One two</article></div><div class=sidebar>No</div></div>", {}) == "One two"
     assert main_text("<div class=comments><article>No</article></div><nav><div><article>No</article></div></nav>", {}) == ""
