@@ -87,7 +87,11 @@ def county_year_from_rollup(panel: DataFrame, rollup: DataFrame, values: list[st
     """The wide county-year table from a panel and a stored county roll-up (FIPS_Code, SVI_Year,
     ER_Reason_Text, visits); the roll-up is read twice (labels, then the pivot), so it should be a table."""
     labels = list(values) if values is not None else R.reason_labels(rollup)
-    wide = R.pivot_positions(rollup, labels)
+    return county_year_from_wide(panel, R.pivot_positions(rollup, labels), labels)
+
+
+def county_year_from_wide(panel: DataFrame, wide: DataFrame, labels: list[str]) -> DataFrame:
+    """The wide county-year table from a panel and visits pivoted on the positions of ``labels``."""
     joined = panel.join(
         wide.withColumnRenamed("FIPS_Code", "_fips"),
         (F.col("FIPS_Code") == F.col("_fips")) & (F.col("Year") == F.col("SVI_Year")), "inner")
@@ -164,7 +168,12 @@ def mapped_patients(bundle_files: DataFrame, zip_county: DataFrame) -> DataFrame
 
 def distinct_patients_per_county_year(bundle_files: DataFrame, zip_county: DataFrame) -> DataFrame:
     """Distinct patients with an emergency visit, and the visits, per county and bucket."""
-    return mapped_patients(bundle_files, zip_county).groupBy("FIPS_Code", "SVI_Year").agg(
+    return patients_per_county_year(mapped_patients(bundle_files, zip_county))
+
+
+def patients_per_county_year(mapped: DataFrame) -> DataFrame:
+    """Patients and visits per county and bucket, from visits of each patient per ZIP and bucket."""
+    return mapped.groupBy("FIPS_Code", "SVI_Year").agg(
         F.count_distinct("Patient_ID").alias("patients"), F.sum("visits").alias("visits"))
 
 

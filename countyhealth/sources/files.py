@@ -21,8 +21,12 @@ def read_bundle_folder(spark: SparkSession, folder: str, pattern: str = "*.json"
     bundle folder prefix, ``received_at`` its modification time; there is no
     sender.  No matching file raises.
     """
-    raw = spark.read.text(f"{folder.rstrip('/')}/{pattern}", wholetext=True)
-    return raw.select(
+    return as_listing(spark.read.text(f"{folder.rstrip('/')}/{pattern}", wholetext=True))
+
+
+def as_listing(files: DataFrame) -> DataFrame:
+    """Files read whole (a table or a stream) as rows of a listing."""
+    return files.select(
         F.concat(F.lit(BUNDLE_FOLDER), F.col("_metadata.file_name")).alias("path"),
         F.lit(None).cast("string").alias("sender"),
         F.col("_metadata.file_modification_time").alias("received_at"),

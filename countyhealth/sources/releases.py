@@ -8,14 +8,18 @@ column choices are made per file (see ``countyhealth.operators.harmonize``).
 
 from __future__ import annotations
 
+import csv
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from countyhealth.operators.ordering import number_tagged, order_tag
+from countyhealth.sources.csv_records import read_csv_records
 
 # File names of indicator releases, as a shell pattern and as a regular expression.
 RELEASE_GLOB = "SVI_*_US_county.csv"
 RELEASE_REGEX = r"^SVI_[^/]*_US_county\.csv$"
+RELEASE_CELLS = ["st", "state", "st_abbr", "stcnty", "county", "fips", "location", "e_totpop", "ep_pov", "ep_pov150", "ep_unemp",
+                 "ep_nohsdp", "rpl_themes"]
 
 
 def year_from_filename(name: Column, sep: str = "_", index: int = 2) -> Column:
@@ -46,42 +50,34 @@ def release_lines(svi_files: DataFrame, svi_rows: DataFrame) -> DataFrame:
 def read_release_csvs(spark: SparkSession, folder: str, pattern: str = RELEASE_GLOB) -> DataFrame:
     """Read release CSV files from a folder into the same shape as ``release_lines``.
 
-    Files are grouped by header layout and each layout is scanned once: a single
-    read of all files would apply one header to every file by position and
-    misalign drifting columns without any error.  Cells stay text.  ``line_no``
-    follows file order within each file, counted per file split so that a
-    large file is numbered by many tasks.  No matching file raises.
+    Every file is read under its own header, quoted line breaks included, and a large file by many tasks.  Cells stay
+    text; an empty field is NULL.  ``line_no`` counts a file's records in file order.  The headers, one for each release,
+    are read on the driver.  No matching file raises.
     """
-    listing = (
-        spark.read.format("binaryFile").option("pathGlobFilter", pattern)
-        .load(folder).select("path")
-    )
-    paths = sorted(r["path"] for r in listing.collect())
-    if not paths:
+    records = read_csv_records(spark, folder, pattern)
+    headers = {r["file_name"]: next(csv.reader([r["record"]])) for r in records.where("record_no = 0").collect()}
+    if not headers:
         raise FileNotFoundError(f"no file matching {pattern} in {folder}")
-    layouts: dict[tuple, list[str]] = {}
-    for path in paths:
-        header = tuple(spark.read.option("header", True).csv(path).columns)
-        layouts.setdefault(header, []).append(path)
-    frames = []
-    for header, group in layouts.items():
-        raw = (
-            spark.read.option("header", True).option("escape", '"').option("multiLine", False)
-            .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
-            .csv(group)
-        )
-        names = [h.lower() for h in header]
-        cells = [F.col(f"`{h}`").alias(n) for h, n in zip(raw.columns, names)]
-        frame = raw.select(
-            F.col("_metadata.file_name").alias("file_name"),
-            F.col("_metadata.file_block_start").alias("_block"),
-            order_tag(),
-            *cells,
-        )
-        frame = frame.withColumn("header", F.array(*[F.lit(h) for h in header]))
-        frames.append(frame)
-    out = frames[0]
-    for frame in frames[1:]:
-        out = out.unionByName(frame, allowMissingColumns=True)
-    numbered = number_tagged(out, ["file_name"], ["_block"], "line_no")
-    return numbered.withColumn("Year", year_from_filename(F.col("file_name"))).drop("_block")
+    names = sorted({h.lower() for header in headers.values() for h in header})
+
+    def places(header: list[str]) -> list[int | None]:
+        """Where a file has each name; of names that differ in case only, the one in upper case counts."""
+        at = {h.lower(): k for k, h in reversed(list(enumerate(header)))} | {h.lower(): k for k, h in enumerate(header) if h == h.upper()}
+        return [at.get(name) for name in names]
+
+    layouts = spark.createDataFrame([(name, header, places(header)) for name, header in headers.items()],
+                                    "file_name string, header array<string>, places array<int>")
+    fields = [f"_{k}" for k in range(max(map(len, headers.values())))]
+    parsed = F.from_csv("record", F.lit(", ".join(f"{f} string" for f in fields)), {"escape": '"', "multiLine": "true"})
+    rows = records.where("record_no > 0").join(F.broadcast(layouts), "file_name").select(
+        "file_name", "record_no", "header", "places", parsed.alias("parsed"))
+    rows = rows.select("file_name", "record_no", "header", "places", F.array(*[F.col("parsed")[f] for f in fields]).alias("cells"))
+    cell = lambda k: F.get("cells", F.get("places", F.lit(k)))
+    return rows.select("file_name", *[F.when(cell(k) != "", cell(k)).alias(name) for k, name in enumerate(names)], "header",
+                       F.col("record_no").alias("line_no"), year_from_filename(F.col("file_name")).alias("Year"))
+
+
+def scan_csv_releases(spark: SparkSession, folder: str, pattern: str = RELEASE_GLOB) -> DataFrame:
+    """The release files' records with the fields that the panel and its reports use, as text; NULL where a file lacks one."""
+    lines = read_release_csvs(spark, folder, pattern)
+    return lines.select("file_name", *[F.col(c) if c in lines.columns else F.lit(None).cast("string").alias(c) for c in RELEASE_CELLS])
