@@ -15,6 +15,7 @@ from countyhealth.plans import county_year as C
 from countyhealth.plans import emergency_use as E
 from countyhealth.plans import intake as I
 from countyhealth.plans import panel as P
+from countyhealth.plans import peers as N
 from countyhealth.plans import visits as V
 from countyhealth.sources import tables as T
 
@@ -264,6 +265,26 @@ def published_tables(spark: SparkSession, folder: str) -> DataFrame:
     return publish_tables(*_all(spark, folder), f"{checkpoint_dir(spark).rstrip('/')}/published-{uuid.uuid4().hex}")
 
 
+def publication_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Publish a version for each year of deliveries below the checkpoint folder and report the revised county totals."""
+    import uuid
+
+    from countyhealth.plans.publication import publish_yearly, revisions
+    from countyhealth.session import checkpoint_dir
+
+    root = f"{checkpoint_dir(spark).rstrip('/')}/publications-{uuid.uuid4().hex}"
+    publish_yearly(*_all(spark, folder), root)
+    return revisions(spark, root)
+
+
+def peer_counties(spark: SparkSession, folder: str) -> DataFrame:
+    return N.peer_counties(*_all(spark, folder))
+
+
+def visits_with_latest_release(spark: SparkSession, folder: str) -> DataFrame:
+    return C.visits_with_latest_release(*_all(spark, folder))
+
+
 def county_year_table(spark: SparkSession, folder: str) -> DataFrame:
     return C.county_year_table(*_all(spark, folder))
 

@@ -240,3 +240,24 @@ def visit_loss_accounting(svi_files: DataFrame, svi_rows: DataFrame, bundle_file
         .otherwise("kept")
     )
     return joined.groupBy(stage.alias("stage")).agg(F.sum("visits").alias("visits"))
+
+
+def visits_with_latest_release(svi_files: DataFrame, svi_rows: DataFrame, bundle_files: DataFrame, zip_county: DataFrame) -> DataFrame:
+    """Visits per county and visit year beside the latest indicators published for the county by then.
+
+    Visits before a county's first release take that one, so a missing release moves visits to another and loses none.
+    A county's releases, one for each year, travel as one short array, so each count finds its release where it is.
+    """
+    rates = ["Poverty_Percentage", "Unemployment_Percentage", "No_High_School_Diploma_Percentage"]
+    lines = P.panel_lines(svi_files, svi_rows).withColumn("number", F.col("Year").try_cast("bigint")).where("FIPS_Code is not null and number is not null")
+    first = F.min_by(F.struct("number", F.col("Year").alias("Release_Year"), *rates), F.struct("line_no", "file_name")).alias("release")
+    releases = lines.groupBy("FIPS_Code", "Year").agg(first).groupBy("FIPS_Code").agg(F.array_sort(F.collect_list("release")).alias("releases"))
+
+    counts = V.er_visits(bundle_files).where(F.col("ZipCode").isNotNull() & F.col("Year").try_cast("bigint").isNotNull())
+    counts = counts.groupBy("ZipCode", "Year").agg(F.count(F.lit(1)).alias("visits"))
+    mapped = X.crosswalk_lookup(counts, lookup(zip_county)).where(F.col("FIPS_Code").isNotNull())
+    visits = mapped.groupBy("FIPS_Code", "Year").agg(F.sum("visits").alias("visits"))
+    by_then = F.filter("releases", lambda r: r["number"] <= F.col("Year").try_cast("bigint"))
+    chosen = F.coalesce(F.try_element_at(by_then, F.lit(-1)), F.get("releases", F.lit(0)))
+    return visits.join(releases, "FIPS_Code", "left").withColumn("release", chosen).select(
+        "FIPS_Code", "Year", "visits", "release.Release_Year", *[f"release.{r}" for r in rates])
