@@ -93,14 +93,20 @@ def shingle_sets(docs: DataFrame, size: int) -> DataFrame:
     return docs.select("id", "text").mapInArrow(run, "id long, shingles binary, signature binary")
 
 
+def with_guess(docs: DataFrame, ids: DataFrame, key: str = "id") -> DataFrame:
+    """Add `listed`, true for rows whose key is in the one column of `ids` and for few others, without a shuffle of docs."""
+    [name] = ids.columns
+    place = lambda c: F.pmod(F.xxhash64(F.col(c).cast("long")), F.lit(BITS))
+    bitmap = ids.groupBy(F.bitmap_bucket_number(place(name)).alias("_part")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(place(name))).alias("_bits"))
+    at = F.bitmap_bit_position(place(key))
+    byte = F.conv(F.hex(F.substring("_bits", (at / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    guess = F.coalesce(F.call_function("getbit", byte, (at % 8).cast("int")) == 1, F.lit(False))
+    return docs.join(F.broadcast(bitmap), F.bitmap_bucket_number(place(key)) == F.col("_part"), "left").select(docs["*"], guess.alias("listed"))
+
+
 def probably_in(docs: DataFrame, ids: DataFrame) -> DataFrame:
     """Rows of docs whose id is among `ids`, and few others, found without a shuffle of docs."""
-    place = F.pmod(F.xxhash64("id"), F.lit(BITS))
-    bitmap = ids.groupBy(F.bitmap_bucket_number(place).alias("part")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(place)).alias("bits"))
-    at = F.bitmap_bit_position(place)
-    byte = F.conv(F.hex(F.substring("bits", (at / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
-    return (docs.join(F.broadcast(bitmap), F.bitmap_bucket_number(place) == F.col("part"))
-            .where(F.call_function("getbit", byte, (at % 8).cast("int")) == 1).select(docs.columns))
+    return with_guess(docs, ids).where("listed").drop("listed")
 
 
 def linked(cell: pa.Table, percent: int) -> pa.Table:

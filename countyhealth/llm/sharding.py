@@ -1,10 +1,13 @@
 """Resharding by minimum-cost flow: new shards of equal row counts, moving the fewest bytes.
 
-The files that hold the documents are the old shards.  Each old shard continues as the new one of its number; rows
+The files that hold the documents are the old shards.  Those that can keep the most bytes continue as new shards; rows
 beyond the new capacity must move, and shards below it take rows in.  Rows of an old shard and size class form a
 block.  A flow from blocks to shards, at no cost where rows stay and at their bytes where they move, gives the
-transfers.  The flow sees one number for each block, never rows; the rows then find their places by their position in
-a distributed sort.  Only file names, line numbers and sizes are sorted; texts move once their new places are known.
+transfers.  The flow sees one number for each block, never rows.
+
+The smallest rows of a shard are those that move.  Sizes, file names and line numbers are sorted, and the few rows at
+which the destination changes are looked up; so each document finds its new shard where it is read, and texts are
+shuffled once, to be written.
 """
 
 from __future__ import annotations
@@ -12,6 +15,8 @@ from __future__ import annotations
 import heapq
 import uuid
 from collections import defaultdict
+from functools import reduce
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -23,6 +28,8 @@ from countyhealth.sources.tables import read_table
 SHARDS = 40
 #: Bytes that a document takes besides its text.
 OVERHEAD = 16
+#: Bytes of the files that a shard is written as, about.
+FILE = 1 << 28
 
 
 def least_cost_flow(edges: list[tuple[object, object, int, float]], start: object, end: object) -> dict[tuple[object, object], int]:
@@ -88,72 +95,94 @@ def stored_size(text: Column) -> Column:
     return F.coalesce(F.octet_length(text.cast("string")), F.lit(0)).cast("long") + OVERHEAD
 
 
-def reshard(docs: DataFrame, size: Column, shards: int = SHARDS) -> DataFrame:
-    """Return (row, size, old_shard, shard, slot), `row` holding all columns of a document.
-
-    The new shards' row counts differ by one at most; slots count from 0 without gaps.  The smallest rows of a shard are those that move.  Documents that come
-    from no file count as one old shard; with fewer rows than shards some shards stay empty.
-    """
-    rows = materialize(docs.select(F.struct("*").alias("row"), size.alias("size"), F.input_file_name().alias("file")), "rows")
-    files = rows.groupBy("file").agg(F.count("*").alias("rows"))
-    largest = F.row_number().over(Window.orderBy(F.desc("rows"), "file")) - 1
-    files = materialize(files.select("file", F.least(largest, F.lit(shards)).alias("old_shard")), "files")
-    rows = rows.join(files, "file").drop("file")
-
-    kind = F.length(F.bin("size"))
-    blocks = rows.groupBy("old_shard", kind.alias("kind")).agg(F.count("*"), F.sum("size")).orderBy("old_shard", "kind").collect()
-    leaving, taken = transfers([tuple(b) for b in blocks], shards)
+class Plan(NamedTuple):
+    """Where rows go: `old_shard` and `shard` are columns over a row's file, line and size."""
 
-    of_old = lambda values: F.coalesce(F.get(F.array(*map(F.lit, values)), F.col("old_shard")), F.lit(0)).cast("long")
-    counts = [leaving.get(old, 0) for old in range(shards + 1)]
-    kept = [sum(b[2] for b in blocks if b[0] == s) - counts[s] for s in range(shards)]
-    starts = [sum(taken[:s]) for s in range(shards)]
-    placed = sorted_positions(rows, ["old_shard"], [F.col("size"), F.xxhash64("row")], scratch="placed").withColumns({
-        "away": of_old(counts), "turn": F.col("position") - 1 + of_old([sum(counts[:o]) for o in range(shards + 1)])})
-    # The last shard that starts at or before the row's turn and takes rows in.
-    gaps = [(s, starts[s], kept[s]) for s in range(shards) if taken[s]] or [(0, 0, 0)]
-    pick: Column = F.size(F.filter(F.array(*[F.lit(g[1]).cast("long") for g in gaps]), lambda x: x <= F.col("turn"))) - 1
-    at = lambda k: F.get(F.array(*[F.lit(g[k]).cast("long") for g in gaps]), pick)
-    moves = F.col("position") <= F.col("away")
-    return placed.select("row", "size", "old_shard", F.when(moves, at(0)).otherwise(F.col("old_shard")).cast("int").alias("shard"),
-                         F.when(moves, at(2) + F.col("turn") - at(1)).otherwise(F.col("position") - 1 - F.col("away")).alias("slot"))
+    old_shard: Column
+    shard: Column
+    unchanged: list[str]
+    changed: list[int]
+    total: int
 
 
-def changed_shards(placed: DataFrame) -> DataFrame:
-    """Shards that gained or lost rows."""
-    return placed.where("old_shard <> shard").select(F.explode(F.array("old_shard", "shard")).alias("shard")).distinct()
+def staying_files(sizes: DataFrame, shards: int, capacity: int) -> list[str]:
+    """The files that continue as shards, at most one for each: those whose largest rows that fit have the most bytes."""
+    kinds = sizes.groupBy("file", F.length(F.bin("size")).alias("kind")).agg(F.count("*").alias("rows"), F.sum("size").alias("bytes"))
+    larger = Window.partitionBy("file").orderBy(F.desc("kind")).rowsBetween(Window.unboundedPreceding, -1)
+    fits = F.greatest(F.lit(0), F.least("rows", capacity - F.coalesce(F.sum("rows").over(larger), F.lit(0))))
+    kept = kinds.withColumn("kept", fits * F.col("bytes") / F.col("rows")).groupBy("file").agg(F.sum("kept").alias("kept"))
+    return [r["file"] for r in kept.orderBy(F.desc("kept"), "file").limit(shards).collect()]
 
 
-def write_shards(placed: DataFrame, folder: str) -> None:
-    """Write the shards that gained or lost rows, one folder each, their rows with their slots and in that order.
+def plan_moves(sizes: DataFrame, shards: int = SHARDS) -> Plan:
+    """Decide which rows of (file, line, size) go to which shard; the shards' row counts differ by one at most."""
+    total = sizes.count()
+    files = staying_files(sizes, shards, total // shards + 1)
+    place = F.array_position(F.array(*map(F.lit, files)).cast("array<string>"), F.col("file")).cast("int")
+    old = F.when(place > 0, place - 1).otherwise(shards)
+    blocks = sizes.groupBy(old.alias("old"), F.length(F.bin("size"))).agg(F.count("*"), F.sum("size")).orderBy("old", "length(bin(size))").collect()
+    leaving, taken = transfers([tuple(b) for b in blocks], shards)
 
-    A shard whose rows all stayed and that lost none keeps its old file.  The folder must not exist.
-    """
-    (placed.join(F.broadcast(changed_shards(placed)), "shard").repartitionByRange("shard", "slot").sortWithinPartitions("shard", "slot")
-     .select("shard", "slot", "row.*").write.partitionBy("shard").parquet(folder))
+    # Leaving rows fill the gaps of the shards in turn.  Each entry: the last position in an old shard that goes to a shard.
+    cuts, gaps = [], [[s, n] for s, n in enumerate(taken) if n]
+    for o in sorted(leaving):
+        at = 0
+        while at < leaving[o]:
+            step = min(gaps[0][1], leaving[o] - at)
+            at += step
+            cuts.append((o, at, gaps[0][0]))
+            gaps[0][1] -= step
+            if not gaps[0][1]:
+                gaps.pop(0)
+    order = ["size", "file", "line"]
+    shard = old
+    if cuts:
+        moving = sizes.withColumn("old", old).where(F.col("old").isin([o for o, n in leaving.items() if n]))
+        wanted = F.concat_ws(" ", "old", "position").isin([f"{o} {at}" for o, at, _ in cuts])
+        ends = {(r["old"], r["position"]): r for r in sorted_positions(moving, ["old"], [F.col(c) for c in order], scratch="moving").where(wanted).collect()}
+        upto = lambda end: F.struct(*order) <= F.struct(*[F.lit(end[c]).alias(c) for c in order])
+        shard = reduce(lambda rest, cut: F.when((old == cut[0]) & upto(ends[cut[:2]]), cut[2]).otherwise(rest), reversed(cuts), old)
+    changed = [s for s in range(shards) if s >= len(files) or leaving.get(s) or taken[s]]
+    return Plan(old, shard, [f for s, f in enumerate(files) if s not in changed], changed, sum(b[3] for b in blocks))
+
+
+def located(docs: DataFrame, size: Column) -> DataFrame:
+    """Documents read from files, as (row, file, line, size)."""
+    return docs.select(F.struct("*").alias("row"), F.col("_metadata.file_path").alias("file"), F.col("_metadata.row_index").alias("line"), size.alias("size"))
 
 
 def rewrite_shards(docs: DataFrame, size: Column, shards: int = SHARDS) -> DataFrame:
     """Reshard a table read from files, and return its rows with their shard and slot as they now lie in files.
 
-    Changed shards are written to a new folder below the checkpoint folder; the others are read from their old files.
-    The documents must not have columns named shard or slot.
+    Slots count from 0 without gaps.  Changed shards are written to a new folder below the checkpoint folder; the others
+    are read from their old files.  Columns of the documents that are named shard or slot are returned as old_shard and
+    old_slot.  With fewer rows than shards some shards stay empty.
     """
     spark = docs.sparkSession
-    file, line = F.col("_metadata.file_path").alias("file"), F.col("_metadata.row_index").alias("line")
-    placed = materialize(reshard(docs.select(file, line, size.alias("size")), F.col("size"), shards).select(
-        "row.file", "row.line", "old_shard", "shard", "slot"), "places")
-    whole = docs.select(F.struct("*").alias("row"), file, line)
+    rows = located(docs, size)
+    plan = plan_moves(materialize(rows.select("file", "line", "size"), "sizes"), shards)
+    names = [f"old_{c}" if c.lower() in ("shard", "slot") else c for c in docs.columns]
+    columns = [F.col("row")[c].alias(name) for c, name in zip(docs.columns, names)]
+
     folder = f"{checkpoint_dir(spark).rstrip('/')}/tables/shards-{uuid.uuid4().hex}"
-    write_shards(whole.join(placed, ["file", "line"]), folder)
-    columns = [*docs.columns, "shard", "slot"]
-    written = spark.read.schema(whole.join(placed, ["file", "line"]).select("row.*", "shard", "slot").schema).parquet(folder).select(columns)
-    # At most one file for each shard.
-    same = placed.join(F.broadcast(changed_shards(placed)), "shard", "left_anti")
-    files = [r[0] for r in same.select("file").distinct().collect()]
-    if not files:
-        return written
-    return written.union(whole.where(F.col("file").isin(files)).join(same, ["file", "line"]).select("row.*", "shard", "slot"))
+    files = -(-plan.total // (shards * FILE)) or 1
+    part = F.col("shard") * files + F.pmod(F.xxhash64("file", "line"), F.lit(files))
+    moved = rows.where(~F.col("file").isin(plan.unchanged)).withColumn("shard", plan.shard)
+    moved = moved.repartitionById(shards * files, part.cast("int")).select(*columns, "shard")
+    moved.write.partitionBy("shard").parquet(folder)
+
+    # Slots follow from where rows lie in the files of a shard.  There is one row here for each file.
+    written = spark.read.schema(moved.schema).parquet(folder)
+    file, line = F.col("_metadata.file_path").alias("in_file"), F.col("_metadata.row_index").alias("in_line")
+    before = Window.partitionBy("of").orderBy("in_file").rowsBetween(Window.unboundedPreceding, -1)
+    firsts = written.select(F.col("shard").alias("of"), file).groupBy("of", "in_file").agg(F.count("*").alias("rows"))
+    firsts = firsts.select("in_file", F.coalesce(F.sum("rows").over(before), F.lit(0)).alias("first"))
+    new = written.select(F.struct(*names).alias("row"), "shard", file, line).join(F.broadcast(firsts), "in_file").select(
+        "row.*", "shard", (F.col("first") + F.col("in_line")).alias("slot"))
+    if not plan.unchanged:
+        return new
+    same = rows.where(F.col("file").isin(plan.unchanged))
+    return new.union(same.select(*columns, plan.old_shard.alias("shard"), F.col("line").alias("slot")))
 
 
 def sharded_documents(spark: SparkSession, folder: str) -> DataFrame:

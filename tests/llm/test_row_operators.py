@@ -9,7 +9,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from countyhealth.llm.mixing import mix_sources
-from countyhealth.llm.sharding import SHARDS, least_cost_flow, reshard, sharded_documents, stored_size, transfers, write_shards
+from countyhealth.llm.sharding import SHARDS, least_cost_flow, located, plan_moves, rewrite_shards, sharded_documents, stored_size, transfers
 from countyhealth.llm.top_k import top_inner_products
 from countyhealth.llm.warc import archive_records, read_archives, salvage, write_archives
 from countyhealth.session import checkpoint_dir
@@ -48,18 +48,33 @@ def test_flow_moves_the_fewest_bytes():
 
 
 def test_shards_are_even_and_gapless(spark, tmp_path):
-    docs = spark.createDataFrame([(i, "x" * (i % 13) if i % 7 else None, "s") for i in range(103)], "doc_id long, text string, shard string")
+    docs = spark.createDataFrame([(i, "x" * (i % 13) if i % 7 else None, "s", i) for i in range(103)], "doc_id long, text string, shard string, Slot int")
     docs.repartition(3).write.parquet(str(tmp_path / "old"))
-    placed = reshard(spark.read.parquet(str(tmp_path / "old")), stored_size(F.col("text")), 4)
-    rows = placed.collect()
+    old, size = spark.read.parquet(str(tmp_path / "old")), stored_size(F.col("text"))
+    rows = rewrite_shards(old, size, 4).collect()
     slots = {s: sorted(r.slot for r in rows if r.shard == s) for s in range(4)}
     assert sorted(map(len, slots.values())) == [25, 26, 26, 26] and all(v == list(range(len(v))) for v in slots.values())
-    assert sorted(r.row.doc_id for r in rows) == list(range(103))
-    # Three old shards lose only what doesn't fit.
-    assert sum(r.shard != r.old_shard for r in rows) == len(slots[3]) + sum(max(0, len(slots[s]) - sum(r.old_shard == s for r in rows)) for s in range(3))
-    write_shards(placed.withColumn("row", F.col("row").dropFields("shard")), str(tmp_path / "new"))
-    assert spark.read.parquet(str(tmp_path / "new")).count() == 103
-    assert reshard(docs.where("false"), F.lit(1), 4).count() == 0
+    assert sorted((r.doc_id, r.text, r.old_shard, r.old_Slot) for r in rows) == sorted(map(tuple, docs.collect()))
+    # Three old shards lose only what doesn't fit, their smallest rows.
+    sizes = located(old, size).select("row.doc_id", "file", "line", "size")
+    plan = plan_moves(sizes, 4)
+    places = sizes.select("doc_id", "size", plan.old_shard.alias("old"), plan.shard.alias("new")).collect()
+    assert {r.doc_id: r.new for r in places} == {r.doc_id: r.shard for r in rows}
+    assert sum(r.new != r.old for r in places) == len(slots[3]) + sum(max(0, len(slots[s]) - sum(r.old == s for r in places)) for s in range(3))
+    for s in range(3):
+        assert max([r["size"] for r in places if r.old == s != r.new], default=0) <= min(r["size"] for r in places if r.old == s == r.new)
+    assert rewrite_shards(old.where("false"), size, 4).count() == 0
+
+
+def test_files_that_keep_the_most_bytes_stay(spark, tmp_path):
+    # One file has more rows, the other far longer texts.
+    texts = spark.createDataFrame([(k, "x" * (1 if k < 60 else 1000)) for k in range(100)], "doc_id long, text string")
+    for name, rows in (("a", "doc_id < 60"), ("b", "doc_id >= 60")):
+        texts.where(rows).coalesce(1).write.mode("append").parquet(str(tmp_path / "old"))
+    sizes = located(spark.read.parquet(str(tmp_path / "old")), stored_size(F.col("text"))).select("file", "line", "size")
+    plan = plan_moves(sizes, 1)
+    moved = sizes.where(plan.old_shard != plan.shard).agg(F.sum("size")).first()[0]
+    assert moved == 60 * 17
 
 
 def test_documents_are_rewritten_as_shards(spark, tmp_path):
@@ -76,7 +91,7 @@ def test_documents_are_rewritten_as_shards(spark, tmp_path):
     [folder] = set(tables.glob("shards-*")) - before
     new = spark.read.parquet(str(folder)).collect()
     assert 0 < len(new) < 400 and {"text", "source"} <= set(new[0].asDict())
-    assert {(r.doc_id, len(r.text or "") + 16, r.shard, r.slot) for r in new} <= {(r.doc_id, r["size"], r.shard, r.slot) for r in rows}
+    assert {(r.doc_id, len(r.text or "") + 16, r.shard) for r in new} <= {(r.doc_id, r["size"], r.shard) for r in rows}
 
 
 def test_search_equals_brute_force(spark):
