@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from countyhealth.llm.decontamination import find_benchmark_items
 from countyhealth.llm.languages import identify_document_languages
 from countyhealth.llm.mixing import mix_sources
-from countyhealth.llm.near_duplicates import near_duplicates
+from countyhealth.llm.near_duplicates import near_duplicates, with_guess
 from countyhealth.llm.sharding import rewrite_shards, stored_size
 from countyhealth.session import materialize
 from countyhealth.sources.tables import read_table
@@ -26,11 +26,17 @@ def known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
 def one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """One document of each group of near duplicates, the one with the smallest id.
 
-    Rows that repeat a document's id and text are copies too.  Documents without an id stay.
+    Rows that repeat a document's id and text are copies too; of these the one whose columns have the smallest hash
+    stays.  Documents without an id stay.  Only texts whose id is repeated or may belong to a copy are shuffled.
     """
-    copies = near_duplicates(docs).where("not kept").select(F.col("id").alias("doc_id")).distinct()
-    return docs.where("doc_id is null").union(
-        docs.where("doc_id is not null").join(copies, "doc_id", "left_anti").select(docs.columns).dropDuplicates(["doc_id", "text"]))
+    copies = near_duplicates(docs).where("not kept").select("id").distinct()
+    repeated = docs.where("doc_id is not null").groupBy(F.col("doc_id").alias("id")).agg(F.count("*").alias("n")).where("n > 1").select("id")
+    copies, repeated = materialize(copies, "copies"), materialize(repeated, "repeated")
+    rows = with_guess(docs.select(F.struct("*").alias("row"), F.col("doc_id").alias("id")), copies.union(repeated))
+    open_ = rows.where("listed").join(copies, "id", "left_anti").join(repeated.withColumn("again", F.lit(True)), "id", "left")
+    first = F.min_by("row", F.xxhash64("row.*"))
+    once = open_.where("again").groupBy("id", "row.text").agg(first.alias("row"))
+    return rows.where("not listed").select("row.*").union(open_.where("again is null").select("row.*")).union(once.select("row.*"))
 
 
 def without_benchmark(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
