@@ -96,15 +96,19 @@ def stored_size(text: Column) -> Column:
 
 
 class Plan(NamedTuple):
-    """Where rows go: `old_shard` and `shard` are columns over a row's file, line and size."""
+    """Where rows go.  `old_shard` is a column over a row's file, `shard` one over its old_shard, size, file and line."""
 
     old_shard: Column
     shard: Column
     unchanged: list[str]
-    changed: list[int]
     total: int
 
 
+def placed(rows: DataFrame, plan: Plan) -> DataFrame:
+    """Add old_shard and shard to rows that have file, line and size."""
+    return rows.withColumn("old_shard", plan.old_shard).withColumn("shard", plan.shard)
+
+
 def staying_files(sizes: DataFrame, shards: int, capacity: int) -> list[str]:
     """The files that continue as shards, at most one for each: those whose largest rows that fit have the most bytes."""
     kinds = sizes.groupBy("file", F.length(F.bin("size")).alias("kind")).agg(F.count("*").alias("rows"), F.sum("size").alias("bytes"))
@@ -135,15 +139,14 @@ def plan_moves(sizes: DataFrame, shards: int = SHARDS) -> Plan:
             if not gaps[0][1]:
                 gaps.pop(0)
     order = ["size", "file", "line"]
-    shard = old
+    shard = F.col("old_shard")
     if cuts:
         moving = sizes.withColumn("old", old).where(F.col("old").isin([o for o, n in leaving.items() if n]))
         wanted = F.concat_ws(" ", "old", "position").isin([f"{o} {at}" for o, at, _ in cuts])
         ends = {(r["old"], r["position"]): r for r in sorted_positions(moving, ["old"], [F.col(c) for c in order], scratch="moving").where(wanted).collect()}
         upto = lambda end: F.struct(*order) <= F.struct(*[F.lit(end[c]).alias(c) for c in order])
-        shard = reduce(lambda rest, cut: F.when((old == cut[0]) & upto(ends[cut[:2]]), cut[2]).otherwise(rest), reversed(cuts), old)
-    changed = [s for s in range(shards) if s >= len(files) or leaving.get(s) or taken[s]]
-    return Plan(old, shard, [f for s, f in enumerate(files) if s not in changed], changed, sum(b[3] for b in blocks))
+        shard = reduce(lambda rest, cut: F.when((F.col("old_shard") == cut[0]) & upto(ends[cut[:2]]), cut[2]).otherwise(rest), reversed(cuts), shard)
+    return Plan(old, shard, [f for s, f in enumerate(files) if not leaving.get(s) and not taken[s]], sum(b[3] for b in blocks))
 
 
 def located(docs: DataFrame, size: Column) -> DataFrame:
@@ -167,7 +170,7 @@ def rewrite_shards(docs: DataFrame, size: Column, shards: int = SHARDS) -> DataF
     folder = f"{checkpoint_dir(spark).rstrip('/')}/tables/shards-{uuid.uuid4().hex}"
     files = -(-plan.total // (shards * FILE)) or 1
     part = F.col("shard") * files + F.pmod(F.xxhash64("file", "line"), F.lit(files))
-    moved = rows.where(~F.col("file").isin(plan.unchanged)).withColumn("shard", plan.shard)
+    moved = placed(rows.where(~F.col("file").isin(plan.unchanged)), plan)
     moved = moved.repartitionById(shards * files, part.cast("int")).select(*columns, "shard")
     moved.write.partitionBy("shard").parquet(folder)
 

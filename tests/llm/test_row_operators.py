@@ -9,7 +9,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from countyhealth.llm.mixing import mix_sources
-from countyhealth.llm.sharding import SHARDS, least_cost_flow, located, plan_moves, rewrite_shards, sharded_documents, stored_size, transfers
+from countyhealth.llm.sharding import SHARDS, least_cost_flow, located, placed, plan_moves, rewrite_shards, sharded_documents, stored_size, transfers
 from countyhealth.llm.top_k import top_inner_products
 from countyhealth.llm.warc import archive_records, read_archives, salvage, write_archives
 from countyhealth.session import checkpoint_dir
@@ -58,7 +58,7 @@ def test_shards_are_even_and_gapless(spark, tmp_path):
     # Three old shards lose only what doesn't fit, their smallest rows.
     sizes = located(old, size).select("row.doc_id", "file", "line", "size")
     plan = plan_moves(sizes, 4)
-    places = sizes.select("doc_id", "size", plan.old_shard.alias("old"), plan.shard.alias("new")).collect()
+    places = placed(sizes, plan).select("doc_id", "size", F.col("old_shard").alias("old"), F.col("shard").alias("new")).collect()
     assert {r.doc_id: r.new for r in places} == {r.doc_id: r.shard for r in rows}
     assert sum(r.new != r.old for r in places) == len(slots[3]) + sum(max(0, len(slots[s]) - sum(r.old == s for r in places)) for s in range(3))
     for s in range(3):
@@ -73,7 +73,7 @@ def test_files_that_keep_the_most_bytes_stay(spark, tmp_path):
         texts.where(rows).coalesce(1).write.mode("append").parquet(str(tmp_path / "old"))
     sizes = located(spark.read.parquet(str(tmp_path / "old")), stored_size(F.col("text"))).select("file", "line", "size")
     plan = plan_moves(sizes, 1)
-    moved = sizes.where(plan.old_shard != plan.shard).agg(F.sum("size")).first()[0]
+    moved = placed(sizes, plan).where("old_shard <> shard").agg(F.sum("size")).first()[0]
     assert moved == 60 * 17
 
 
