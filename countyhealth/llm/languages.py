@@ -27,9 +27,10 @@ from countyhealth.sources.tables import read_table
 #: Documents of each declared language from which trigrams are learned, about.  All evidence else covers all documents.
 SAMPLE = 5_000
 CELLS = 1 << 16
-#: A language counts if so many documents declare it, or one in RARE where there are few documents.
-ENOUGH = 10
-RARE = 1000
+#: A language counts if so many documents declare it, however many others there are.
+ENOUGH = 5
+#: A declared language: a code of two or three letters, with or without a region or script after it.
+CODE = r"^\s*([A-Za-z]{2,3})(?:[-_].*)?$"
 #: Overlapping trigrams repeat each other, so each counts for less than independent evidence.
 TRIGRAM = 0.25
 #: Documents that a domain speaks for in a host's prior, and all texts in a domain's.
@@ -56,8 +57,7 @@ def trigrams(texts: list[bytes | None]) -> tuple[np.ndarray, np.ndarray]:
 def trigram_weights(docs: DataFrame) -> tuple[list[str], np.ndarray]:
     """Languages in order, and for each cell its log-likelihoods, from docs (text, declared)."""
     counts = docs.where("declared is not null").groupBy("declared").count()
-    total = counts.agg(F.sum("count")).first()[0] or 0
-    known = {r[0]: r[1] for r in counts.where((F.col("count") >= ENOUGH) | (F.col("count") * RARE >= total)).collect()}
+    known = {r[0]: r[1] for r in counts.where(F.col("count") >= ENOUGH).collect()}
     names = sorted(known)
     # Each language's sample is drawn from its own documents.
     limits = F.array(*[F.lit(int(min(1.0, SAMPLE / known[name]) * (1 << 30))) for name in names])
@@ -89,12 +89,12 @@ def identify_languages(docs: DataFrame, text: Column, declared: Column, host: Co
 
     A document is accepted if its text has letters and its most likely language has a probability of `sure` or more.
     Null, empty and letterless texts have no language and are rejected, as is everything if no document declares its
-    language.  Evidence that is null counts for nothing.  Between equally likely languages the first by name wins.
+    language.  Evidence that is null counts for nothing, as do declarations that are no language codes.  Between equally likely languages the first by name wins.
     """
     words.bound_batches(docs.sparkSession)
     none = F.lit(None).cast("string")
-    clean = lambda c: F.lower(F.split_part(F.trim(c.cast("string")), F.lit("-"), F.lit(1)))
-    rows = docs.select(F.struct("*").alias("row"), text.cast("string").alias("text"), F.when(declared != "", clean(declared)).alias("declared"),
+    clean = lambda c: F.lower(F.regexp_extract(F.trim(c.cast("string")), CODE, 1))
+    rows = docs.select(F.struct("*").alias("row"), text.cast("string").alias("text"), F.when(clean(declared) != "", clean(declared)).alias("declared"),
                        host.cast("string").alias("host"), (none if domain is None else domain).alias("domain"), (none if suffix is None else suffix).alias("suffix"))
     names, weights = trigram_weights(rows.select("text", "declared"))
     if not names:

@@ -1,5 +1,6 @@
 """Operators that read texts, against brute-force versions on small rows.  All texts are made up for the tests."""
 
+import random
 import math
 from collections import Counter
 from itertools import combinations
@@ -130,3 +131,17 @@ def test_main_text_of_odd_pages(spark):
     rows = spark.createDataFrame([(1, page, 5), (2, None, 6)], "page_id int, html string, text int")
     assert {tuple(r) for r in extract_main_text(rows).select("page_id", "text").collect()} == {(1, "Title\n\nOne & two three\n\nFour"), (2, "")}
     assert extract_main_text(rows.where("false")).count() == 0
+
+
+def test_languages_do_not_depend_on_the_size_of_the_corpus(spark):
+    from countyhealth.llm.languages import identify_document_languages
+    draw = random.Random(8)
+    common = {"en": "the of and with from that this have which", "it": "della che sono gli perche questo anche nella", "de": "der die und nicht eine werden auch"}
+    text = lambda code: " ".join(draw.choice(common[code].split()) for _ in range(60))
+    few = [(k, text("it"), "it", "s") for k in range(6)] + [(10 + k, text("en"), draw.choice(["en", "en_US", "EN-gb"]), "s") for k in range(12)]
+    few += [(30 + k, text("en"), "not a code", "s") for k in range(12)]
+    many = few + [(100 + k, text("de"), "de", "s") for k in range(8000)]
+    for rows in (few, many):
+        docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")
+        got = {r.row.doc_id: r.language for r in identify_document_languages(docs).where("row.doc_id < 100").collect()}
+        assert got == {k: "it" if k < 10 else "en" for k in got}
