@@ -65,7 +65,7 @@ def search_cell(queries: pa.Table, strip: pa.Table, turn: np.ndarray, k: int) ->
     width = len(turn)
     strip = strip.sort_by([("length", "descending")])
     q, v = matrix(queries["vector"], width), matrix(strip["vector"], width)
-    q_id, v_id = queries["id"].to_numpy(), strip["id"].to_numpy()
+    v_id, q_row, v_row = strip["id"].to_numpy(), queries["row"].to_numpy(), strip["row"].to_numpy()
     exact = float(np.abs(q).max(initial=0)) * float(np.abs(v).max(initial=0)) * width < 2.0 ** 53
     kind = np.float64 if exact else np.int64
     head = max(1, width // 4)
@@ -77,7 +77,7 @@ def search_cell(queries: pa.Table, strip: pa.Table, turn: np.ndarray, k: int) ->
     for start in range(0, len(v), STEP):
         part = slice(start, start + STEP)
         bound = turned_q[:, :head] @ turned_v[part, :head].T + np.outer(rest_q, rest_v[part]) + slack[:, None]
-        able = (bound >= floor[:, None]) & (q_id[:, None] != v_id[part])
+        able = (bound >= floor[:, None]) & (q_row[:, None] != v_row[part])
         some = able.any(axis=1)
         if not some.any():
             continue
@@ -91,7 +91,7 @@ def search_cell(queries: pa.Table, strip: pa.Table, turn: np.ndarray, k: int) ->
         count = np.bincount(found[0], minlength=len(q))
         full = np.flatnonzero(count >= k)
         floor[full] = np.maximum(floor[full], found[2][np.cumsum(count)[full] - 1])
-    return pa.table({"query_id": pa.array(q_id[found[0]], pa.int64()), "vec_id": pa.array(found[1], pa.int64()), "score": pa.array(found[2], pa.int64())})
+    return pa.table({"query": pa.array(q_row[found[0]], pa.int64()), "query_id": queries["id"].take(pa.array(found[0], pa.int64())).cast(pa.int64()), "vec_id": pa.array(found[1], pa.int64()), "score": pa.array(found[2], pa.int64())})
 
 
 def top_inner_products(vectors: DataFrame, is_query: Column, k: int = K) -> DataFrame:
@@ -99,38 +99,39 @@ def top_inner_products(vectors: DataFrame, is_query: Column, k: int = K) -> Data
 
     vectors: (id, vector), vector an array of whole numbers; is_query is a condition on `id`.  Ties go to the smaller
     id; a query with fewer than k others gets all.  Rows without an id or a vector, or with a null component, take no
-    part.  Of rows that share an id, the one with the smallest vector counts.  Short vectors are filled up with zeros.
+    part.  Every row is searched, and every row asks, also where rows share an id; only a query's own row is left out.  Short
+    vectors are filled up with zeros.
     Sums must fit into 64 bits.
     """
     usable = F.col("id").isNotNull() & F.col("vector").isNotNull() & ~F.exists("vector", F.isnull)
-    rows = vectors.select(F.col("id").cast("long"), F.col("vector").cast("array<long>")).where(usable).groupBy("id").agg(F.min("vector").alias("vector"))
+    rows = vectors.select(F.col("id").cast("long"), F.col("vector").cast("array<long>")).where(usable)
     length = F.sqrt(F.aggregate("vector", F.lit(0.0), lambda s, x: s + x.cast("double") * x))
-    placed = materialize(sorted_positions(rows.withColumn("length", length), [], [F.desc("length"), F.col("id")], scratch="by-length")
-                         .withColumn("strip", F.floor((F.col("position") - 1) / STRIP)), "strips")
+    placed = materialize(sorted_positions(rows.withColumn("length", length), [], [F.desc("length"), F.col("id")], "row", scratch="by-length")
+                         .withColumn("strip", F.floor((F.col("row") - 1) / STRIP)), "strips")
     width = placed.agg(F.max(F.size("vector"))).first()[0] or 1
     turn = rotation(placed, width)
 
-    queries = materialize(placed.where(is_query).select("id", "vector", "length"), "queries")
+    queries = materialize(placed.where(is_query).select("row", "id", "vector", "length"), "queries")
     blocks = max(1, -(-queries.count() // QUERIES))
-    queries = queries.withColumn("block", F.pmod(F.xxhash64("id"), F.lit(blocks)))
+    queries = queries.withColumn("block", F.pmod(F.xxhash64("row"), F.lit(blocks)))
 
     def search(asked: DataFrame, strips: DataFrame) -> DataFrame:
         dealt = strips.withColumn("block", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(blocks - 1).cast("long"))))
         return (asked.groupBy("block", "strip").cogroup(dealt.groupBy("block", "strip")).applyInArrow(
-            lambda q, v: search_cell(q, v, turn, k), "query_id long, vec_id long, score long"))
+            lambda q, v: search_cell(q, v, turn, k), "query long, query_id long, vec_id long, score long"))
 
     lowest = F.lit(-(2.0 ** 63))
     first = materialize(search(queries.withColumns({"strip": F.lit(0).cast("long"), "floor": lowest}), placed.where("strip = 0")), "longest")
-    floors = first.groupBy("query_id").agg(F.when(F.count("*") >= k, F.min("score").cast("double")).alias("floor"))
+    floors = first.groupBy("query").agg(F.when(F.count("*") >= k, F.min("score").cast("double")).alias("floor"))
     tops = placed.where("strip > 0").groupBy("strip").agg(F.max("length").alias("top"))
     tops = tops.agg(F.sort_array(F.collect_list(F.struct("strip", "top"))).alias("tops")).first()[0]
     found = first
     if tops:
-        asked = queries.join(floors, queries["id"] == floors["query_id"], "left").withColumn("floor", F.coalesce("floor", lowest))
+        asked = queries.join(floors, queries["row"] == floors["query"], "left").withColumn("floor", F.coalesce("floor", lowest))
         others = F.array(*[F.struct(F.lit(s).cast("long").alias("strip"), F.lit(t).alias("top")) for s, t in tops])
         asked = asked.withColumn("other", F.explode(F.filter(others, lambda o: o["top"] * F.col("length") * (1 + 1e-9) >= F.col("floor"))))
-        found = first.union(search(asked.select("id", "vector", "block", "floor", "other.strip"), placed.where("strip > 0")))
-    order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
+        found = first.union(search(asked.select("row", "id", "vector", "block", "floor", "other.strip"), placed.where("strip > 0")))
+    order = Window.partitionBy("query").orderBy(F.desc("score"), "vec_id")
     return found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
 
 

@@ -98,13 +98,15 @@ def test_search_equals_brute_force(spark):
     draw = random.Random(3)
     vectors = {i: [draw.randint(-9, 9) * (1 + (i % 50 == 0)) for _ in range(6)] for i in range(400)}
     vectors |= {i: vectors[7] for i in range(400, 460)}
-    rows = [(i, v, 1) for i, v in vectors.items()] + [(500, None, 1), (501, [None] * 6, 1), (None, [1] * 6, 1), (5, vectors[5], 1)]
+    rows = [(i, v, 1) for i, v in vectors.items()] + [(500, None, 1), (501, [None] * 6, 1), (None, [1] * 6, 1), (5, vectors[5], 1), (50, vectors[50], 1), (40, vectors[50], 1), (40, vectors[40], 1)]
     found = top_inner_products(spark.createDataFrame(rows, "id long, vector array<long>, score int"), F.col("id") % 20 == 0, 7).collect()
-    want = set()
-    for q in range(0, 460, 20):
-        scores = sorted((-sum(a * b for a, b in zip(vectors[q], v)), i) for i, v in vectors.items() if i != q)[:7]
-        want |= {(q, k + 1, i, -s) for k, (s, i) in enumerate(scores)}
-    assert {tuple(r) for r in found} == want
+    usable = [(i, v) for i, v, _ in rows if i is not None and v and None not in v]
+    want = Counter()
+    for at, (q, vector) in enumerate(usable):
+        if q % 20 == 0:
+            scores = sorted((-sum(a * b for a, b in zip(vector, v)), i) for k, (i, v) in enumerate(usable) if k != at)[:7]
+            want.update((q, k + 1, i, -s) for k, (s, i) in enumerate(scores))
+    assert Counter(map(tuple, found)) == want
     few = spark.createDataFrame([(0, [1]), (1, [2, 5])], "id long, vector array<long>")
     assert [tuple(r) for r in top_inner_products(few, F.col("id") == 0).collect()] == [(0, 1, 1, 2)]
     assert top_inner_products(few.where("false"), F.col("id") == 0).count() == 0
