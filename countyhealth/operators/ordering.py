@@ -102,12 +102,3 @@ def tied_ranks(positioned: DataFrame, group_cols: list[str], value_col: str, pos
     firsts = firsts.select(*[F.col(k).alias(f"_t_{k}") for k in keys], "_tie_first")
     joined = positioned.join(firsts, _matching(keys, "_t_"), "inner")
     return joined.select(*positioned.columns, F.col("_tie_first").alias(name))
-
-
-def group_sizes(df: DataFrame, group_cols: list[str], name: str = "group_rows") -> DataFrame:
-    """``df`` with the number of rows of its group, from one grouped count joined back (``group_cols`` non-empty)."""
-    if not group_cols:
-        raise ValueError("group_sizes needs at least one group column")
-    sizes = df.groupBy(*group_cols).agg(F.count(F.lit(1)).alias(name))
-    sizes = sizes.select(*[F.col(k).alias(f"_g_{k}") for k in group_cols], name)
-    return df.join(sizes, _matching(group_cols, "_g_"), "inner").select(*df.columns, name)

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from countyhealth.functions import bucket_year, pad_code
+from countyhealth.functions import bucket_year, cast_key, pad_code
 from countyhealth.operators import crosswalk as X
 from countyhealth.operators import harmonize as H
 from countyhealth.operators import reshape as R
@@ -91,8 +91,11 @@ def county_year_from_rollup(panel: DataFrame, rollup: DataFrame, values: list[st
 
 
 def county_year_from_wide(panel: DataFrame, wide: DataFrame, labels: list[str]) -> DataFrame:
-    """The wide county-year table from a panel and visits pivoted on the positions of ``labels``."""
-    joined = panel.join(
+    """The wide county-year table from a panel and visits pivoted on the positions of ``labels``.
+
+    The panel's years become text, like the release buckets, so a panel read back with numbers for years joins as well.
+    """
+    joined = panel.withColumn("Year", cast_key("Year")).join(
         wide.withColumnRenamed("FIPS_Code", "_fips"),
         (F.col("FIPS_Code") == F.col("_fips")) & (F.col("Year") == F.col("SVI_Year")), "inner")
     reason_cols = [f"_r{i}" for i in range(len(labels))]

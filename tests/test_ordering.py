@@ -39,14 +39,10 @@ def expected_positions(rows):
 def test_positions_ranks_and_sizes_match_brute_force(spark):
     rows = made_up_rows()
     df = spark.createDataFrame(rows, "id long, g string, v double").repartition(7)
-    placed = O.sorted_positions(df, ["g"], [F.desc_nulls_last("v"), F.asc("id")], "pos", scratch="test-positions")
-    ranked = O.group_sizes(O.tied_ranks(placed, ["g"], "v", "pos"), ["g"], "n")
+    placed = O.sorted_positions(df, ["g"], [F.desc_nulls_last("v"), F.asc("id")], "pos", scratch="test-positions", size_name="n")
+    ranked = O.tied_ranks(placed, ["g"], "v", "pos")
     got = {r["id"]: (r["pos"], r["rank"], r["n"]) for r in ranked.collect()}
     assert got == expected_positions(rows)
-    sized = O.sorted_positions(df, ["g"], [F.desc_nulls_last("v"), F.asc("id")], "pos", scratch="test-sized",
-                               size_name="n")
-    assert {r["id"]: (r["pos"], r["n"]) for r in sized.collect()} == {
-        i: (pos, n) for i, (pos, _, n) in expected_positions(rows).items()}
 
 
 def test_hot_group_spans_several_tasks(spark):

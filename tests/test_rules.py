@@ -61,3 +61,13 @@ def test_utc_day_ignores_the_session_time_zone(spark):
             assert {r[0] for r in moments.select(utc_day(F.col("t"))).collect()} == {datetime.date(2024, 1, 2), datetime.date(1969, 12, 31)}
     finally:
         spark.conf.set("spark.sql.session.timeZone", zone)
+
+
+def test_a_panel_with_numbers_for_years_joins_the_visits(spark):
+    from countyhealth.plans.county_year import county_year_from_rollup
+    panel = spark.createDataFrame([("00001", "S", "C", 1.0, 2.0, 3.0, 2018)],
+                                  "FIPS_Code string, State string, County string, Poverty_Percentage double, "
+                                  "Unemployment_Percentage double, No_High_School_Diploma_Percentage double, Year int")
+    rollup = spark.createDataFrame([("00001", "2018", "Burn", 4), ("00001", "Unknown", "Burn", 1)],
+                                   "FIPS_Code string, SVI_Year string, ER_Reason_Text string, visits long")
+    assert [tuple(r) for r in county_year_from_rollup(panel, rollup).collect()] == [("00001", "S", "C", 1.0, 2.0, 3.0, "2018", 4, 4)]
