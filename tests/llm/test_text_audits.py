@@ -4,8 +4,6 @@ import random
 from collections import Counter, defaultdict
 from itertools import permutations
 
-from pyspark.sql import functions as F
-
 from countyhealth.llm.filter_audit import FILTERS, Trie, failed_filters, failures, order_report, range_starts
 from countyhealth.llm.fingerprints import changed, fingerprint, likeness
 from countyhealth.llm.spelling import spelling_variants
