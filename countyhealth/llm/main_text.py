@@ -3,7 +3,8 @@
 A page is a sequence of words and tags.  Words score by where they stand, tags score negative, and a linear scan finds
 the contiguous stretch with the highest sum.  Scores are log-odds, learned over all pages that mark their article: how
 often words and tags of a kind stand inside marked articles and outside.  Menus, notices, forms and the like are left
-out of the text wherever they lie, so they hardly count against a stretch that goes on behind them.
+out of the text wherever they lie, so they don't count against a stretch that goes on behind them.  Nor do tags inside a
+marked article; elsewhere tags in a row count once, so that a table of empty cells doesn't end a text.
 """
 
 from __future__ import annotations
@@ -32,6 +33,11 @@ APART = {"nav", "aside", "footer", "form", "menu", "header"}
 NOISE = set("""ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments complementary consent contentinfo
 cookie cookies disqus footer masthead menu nav navbar navigation newsletter notice popup promo related replies search share sharing
 sidebar social sponsor sponsored subscribe widget""".split())
+#: Words that may follow those in the name of such an element: `share-buttons` is one, `share-price` isn't.
+HOLDERS = set("""area articles author bar block body box button buttons code container content count footer form group header holder icons inner
+item items label link links list media outer panel posts section signup slot text title unit wrap wrapper""".split())
+#: Words that begin the names of elements which only stand around or without such an element.
+AROUND = {"has", "no", "with", "without"}
 #: Words among these by which an element holds other texts than the page's own, so that an article in it isn't the page's.
 OTHERS = set("comment comments complementary contentinfo disqus navigation replies".split())
 TOKEN = re.compile(
@@ -41,6 +47,19 @@ HIDDEN = re.compile(r"""(?i)(?:^|\s)hidden(?=\s|=|/|$)|display\s*:\s*none""")
 LIMIT = 10.0
 
 
+def named_words(about: str) -> tuple[set[str], bool]:
+    """The words of NOISE that an element's classes, id and role name it by, and whether they name it the main part."""
+    noise: set[str] = set()
+    main = False
+    for found in NAMES.finditer(about):
+        for name in found[1].lower().strip("\"'").split():
+            said = [w for w in re.split(r"[^a-z]+", name) if w]
+            own = NOISE.intersection(said) if said and said[0] not in AROUND and (said[-1] in NOISE or said[-1] in HOLDERS) else set()
+            noise |= own
+            main = main or ("main" in said and not own)
+    return noise, main
+
+
 class Part(NamedTuple):
     """A tag (text is None) or a run of text; `apart` marks menus and the like, `marked` the declared article."""
     name: str
@@ -54,6 +73,8 @@ def parts(page: str) -> Iterator[Part]:
     """Tags and texts of a page in order.  Tags without end, and pages cut short, are read as far as they go."""
     # Name, apart, marked, and whether an article inside stays apart.
     open_: list[tuple[str, bool, bool, bool]] = []
+    depths: Counter[str] = Counter()
+    endless: set[str] = set()
     at = block = 0
     while at < len(page):
         tag = TOKEN.search(page, at)
@@ -69,7 +90,9 @@ def parts(page: str) -> Iterator[Part]:
             continue
         closing, about = tag[1] or tag[4], tag[3] or tag[6] or ""
         if name in SILENT and not closing:
-            end = re.compile(f"</{re.escape(name)}[^>]*(?:>|\\Z)", re.I).search(page, at)
+            end = None if name in endless else re.compile(f"</{re.escape(name)}[^>]*(?:>|\\Z)", re.I).search(page, at)
+            if not end:
+                endless.add(name)
             # Without an end tag only elements that hold code reach to the end of the page.
             at = end.end() if end else len(page) if name in ("script", "style") else at
             continue
@@ -78,21 +101,23 @@ def parts(page: str) -> Iterator[Part]:
         if name in BLOCKS:
             block += 1
             if closing:
-                depth = next((i for i in reversed(range(len(open_))) if open_[i][0] == name), None)
-                if depth is not None:
-                    del open_[depth:]
+                while depths[name]:
+                    last = open_.pop()[0]
+                    depths[last] -= 1
+                    if last == name:
+                        break
             elif name not in UNNESTED:
                 if open_ and (open_[-1][0] == "p" or open_[-1][0] == name == "li"):
-                    open_.pop()
-                inside, marked = open_[-1][1:3] if open_ else (False, False)
-                words = {w for m in NAMES.finditer(about) for w in re.split(r"[^a-z]+", m[1].lower())}
-                article = name in ("article", "main") or "main" in words
-                wraps = not any(o[3] for o in open_)
-                inside = inside and not (article and wraps)
+                    depths[open_.pop()[0]] -= 1
+                inside, marked, closed = open_[-1][1:] if open_ else (False, False, False)
+                noise, main = named_words(about)
+                article = name in ("article", "main") or main
+                inside = inside and (closed or not article)
                 element, hidden = name in APART and not (name == "header" and marked), bool(HIDDEN.search(about))
-                off = element or (not article and bool(words & NOISE)) or hidden
-                firm = (element and name != "form") or (not article and bool(words & OTHERS)) or hidden
-                open_.append((name, off or inside, marked or (article and not inside), firm))
+                off = element or (not article and bool(noise)) or hidden
+                firm = (element and name != "form") or (not article and bool(noise & OTHERS)) or hidden
+                open_.append((name, off or inside, marked or (article and not inside), firm or closed))
+                depths[name] += 1
         apart, marked = open_[-1][1:3] if open_ else (False, False)
         yield Part(name if name in BLOCKS else "inline", None, block, apart, marked)
 
@@ -144,11 +169,17 @@ def main_text(page: str | None, scores: dict[str, float]) -> str:
     found, sorts = kinds(page or "")
     best = total = 0.0
     start = low = high = 0
+    after_tag = False
     for i, (kind, _, n) in enumerate(sorts):
         off = kind.endswith("outside")
         score = max(-LIMIT, min(LIMIT, scores.get(kind, -1.0 if off else 1.0)))
         # Tags never speak for a stretch.  Words do, unless they stand outside the marked article.
-        total += n * (-0.001 if kind.endswith("apart") else min(score, -0.01) if kind.startswith("tag") else min(score, -0.1) if off else max(score, 0.1))
+        if kind.startswith("tag"):
+            total += 0.0 if after_tag or kind.endswith(("apart", "inside")) else min(score, -0.01)
+            after_tag = True
+        elif n and not kind.endswith("apart"):
+            total += n * (min(score, -0.1) if off else max(score, 0.1))
+            after_tag = False
         if total <= 0:
             total, start = 0.0, i + 1
         elif total > best:

@@ -1,7 +1,8 @@
 """Operators that read texts, against brute-force versions on small rows.  All texts are made up for the tests."""
 
-import random
 import math
+import random
+import time
 from collections import Counter
 from itertools import combinations
 
@@ -122,6 +123,21 @@ def test_articles_in_wrappers_with_noisy_names():
     assert main_text("<div class=comments><article>No</article></div><nav><div><article>No</article></div></nav>", {}) == ""
 
 
+def test_all_article_text_stays():
+    table = "<table>" + "<tr>" + "<td></td>" * 5000 + "</tr></table>"
+    for page in ("<article><h1>Title</h1><p>One two</p>%s<p>Three</p></article>", "<div><h1>Title</h1><p>One two</p>%s<p>Three</p></div>"):
+        assert main_text(page % table, {}) == "Title\n\nOne two\n\nThree"
+    assert main_text("<article><p class='share-price'>Up</p><div class='share-buttons'>No</div><p class=\"x related\">No</p></article>", {}) == "Up"
+    assert main_text("<div class=main-menu>No</div><div id=main-content>Yes</div>", {}) == "Yes"
+
+
+def test_deep_and_endless_elements_take_linear_time():
+    begin = time.monotonic()
+    assert main_text("<div>" * 100_000 + "deep" + "</p>" * 100_000, {}) == "deep"
+    assert main_text("<button>a " * 50_000, {}).split() == ["a"] * 50_000
+    assert time.monotonic() - begin < 20
+
+
 def test_main_text_of_odd_pages(spark):
     page = "<nav><a>Menu</a></nav><article><h1>Title</h1><p>One &amp;\n two<br>three<div class=ad>Buy</div><p>Four</article><footer>End</footer>"
     assert main_text(page, {}) == "Title\n\nOne & two three\n\nFour"
