@@ -5,7 +5,8 @@ are plain WARC files on any store that Spark writes to.  A payload is stored onc
 revisits that refer to it.
 
 The reader takes plain archives and archives of gzip members.  After a failed check it searches for the next member
-or version line that holds a valid record, goes on there, and reports the bytes between as a gap.
+or version line that holds a valid record, goes on there, and reports the bytes between as a gap.  Each mark is searched
+for once, so the time grows with the archive's length however much of it is damaged.
 """
 
 from __future__ import annotations
@@ -28,7 +29,11 @@ END = "\r\n\r\n"
 #: Records of one file at most.  The reader holds a whole file in memory.
 RECORDS = 2000
 VERSION = re.compile(rb"WARC/1\.[01]\r\n")
-MEMBER = b"\x1f\x8b\x08"
+#: A version line and the headers after it, up to the empty line.  Another version line among them means that the end is lost.
+HEAD = re.compile(rb"WARC/1\.[01]\r\n((?:(?!WARC/1\.[01]\r\n)[^\r]++(?:\r(?!\n)[^\r]*+)*+\r\n)*+)\r\n")
+MEMBER = re.compile(rb"\x1f\x8b\x08")
+#: Compressed bytes that are read at a time.
+STEP = 1 << 16
 SCHEMA = ("archive string, offset long, length long, problem string, record_id string, record_type string, url string, refers_to string, "
           "payload_digest string, payload_bytes long, payload binary")
 
@@ -78,17 +83,17 @@ def record_at(data: bytes, start: int) -> tuple[int, dict[str, str], bytes] | st
     """The record at a place: its end, headers and block; or what is wrong with it."""
     if not VERSION.match(data, start):
         return "no version line"
-    head = data.find(b"\r\n\r\n", start)
-    if head < 0:
+    head = HEAD.match(data, start)
+    if not head:
         return "headers without end"
-    lines = data[start:head].decode("utf-8", "replace").split(BREAK)[1:]
+    lines = head[1].decode("utf-8", "replace").split(BREAK)
     headers = {k.strip().lower(): v.strip() for k, _, v in (line.partition(":") for line in lines)}
     if not re.fullmatch("[0-9]{1,18}", headers.get("content-length", "")):
         return "no length"
-    end = head + 4 + int(headers["content-length"])
+    end = head.end() + int(headers["content-length"])
     if data[end:end + 4] != b"\r\n\r\n":
         return "wrong length"
-    block = data[head + 4:end]
+    block = data[head.end():end]
     digest = headers.get("warc-payload-digest", "")
     if headers.get("warc-type") == "response" and digest.startswith("sha1:"):
         if base64.b32encode(hashlib.sha1(block.partition(b"\r\n\r\n")[2]).digest()).decode() != digest[5:]:
@@ -96,24 +101,35 @@ def record_at(data: bytes, start: int) -> tuple[int, dict[str, str], bytes] | st
     return end + 4, headers, block
 
 
+def member_at(data: bytes, start: int) -> tuple[int, bytes] | str:
+    """The gzip member at a place: its end and content; or what is wrong with it."""
+    inflate, plain = zlib.decompressobj(31), []
+    at = start
+    try:
+        while not inflate.eof and at < len(data):
+            plain.append(inflate.decompress(data[at:at + STEP]))
+            at += STEP
+    except zlib.error:
+        return "damaged member"
+    return (min(at, len(data)) - len(inflate.unused_data), b"".join(plain)) if inflate.eof else "member without end"
+
+
 def salvage(data: bytes) -> Iterator[tuple[int, int, str, dict[str, str], bytes]]:
     """Every valid record of an archive and every gap, as (offset, length, problem, headers, block) in file order.
 
     `problem` is empty for records.  Records of a gzip member have the member's offset and length.
     """
     at, bad, problem = 0, None, ""
+    # The next place of each mark, as far as it is known.
+    marks = {VERSION: -1, MEMBER: -1}
     while at < len(data):
         found: list[tuple[int, int, str, dict[str, str], bytes]] = []
-        if data.startswith(MEMBER, at):
-            inflate = zlib.decompressobj(31)
-            try:
-                plain = inflate.decompress(memoryview(data)[at:])
-                wrong = "" if inflate.eof else "member without end"
-            except zlib.error:
-                wrong = "damaged member"
-            if not wrong:
-                end = len(data) - len(inflate.unused_data)
-                found = [(at, end - at, *rest) for _, _, *rest in salvage(plain)]
+        if MEMBER.match(data, at):
+            member = member_at(data, at)
+            wrong = member if isinstance(member, str) else ""
+            if not isinstance(member, str):
+                end = member[0]
+                found = [(at, end - at, *rest) for _, _, *rest in salvage(member[1])]
         else:
             record = record_at(data, at)
             wrong = record if isinstance(record, str) else ""
@@ -129,9 +145,11 @@ def salvage(data: bytes) -> Iterator[tuple[int, int, str, dict[str, str], bytes]
             continue
         if bad is None:
             bad, problem = at, wrong or "empty member"
-        line = VERSION.search(data, at + 1)
-        places = [p for p in (line.start() if line else -1, data.find(MEMBER, at + 1)) if p >= 0]
-        at = min(places, default=len(data))
+        for mark, place in marks.items():
+            if place <= at:
+                next_ = mark.search(data, at + 1)
+                marks[mark] = next_.start() if next_ else len(data)
+        at = min(marks.values())
     if bad is not None:
         yield bad, len(data) - bad, problem, {}, b""
 
@@ -167,10 +185,14 @@ def read_archives(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
-    """Write the `pages` table as archives below the shared checkpoint folder, and list what reading them back gives."""
+    """Write the `pages` table as archives below the shared checkpoint folder, and list what reading them back gives.
+
+    These archives are new, so a gap in them is an error.
+    """
     pages = read_table(spark, folder, "pages")
     target = f"{checkpoint_dir(spark).rstrip('/')}/archives-{spark.range(1).select(F.uuid()).first()[0]}"
     write_archives(archive_records(pages, "page_id", "url", "html"), target)
     number = lambda name: F.regexp_extract(name, "^<urn:page:(-?[0-9]*)>$", 1).try_cast("long")
-    return read_archives(spark, target).where("problem is null").select(
+    gap = F.raise_error(F.concat_ws(" ", F.lit("unreadable bytes in"), "archive", F.lit("at byte"), F.col("offset").cast("string")))
+    return read_archives(spark, target).where(F.when(F.col("problem").isNull(), True).otherwise(gap.cast("boolean"))).select(
         number("record_id").alias("page_id"), "payload_bytes", "payload_digest", "record_type", number("refers_to").alias("refers_to"))

@@ -1,7 +1,10 @@
 """Mixing, sharding, search and archives on small rows.  Damaged archives are made up for the tests."""
 
+import base64
 import gzip
+import hashlib
 import random
+import time
 from collections import Counter
 from pathlib import Path
 
@@ -134,3 +137,21 @@ def test_salvage_goes_on_after_damage():
     assert [x[3] for x in read(b"".join(packed))] == [b"first", b"second", b"third"]
     assert [x[2:] for x in read(packed[0] + broken + packed[2])] == [(False, b"first"), (True, b""), (False, b"third")]
     assert read(b"") == [] and read(b"junk") == [(0, 4, True, b"")]
+
+
+def test_salvage_takes_linear_time():
+    # Megabytes of records with a wrong digest, of version lines without headers, and of small gzip members.
+    record = b"WARC/1.1\r\nWARC-Type: response\r\nWARC-Payload-Digest: sha1:%s\r\nContent-Length: 1004\r\n\r\n\r\n\r\n" + b"x" * 1000 + b"\r\n\r\n"
+    wrong, good = record % (b"A" * 32), record % base64.b32encode(hashlib.sha1(b"x" * 1000).digest())
+    begin = time.monotonic()
+    assert [(n, bool(problem)) for _, n, problem, _, _ in salvage(wrong * 50_000 + good)] == [(len(wrong) * 50_000, True), (len(good), False)]
+    assert len(list(salvage(b"WARC/1.1\r\n" * 200_000 + good))) == 2
+    assert len(list(salvage(gzip.compress(good) * 50_000))) == 50_000
+    assert time.monotonic() - begin < 30
+
+
+def test_gaps_are_listed(spark, tmp_path):
+    record = b"WARC/1.1\r\nWARC-Type: resource\r\nContent-Length: 1\r\n\r\nx\r\n\r\n"
+    (tmp_path / "a.warc").write_bytes(record + b"junk" + record)
+    rows = read_archives(spark, str(tmp_path)).orderBy("offset").collect()
+    assert [(r.offset, r.length, r.problem) for r in rows] == [(0, len(record), None), (len(record), 4, "no version line"), (len(record) + 4, len(record), None)]
