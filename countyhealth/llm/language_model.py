@@ -1,8 +1,9 @@
-"""Scoring texts by a two-word language model whose counts live in a log-frequency Bloom filter.
+"""Scoring texts by a two-word language model whose pair counts live in a log-frequency Bloom filter.
 
-Counts are rounded to powers of two.  A word or pair of words seen 2^q times or more is put into the filter once for each
-level 1 to q + 1; probing its levels until one is missing gives the count back.  The filter holds every word and pair of
-the training texts, and a table beside it the exact word counts that the base score needs.
+Counts are rounded to levels: up to EXACT each count is one, above it they lie STRETCH apart.  A pair of words is put into
+the filter once for each level up to its own; probing for the highest level that is there gives the count back, within 5%.
+The number of probes grows with the logarithm of the training texts, so that pairs found by mistake add up to little for any
+first word, however many words there are.  Words have exact counts, in a table that the base score needs as well.
 
 Both are cut by hash into slices of bounded size, which are broadcast.  A task takes one slice after the other into
 memory and looks its tokens up in each, many texts at a time; every hash is in one slice, so what they find adds up.
@@ -10,8 +11,8 @@ memory and looks its tokens up in each, many texts at a time; every hash is in o
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
-from typing import NamedTuple
+from collections.abc import Callable, Iterator, Sequence
+from typing import NamedTuple, TypeVar
 
 import numpy as np
 import pyarrow as pa
@@ -23,14 +24,15 @@ from countyhealth.llm import words
 from countyhealth.session import materialize
 from countyhealth.sources.tables import read_table
 
+Part = TypeVar("Part")
 END = np.uint64(0x5851F42D4C957F2D)
-PROBES = 4
-BITS = 8
+EXACT = 10
+STRETCH = 1.1
 #: Text bytes for each bucket of hashes, and tokens that a task gathers before it passes them on or looks them up.
-BUCKET = 24_000_000
-GATHERED = 4_000_000
+BUCKET = 8_000_000
+GATHERED = 1_500_000
 #: Bytes of the model that a task holds at a time, about.
-SLICE = 192_000_000
+SLICE = 128_000_000
 
 
 def tokens(texts: list[bytes | None]) -> tuple[np.ndarray, np.ndarray]:
@@ -62,10 +64,10 @@ def unpacked(column: pa.ChunkedArray | pa.Array, kind: type) -> np.ndarray:
     return np.frombuffer(b"".join(column.to_pylist()), kind)
 
 
-def gram_counts(texts: DataFrame, buckets: int) -> DataFrame:
+def gram_counts(texts: DataFrame, buckets: int, probes: int) -> DataFrame:
     """Counts of words (size 1) and pairs (size 2) as (size, bucket, part, hashes, counts, total, distinct).
 
-    `part` is the bucket's filter; only words have their hashes and exact counts besides.
+    Pairs have a filter (`part`), words their hashes and exact counts.
     Tasks count what they read before anything is shuffled, so a frequent word costs each of them one entry.
     """
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -95,103 +97,134 @@ def gram_counts(texts: DataFrame, buckets: int) -> DataFrame:
 
     def merge(key: tuple[pa.Scalar, ...], rows: pa.Table) -> pa.Table:
         hashes, counts = summed(unpacked(rows["hashes"], np.uint64), unpacked(rows["counts"], np.int64))
-        exact = (hashes.tobytes(), counts.tobytes()) if key[0].as_py() == 1 else (b"", b"")
-        return pa.table({"size": [key[0].as_py()], "bucket": [key[1].as_py()], "part": pa.array([filter_part(hashes, counts)], pa.binary()),
-                         "hashes": pa.array([exact[0]], pa.binary()), "counts": pa.array([exact[1]], pa.binary()),
+        exact = key[0].as_py() == 1
+        part = b"" if exact else filter_part(hashes, counts, probes)
+        return pa.table({"size": [key[0].as_py()], "bucket": [key[1].as_py()], "part": pa.array([part], pa.binary()),
+                         "hashes": pa.array([hashes.tobytes() if exact else b""], pa.binary()),
+                         "counts": pa.array([counts.tobytes() if exact else b""], pa.binary()),
                          "total": [int(counts.sum())], "distinct": [len(hashes)]})
 
     return (texts.mapInArrow(count, "size long, bucket long, hashes binary, counts binary").groupBy("size", "bucket")
             .applyInArrow(merge, "size long, bucket long, part binary, hashes binary, counts binary, total long, distinct long"))
 
 
-def spots(hashes: np.ndarray, level: int, bits: np.ndarray) -> Iterator[np.ndarray]:
-    """The bits that stand for hashes at a level, in filters of `bits` bits."""
-    mix = words.mixed(hashes ^ np.uint64(level * words.BASE % (1 << 64)))
-    step = words.mixed(mix) | np.uint64(1)
-    for _ in range(PROBES):
-        yield (mix >> np.uint64(16)) % bits
-        mix = mix + step
+def levels_of(counts: np.ndarray) -> np.ndarray:
+    """The level nearest to each count."""
+    above = np.rint(np.log(np.maximum(counts, EXACT) / EXACT) / np.log(STRETCH)).astype(np.int64)
+    return np.where(counts <= EXACT, counts, EXACT + above)
+
+
+def counts_of(levels: np.ndarray) -> np.ndarray:
+    return np.where(levels <= EXACT, levels, EXACT * STRETCH ** np.maximum(levels - EXACT, 0))
+
+
+def probe_starts(hashes: np.ndarray, levels: np.ndarray | int) -> tuple[np.ndarray, np.ndarray]:
+    """For hashes at a level, the value that gives the first bit, and what to add for each further one."""
+    mix = words.mixed(hashes ^ np.asarray(levels, np.uint64) * np.uint64(words.BASE))
+    return mix, words.mixed(mix) | np.uint64(1)
+
+
+def spot(mix: np.ndarray, bits: np.ndarray | np.uint64) -> np.ndarray:
+    """A bit below `bits`, which is less than 2^32."""
+    return (mix >> np.uint64(32)) * bits >> np.uint64(32)
 
 
 class CountFilter(NamedTuple):
-    """Log-frequency Bloom filter: all bytes, and where each bucket's part starts and its bits, 0 if it isn't there."""
+    """Log-frequency Bloom filter: all bytes, where each bucket's part starts and its bits (0 if it isn't there), and probes."""
     data: np.ndarray
     starts: np.ndarray
     bits: np.ndarray
+    probes: int
 
-    def counts(self, hashes: np.ndarray) -> np.ndarray:
-        """The count that each hash stands for, about; 0 if it isn't in the filter."""
-        level = np.zeros(len(hashes), np.int64)
+    def holds(self, hashes: np.ndarray, levels: np.ndarray) -> np.ndarray:
+        """Whether each hash is there at its level."""
         bucket = bucket_of(hashes, len(self.bits))
-        alive = np.flatnonzero(self.bits[bucket])
-        while len(alive):
-            level[alive] += 1
-            own = bucket[alive]
-            held = np.ones(len(alive), bool)
-            for at in spots(hashes[alive], int(level[alive[0]]), self.bits[own]):
-                held &= (self.data[self.starts[own] + (at >> np.uint64(3)).astype(np.int64)] >> (at & np.uint64(7)).astype(np.uint8)) & 1 == 1
-            level[alive[~held]] -= 1
-            alive = alive[held]
-        return np.where(level, 0.75 * 2.0 ** level - 0.5, 0)
-
-
-def filter_part(hashes: np.ndarray, counts: np.ndarray) -> bytes:
-    """The filter of one bucket; its size follows from what it holds."""
-    levels = np.log2(counts).astype(np.int64) + 1
-    bits = np.uint64(max(8, -(-int(levels.sum()) * BITS // 8) * 8))
+        left, starts, bits = np.arange(len(hashes)), self.starts[bucket], self.bits[bucket]
+        mix, step = probe_starts(hashes, levels)
+        for _ in range(self.probes):
+            at = spot(mix, bits)
+            hit = (self.data[starts + (at >> np.uint64(3)).astype(np.int64)] >> (at & np.uint64(7)).astype(np.uint8)) & 1 == 1
+            if not hit.all():
+                left, starts, bits, mix, step = (x[hit] for x in (left, starts, bits, mix, step))
+            mix = mix + step
+        found = np.zeros(len(hashes), bool)
+        found[left] = True
+        return found
+
+    def counts(self, hashes: np.ndarray, most: np.ndarray) -> np.ndarray:
+        """The count that each hash stands for, within 5% and at most `most`; 0 if it isn't in the filter."""
+        low = np.zeros(len(hashes), np.int64)
+        high = levels_of(most)
+        open_ = np.flatnonzero((self.bits[bucket_of(hashes, len(self.bits))] > 0) & (high > 0))
+        middle = np.ones(len(open_), np.int64)
+        while len(open_):
+            held = self.holds(hashes[open_], middle)
+            low[open_[held]] = middle[held]
+            high[open_[~held]] = middle[~held] - 1
+            open_ = open_[low[open_] < high[open_]]
+            middle = (low[open_] + high[open_] + 1) // 2
+        return np.minimum(counts_of(low), most)
+
+
+def filter_part(hashes: np.ndarray, counts: np.ndarray, probes: int) -> bytes:
+    """The filter of one bucket; its size follows from what it holds, so that half of its bits are set."""
+    levels = levels_of(counts)
+    bits = np.uint64(max(64, -(-int(levels.sum() * probes * 1.4427) // 8) * 8))
     field = np.zeros(int(bits), bool)
-    for level in range(1, int(levels.max(initial=0)) + 1):
-        for at in spots(hashes[levels >= level], level, bits):
-            field[at] = True
+    level = 1
+    while len(hashes):
+        mix, step = probe_starts(hashes, level)
+        for _ in range(probes):
+            field[spot(mix, bits)] = True
+            mix = mix + step
+        level += 1
+        hashes, levels = hashes[levels >= level], levels[levels >= level]
     return np.packbits(field, bitorder="little").tobytes()
 
 
-def count_filter(rows: list[Row], buckets: int) -> CountFilter:
+def count_filter(rows: list[Row], buckets: int, probes: int) -> CountFilter:
     """The filter of some of the buckets."""
     starts, bits = np.zeros(buckets, np.int64), np.zeros(buckets, np.uint64)
     at = 0
     for row in rows:
         starts[row["bucket"]], bits[row["bucket"]] = at, len(row["part"]) * 8
         at += len(row["part"])
-    return CountFilter(np.frombuffer(b"".join(r["part"] for r in rows), np.uint8), starts, bits)
+    return CountFilter(np.frombuffer(b"".join(r["part"] for r in rows), np.uint8), starts, bits, probes)
 
 
-class Slice(NamedTuple):
-    """Filters of words and pairs, and the words' hashes in order with their exact counts."""
-    single: CountFilter
-    double: CountFilter
+class WordCounts(NamedTuple):
+    """Hashes of words in order, and their exact counts."""
     known: np.ndarray
-    known_counts: np.ndarray
+    counts: np.ndarray
 
+    def of(self, hashes: np.ndarray) -> np.ndarray:
+        place = np.minimum(np.searchsorted(self.known, hashes), len(self.known) - 1)
+        return np.where(self.known[place] == hashes, self.counts[place], 0)
 
-def model_slices(counts: DataFrame, buckets: int) -> list[Broadcast[Slice]]:
-    """Broadcast all counts in slices of about SLICE bytes; only one at a time is held here."""
-    slices: list[Broadcast[Slice]] = []
-    held: list[Row] = []
 
-    def pass_on() -> None:
-        single, double = ([r for r in held if r["size"] == size] for size in (1, 2))
-        exact = summed(*(np.frombuffer(b"".join(r[name] for r in single), kind) for name, kind in (("hashes", np.uint64), ("counts", np.int64))))
-        slices.append(counts.sparkSession.sparkContext.broadcast(Slice(count_filter(single, buckets), count_filter(double, buckets), *exact)))
-        held.clear()
+def word_counts(rows: list[Row]) -> WordCounts:
+    return WordCounts(*summed(*(np.frombuffer(b"".join(r[name] for r in rows), kind) for name, kind in (("hashes", np.uint64), ("counts", np.int64)))))
 
+
+def broadcast_slices(counts: DataFrame, build: Callable[[list[Row]], Part]) -> list[Broadcast[Part]]:
+    """Broadcast counts in slices of about SLICE bytes; only one at a time is held here."""
+    slices: list[Broadcast[Part]] = []
+    held: list[Row] = []
     size = 0
-    for row in counts.select("size", "bucket", "part", "hashes", "counts").toLocalIterator():
+    for row in counts.select("bucket", "part", "hashes", "counts").toLocalIterator():
+        if held and size >= SLICE:
+            slices.append(counts.sparkSession.sparkContext.broadcast(build(held)))
+            held, size = [], 0
         held.append(row)
         size += sum(len(row[name]) for name in ("part", "hashes", "counts"))
-        if size >= SLICE:
-            pass_on()
-            size = 0
-    if held:
-        pass_on()
-    return slices
+    return [*slices, counts.sparkSession.sparkContext.broadcast(build(held))] if held else slices
 
 
-def in_turn(slices: Sequence[Broadcast[Slice]]) -> Iterator[Slice]:
-    """Each slice's content.  Of several, only the one in use stays in memory; it is read again from the local copy."""
+def in_turn(slices: Sequence[Broadcast[Part]], alone: bool) -> Iterator[Part]:
+    """Each slice's content.  Unless the model has no others, only the one in use stays in memory; it is read again from the local copy."""
     for part in slices:
         yield part.value
-        if len(slices) > 1 and getattr(part, "_path", None):
+        if not alone and getattr(part, "_path", None):
             vars(part).pop("_value", None)
 
 
@@ -202,36 +235,40 @@ def score_texts(docs: DataFrame, key: str, text: str, held_out: Column) -> DataF
     one end for each text; a null text has only its end.  base_score sums log10((c + 1) / (N + V + 1)) over tokens, c
     being the token's count, N all and V distinct training tokens.  score is the log10 probability by the model: the share
     of the pair after its first word, and that of the single word, weighted by how many training tokens repeat a known
-    pair.  Without training texts all counts are 0.
+    pair.  After an unknown word only the single word's share counts.  So the probabilities of all tokens that can follow a
+    word, with one for all unknown ones, sum to 1 within 5%.  Without training texts all counts are 0.
     """
     spark = docs.sparkSession
     words.bound_batches(spark)
     rows = docs.select(F.col(text).cast("string").alias("text"), F.col(key).alias("key"), F.coalesce(held_out, F.lit(False)).alias("held_out"))
     kind = rows.schema["key"].dataType.simpleString()
-    buckets = max(8, (rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // BUCKET)
-    counts = materialize(gram_counts(rows.where("not held_out").select("text"), buckets), "counts")
+    size = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    buckets, probes = max(8, size // BUCKET), max(12, size.bit_length())
+    counts = materialize(gram_counts(rows.where("not held_out").select("text"), buckets, probes), "counts")
     sums = {r["size"]: r for r in counts.groupBy("size").agg(F.sum("total").alias("total"), F.sum("distinct").alias("distinct")).collect()}
     total, distinct = (sums[1]["total"], sums[1]["distinct"]) if sums else (0, 0)
     pair_weight = (total - sums[2]["distinct"]) / total if sums else 0.0
     mass = total + distinct + 1
-    model = model_slices(counts, buckets)
-    # With one slice nothing is read again, so texts needn't wait for others.
-    most = GATHERED if len(model) > 1 else 0
+    singles = broadcast_slices(counts.where("size = 1"), word_counts)
+    doubles = broadcast_slices(counts.where("size = 2"), lambda held: count_filter(held, buckets, probes))
+    whole = len(singles) + len(doubles) <= 2
+    # With one slice of each nothing is read again, so texts needn't wait for others.
+    most = 0 if whole else GATHERED
 
     def scored(held: list[tuple[np.ndarray, np.ndarray, pa.RecordBatch]]) -> Iterator[pa.RecordBatch]:
         hashes, sizes = np.concatenate([h for h, _, _ in held]), np.concatenate([np.diff(s) for _, s, _ in held])
         starts = np.concatenate([[0], np.cumsum(sizes)])
         before, both = pairs(hashes, starts)
         unique, code = np.unique(hashes, return_inverse=True)
-        exact, about, pair = np.zeros(len(unique), np.int64), np.zeros(len(unique)), np.zeros(len(both))
-        for part in in_turn(model):
-            if len(part.known):
-                place = np.minimum(np.searchsorted(part.known, unique), len(part.known) - 1)
-                exact += np.where(part.known[place] == unique, part.known_counts[place], 0)
-            about += part.single.counts(unique)
-            pair += part.double.counts(both)
-        first = about[np.where(before == END, np.searchsorted(unique, END), np.concatenate([[0], code[:-1]]))]
-        chance = pair_weight * pair / np.maximum(np.maximum(first, pair), 1) + (1 - pair_weight) * (about[code] + 1) / mass
+        exact, pair = np.zeros(len(unique), np.int64), np.zeros(len(both))
+        for known in in_turn(singles, whole):
+            exact += known.of(unique)
+        first = exact[np.where(before == END, np.searchsorted(unique, END), np.concatenate([[0], code[:-1]]))]
+        bound = np.minimum(first, exact[code])
+        for filter_ in in_turn(doubles, whole):
+            pair += filter_.counts(both, bound)
+        weight = np.where(first > 0, pair_weight, 0.0)
+        chance = weight * pair / np.maximum(first, 1) + (1 - weight) * (exact[code] + 1) / mass
         sums = [np.add.reduceat(x, starts[:-1]) for x in ((exact > 0).astype(np.int64)[code], np.log10((exact + 1) / mass)[code], np.log10(chance))]
         at = 0
         for _, _, asked in held:

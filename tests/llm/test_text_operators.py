@@ -88,6 +88,24 @@ def test_base_scores_are_exact_and_the_model_predicts_better(spark):
     assert score_texts(docs.where("false"), "doc_id", "text", F.col("out")).count() == 0
 
 
+def test_next_token_probabilities_sum_to_one(spark):
+    draw = random.Random(4)
+    vocabulary = [f"v{int(draw.paretovariate(0.7))}" for _ in range(3000)]
+    train = [" ".join(draw.choice(vocabulary) for _ in range(draw.randint(1, 60))) for _ in range(1500)]
+    known = sorted({w for t in train for w in t.split()})
+    contexts = [*draw.sample(known, 12), "v1", "v2"]
+    # After the unknown word "?" a word has its single share, so "? a b" and "? b" tell the probability of b after a.
+    asked = ["?", *(f"? {b}" for b in [*known, "??"]), *(f"? {a} {b}" for a in contexts for b in [*known, "??"])]
+    texts = [(i, t, False) for i, t in enumerate(train)] + [(10_000 + i, t, True) for i, t in enumerate(asked)]
+    rows = score_texts(spark.createDataFrame(texts, "doc_id long, text string, out boolean"), "doc_id", "text", F.col("out")).where("held_out").collect()
+    score = {asked[r.doc_id - 10_000]: r.score for r in rows}
+    count = Counter(w for t in train for w in [*t.split(), ""])
+    single = lambda w: (count[w] + 1) / (sum(count.values()) + len(count) + 1)
+    for a in contexts:
+        end = 10 ** (score[f"? {a}"] - score["?"]) * single("") / single(a)
+        assert abs(end + sum(10 ** (score[f"? {a} {b}"] - score[f"? {b}"]) * single(b) / single(a) for b in [*known, "??"]) - 1) < 0.05
+
+
 def test_every_pair_counts_and_slices_add_up(spark, monkeypatch):
     texts = [(i, f"a{i} b{i} c{i}", False) for i in range(300)] + [(300, "a1 b1 c1", True), (301, "a1 c2 b3", True)] + [
         (i, "often seen words", False) for i in range(302, 400)]
