@@ -28,11 +28,15 @@ Part = TypeVar("Part")
 END = np.uint64(0x5851F42D4C957F2D)
 EXACT = 10
 STRETCH = 1.1
+#: A probe tests about eight bits of one 64-bit word at once, in one of these patterns.  At PER_WORD entries for each word and
+#: probe it is wrong one time in 2^7.
+MASKS = np.bitwise_or.reduce(np.uint64(1) << np.random.default_rng(5).integers(0, 64, (1 << 14, 8), np.uint64), axis=1)
+PER_WORD = 4.8
 #: Text bytes for each bucket of hashes, and tokens that a task gathers before it passes them on or looks them up.
 BUCKET = 8_000_000
 GATHERED = 1_500_000
 #: Bytes of the model that a task holds at a time, about.
-SLICE = 128_000_000
+SLICE = 64_000_000
 
 
 def tokens(texts: list[bytes | None]) -> tuple[np.ndarray, np.ndarray]:
@@ -118,35 +122,30 @@ def counts_of(levels: np.ndarray) -> np.ndarray:
     return np.where(levels <= EXACT, levels, EXACT * STRETCH ** np.maximum(levels - EXACT, 0))
 
 
-def probe_starts(hashes: np.ndarray, levels: np.ndarray | int) -> tuple[np.ndarray, np.ndarray]:
-    """For hashes at a level, the value that gives the first bit, and what to add for each further one."""
-    mix = words.mixed(hashes ^ np.asarray(levels, np.uint64) * np.uint64(words.BASE))
-    return mix, words.mixed(mix) | np.uint64(1)
+def probe(mix: np.ndarray, sizes: np.ndarray | np.uint64) -> tuple[np.ndarray, np.ndarray]:
+    """A word below `sizes`, which is less than 2^32, and a pattern of bits in it."""
+    return ((mix >> np.uint64(32)) * sizes >> np.uint64(32)).astype(np.int64), MASKS[mix & np.uint64(len(MASKS) - 1)]
 
 
-def spot(mix: np.ndarray, bits: np.ndarray | np.uint64) -> np.ndarray:
-    """A bit below `bits`, which is less than 2^32."""
-    return (mix >> np.uint64(32)) * bits >> np.uint64(32)
+def at_level(hashes: np.ndarray, levels: np.ndarray | int) -> np.ndarray:
+    return words.mixed(hashes ^ np.asarray(levels, np.uint64) * np.uint64(words.BASE))
 
 
 class CountFilter(NamedTuple):
-    """Log-frequency Bloom filter: all bytes, where each bucket's part starts and its bits (0 if it isn't there), and probes."""
+    """Log-frequency Bloom filter: all words, where each bucket's part starts and its words (0 if it isn't there), and probes."""
     data: np.ndarray
     starts: np.ndarray
-    bits: np.ndarray
+    sizes: np.ndarray
     probes: int
 
     def holds(self, hashes: np.ndarray, levels: np.ndarray) -> np.ndarray:
         """Whether each hash is there at its level."""
-        bucket = bucket_of(hashes, len(self.bits))
-        left, starts, bits = np.arange(len(hashes)), self.starts[bucket], self.bits[bucket]
-        mix, step = probe_starts(hashes, levels)
+        bucket = bucket_of(hashes, len(self.sizes))
+        left, starts, sizes, mix = np.arange(len(hashes)), self.starts[bucket], self.sizes[bucket], at_level(hashes, levels)
         for _ in range(self.probes):
-            at = spot(mix, bits)
-            hit = (self.data[starts + (at >> np.uint64(3)).astype(np.int64)] >> (at & np.uint64(7)).astype(np.uint8)) & 1 == 1
-            if not hit.all():
-                left, starts, bits, mix, step = (x[hit] for x in (left, starts, bits, mix, step))
-            mix = mix + step
+            at, mask = probe(mix, sizes)
+            hit = np.flatnonzero(self.data[starts + at] & mask == mask)
+            left, starts, sizes, mix = left[hit], starts[hit], sizes[hit], words.mixed(mix[hit] + words.STEP)
         found = np.zeros(len(hashes), bool)
         found[left] = True
         return found
@@ -155,7 +154,7 @@ class CountFilter(NamedTuple):
         """The count that each hash stands for, within 5% and at most `most`; 0 if it isn't in the filter."""
         low = np.zeros(len(hashes), np.int64)
         high = levels_of(most)
-        open_ = np.flatnonzero((self.bits[bucket_of(hashes, len(self.bits))] > 0) & (high > 0))
+        open_ = np.flatnonzero((self.sizes[bucket_of(hashes, len(self.sizes))] > 0) & (high > 0))
         middle = np.ones(len(open_), np.int64)
         while len(open_):
             held = self.holds(hashes[open_], middle)
@@ -167,29 +166,28 @@ class CountFilter(NamedTuple):
 
 
 def filter_part(hashes: np.ndarray, counts: np.ndarray, probes: int) -> bytes:
-    """The filter of one bucket; its size follows from what it holds, so that half of its bits are set."""
+    """The filter of one bucket; its size follows from what it holds."""
     levels = levels_of(counts)
-    bits = np.uint64(max(64, -(-int(levels.sum() * probes * 1.4427) // 8) * 8))
-    field = np.zeros(int(bits), bool)
+    field = np.zeros(int(levels.sum() * probes / PER_WORD) + 1, np.uint64)
     level = 1
     while len(hashes):
-        mix, step = probe_starts(hashes, level)
+        mix = at_level(hashes, level)
         for _ in range(probes):
-            field[spot(mix, bits)] = True
-            mix = mix + step
+            np.bitwise_or.at(field, *probe(mix, np.uint64(len(field))))
+            mix = words.mixed(mix + words.STEP)
         level += 1
         hashes, levels = hashes[levels >= level], levels[levels >= level]
-    return np.packbits(field, bitorder="little").tobytes()
+    return field.tobytes()
 
 
 def count_filter(rows: list[Row], buckets: int, probes: int) -> CountFilter:
     """The filter of some of the buckets."""
-    starts, bits = np.zeros(buckets, np.int64), np.zeros(buckets, np.uint64)
+    starts, sizes = np.zeros(buckets, np.int64), np.zeros(buckets, np.uint64)
     at = 0
     for row in rows:
-        starts[row["bucket"]], bits[row["bucket"]] = at, len(row["part"]) * 8
-        at += len(row["part"])
-    return CountFilter(np.frombuffer(b"".join(r["part"] for r in rows), np.uint8), starts, bits, probes)
+        starts[row["bucket"]], sizes[row["bucket"]] = at, len(row["part"]) // 8
+        at += len(row["part"]) // 8
+    return CountFilter(np.frombuffer(b"".join(r["part"] for r in rows), np.uint64), starts, sizes, probes)
 
 
 class WordCounts(NamedTuple):
@@ -208,16 +206,17 @@ def word_counts(rows: list[Row]) -> WordCounts:
 
 def broadcast_slices(counts: DataFrame, build: Callable[[list[Row]], Part]) -> list[Broadcast[Part]]:
     """Broadcast counts in slices of about SLICE bytes; only one at a time is held here."""
-    slices: list[Broadcast[Part]] = []
-    held: list[Row] = []
-    size = 0
-    for row in counts.select("bucket", "part", "hashes", "counts").toLocalIterator():
-        if held and size >= SLICE:
-            slices.append(counts.sparkSession.sparkContext.broadcast(build(held)))
-            held, size = [], 0
-        held.append(row)
-        size += sum(len(row[name]) for name in ("part", "hashes", "counts"))
-    return [*slices, counts.sparkSession.sparkContext.broadcast(build(held))] if held else slices
+    size = F.octet_length("part") + F.octet_length("hashes") + F.octet_length("counts")
+    ends, held = [-1], 0
+    for bucket, n in sorted(counts.select("bucket", size).collect()):
+        if held and held + n > SLICE:
+            ends.append(bucket - 1)
+            held = 0
+        held += n
+    some = (counts.where(F.col("bucket") > low) for low in ends)
+    some = (rows.where(F.col("bucket") <= high) if high is not None else rows for rows, high in zip(some, [*ends[1:], None]))
+    context = counts.sparkSession.sparkContext
+    return [context.broadcast(build(rows.select("bucket", "part", "hashes", "counts").collect())) for rows in some] if held else []
 
 
 def in_turn(slices: Sequence[Broadcast[Part]], alone: bool) -> Iterator[Part]:
@@ -243,7 +242,7 @@ def score_texts(docs: DataFrame, key: str, text: str, held_out: Column) -> DataF
     rows = docs.select(F.col(text).cast("string").alias("text"), F.col(key).alias("key"), F.coalesce(held_out, F.lit(False)).alias("held_out"))
     kind = rows.schema["key"].dataType.simpleString()
     size = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    buckets, probes = max(8, size // BUCKET), max(12, size.bit_length())
+    buckets, probes = max(8, size // BUCKET), max(2, -(-(size.bit_length() - 2) // 7))
     counts = materialize(gram_counts(rows.where("not held_out").select("text"), buckets, probes), "counts")
     sums = {r["size"]: r for r in counts.groupBy("size").agg(F.sum("total").alias("total"), F.sum("distinct").alias("distinct")).collect()}
     total, distinct = (sums[1]["total"], sums[1]["distinct"]) if sums else (0, 0)
