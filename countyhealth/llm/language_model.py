@@ -1,8 +1,8 @@
 """Scoring texts by a two-word language model whose pair counts live in a log-frequency Bloom filter.
 
 Counts are rounded to levels: up to EXACT each count is one, above it they lie STRETCH apart.  A pair of words is put into
-the filter once for each level up to its own; probing its levels until one is missing gives the count back, mostly within 5%.
-The number of probes at the first level grows with the logarithm of the training texts, so that pairs found by mistake add up to little for any
+the filter once for each level up to its own; probing for the highest level that is there gives the count back, within 5%.
+The number of probes grows with the logarithm of the training texts, so that pairs found by mistake add up to little for any
 first word, however many words there are.  Words have exact counts, in a table that the base score needs as well.
 
 Both are cut by hash into slices of bounded size, which are broadcast.  A task takes one slice after the other into
@@ -28,14 +28,18 @@ Part = TypeVar("Part")
 END = np.uint64(0x5851F42D4C957F2D)
 EXACT = 10
 STRETCH = 1.1
-#: Probes at levels above the first.  A pair found there by mistake is known to exist, so its count only gets a level too high.
-ABOVE = 6
+#: A probe tests about eight bits of one 64-bit word at once, in one of these patterns.  At PER_WORD entries for each word and
+#: probe it is wrong one time in 2^7.
+MASKS = np.bitwise_or.reduce(np.uint64(1) << np.random.default_rng(5).integers(0, 64, (1 << 14, 8), np.uint64), axis=1)
+PER_WORD = 4.8
+#: Probes at levels above the first.  A mistake there only changes the count of a pair that exists.
+ABOVE = 2
 #: Text bytes for each bucket of hashes, and tokens that a task gathers before it passes their counts on, or looks them up.
 BUCKET = 8_000_000
 COUNTED = 4_000_000
 GATHERED = 1_500_000
 #: Bytes of the model that a task holds at a time, about.
-SLICE = 64_000_000
+SLICE = 32_000_000
 
 
 def tokens(texts: list[bytes | None]) -> tuple[np.ndarray, np.ndarray]:
@@ -121,70 +125,73 @@ def counts_of(levels: np.ndarray) -> np.ndarray:
     return np.where(levels <= EXACT, levels, EXACT * STRETCH ** np.maximum(levels - EXACT, 0))
 
 
-def probed(hashes: np.ndarray, level: int) -> tuple[np.ndarray, np.ndarray]:
-    """For hashes at a level, the value that gives the first bit, and what to add for each further one."""
-    mix = words.mixed(hashes ^ np.uint64(level * words.BASE % (1 << 64)))
-    return mix, words.mixed(mix) | np.uint64(1)
+def probe(mix: np.ndarray, sizes: np.ndarray | np.uint64) -> tuple[np.ndarray, np.ndarray]:
+    """A word below `sizes`, which is less than 2^32, and a pattern of bits in it."""
+    return ((mix >> np.uint64(32)) * sizes >> np.uint64(32)).astype(np.int64), MASKS[mix & np.uint64(len(MASKS) - 1)]
 
 
-def spot(mix: np.ndarray, bits: np.ndarray | np.uint64) -> np.ndarray:
-    """A bit below `bits`, which is less than 2^32."""
-    return (mix >> np.uint64(32)) * bits >> np.uint64(32)
+def at_level(hashes: np.ndarray, levels: np.ndarray | int) -> np.ndarray:
+    return words.mixed(hashes ^ np.asarray(levels, np.uint64) * np.uint64(words.BASE))
 
 
 class CountFilter(NamedTuple):
-    """Log-frequency Bloom filter: all bytes, where each bucket's part starts and its bits (0 if it isn't there), and probes."""
+    """Log-frequency Bloom filter: all words, where each bucket's part starts and its words (0 if it isn't there), and probes."""
     data: np.ndarray
     starts: np.ndarray
-    bits: np.ndarray
+    sizes: np.ndarray
     probes: int
 
+    def holds(self, hashes: np.ndarray, levels: np.ndarray, probes: int) -> np.ndarray:
+        """Whether each hash is there at its level."""
+        bucket = bucket_of(hashes, len(self.sizes))
+        left, starts, sizes, mix = np.arange(len(hashes)), self.starts[bucket], self.sizes[bucket], at_level(hashes, levels)
+        for _ in range(probes):
+            at, mask = probe(mix, sizes)
+            hit = np.flatnonzero(self.data[starts + at] & mask == mask)
+            left, starts, sizes, mix = left[hit], starts[hit], sizes[hit], words.mixed(mix[hit] + words.STEP)
+        found = np.zeros(len(hashes), bool)
+        found[left] = True
+        return found
+
     def counts(self, hashes: np.ndarray, most: np.ndarray) -> np.ndarray:
-        """The count that each hash stands for, at most `most`; 0 if it isn't in the filter."""
-        levels = np.zeros(len(hashes), np.int64)
-        bucket, high = bucket_of(hashes, len(self.bits)), levels_of(most)
-        alive = np.flatnonzero((self.bits[bucket] > 0) & (high > 0))
-        level = 1
-        while len(alive):
-            starts, bits = self.starts[bucket[alive]], self.bits[bucket[alive]]
-            mix, step = probed(hashes[alive], level)
-            for _ in range(self.probes if level == 1 else ABOVE):
-                at = spot(mix, bits)
-                hit = (self.data[starts + (at >> np.uint64(3)).astype(np.int64)] >> (at & np.uint64(7)).astype(np.uint8)) & 1 == 1
-                if not hit.all():
-                    alive, starts, bits, mix, step = (x[hit] for x in (alive, starts, bits, mix, step))
-                mix = mix + step
-            levels[alive] = level
-            level += 1
-            alive = alive[high[alive] >= level]
-        return np.minimum(counts_of(levels), most)
+        """The count that each hash stands for, within 5% and at most `most`; 0 if it isn't in the filter."""
+        low = np.zeros(len(hashes), np.int64)
+        high = levels_of(most)
+        open_ = np.flatnonzero((self.sizes[bucket_of(hashes, len(self.sizes))] > 0) & (high > 0))
+        middle, probes = np.ones(len(open_), np.int64), self.probes
+        while len(open_):
+            held = self.holds(hashes[open_], middle, probes)
+            low[open_[held]] = middle[held]
+            high[open_[~held]] = middle[~held] - 1
+            open_ = open_[low[open_] < high[open_]]
+            middle, probes = (low[open_] + high[open_] + 1) // 2, ABOVE
+        return np.minimum(counts_of(low), most)
 
 
 def filter_part(hashes: np.ndarray, counts: np.ndarray, probes: int) -> bytes:
-    """The filter of one bucket; its size follows from what it holds, so that half of its bits are set."""
+    """The filter of one bucket; its size follows from what it holds."""
     levels = levels_of(counts)
     entries = len(levels) * probes + int((levels - 1).sum()) * ABOVE
-    bits = np.uint64(int(entries * 1.4427) // 8 * 8 + 64)
-    field = np.zeros(int(bits), bool)
+    field = np.zeros(int(entries / PER_WORD) + 1, np.uint64)
     level = 1
     while len(hashes):
-        mix, step = probed(hashes, level)
+        mix = at_level(hashes, level)
         for _ in range(probes if level == 1 else ABOVE):
-            field[spot(mix, bits)] = True
-            mix = mix + step
+            np.bitwise_or.at(field, *probe(mix, np.uint64(len(field))))
+            mix = words.mixed(mix + words.STEP)
         level += 1
         hashes, levels = hashes[levels >= level], levels[levels >= level]
-    return np.packbits(field, bitorder="little").tobytes()
+    return field.tobytes()
 
 
 def count_filter(rows: list[Row], buckets: int, probes: int) -> CountFilter:
     """The filter of some of the buckets."""
-    starts, bits = np.zeros(buckets, np.int64), np.zeros(buckets, np.uint64)
+    starts, sizes = np.zeros(buckets, np.int64), np.zeros(buckets, np.uint64)
     at = 0
     for row in rows:
-        starts[row["bucket"]], bits[row["bucket"]] = at, len(row["part"]) * 8
-        at += len(row["part"])
-    return CountFilter(np.frombuffer(b"".join(r["part"] for r in rows), np.uint8), starts, bits, probes)
+        starts[row["bucket"]], sizes[row["bucket"]] = at, len(row["part"]) // 8
+        at += len(row["part"]) // 8
+    return CountFilter(np.frombuffer(b"".join(r["part"] for r in rows), np.uint64), starts, sizes, probes)
 
 
 class WordCounts(NamedTuple):
@@ -194,12 +201,11 @@ class WordCounts(NamedTuple):
 
     def of(self, hashes: np.ndarray) -> np.ndarray:
         place = np.minimum(np.searchsorted(self.known, hashes), len(self.known) - 1)
-        return np.where(self.known[place] == hashes, self.counts[place], 0).astype(np.int64)
+        return np.where(self.known[place] == hashes, self.counts[place], 0)
 
 
 def word_counts(rows: list[Row]) -> WordCounts:
-    hashes, counts = summed(*(np.frombuffer(b"".join(r[name] for r in rows), kind) for name, kind in (("hashes", np.uint64), ("counts", np.int64))))
-    return WordCounts(hashes, counts.astype(np.min_scalar_type(counts.max())))
+    return WordCounts(*summed(*(np.frombuffer(b"".join(r[name] for r in rows), kind) for name, kind in (("hashes", np.uint64), ("counts", np.int64)))))
 
 
 def broadcast_slices(counts: DataFrame, build: Callable[[list[Row]], Part]) -> list[Broadcast[Part]]:
@@ -240,7 +246,7 @@ def score_texts(docs: DataFrame, key: str, text: str, held_out: Column) -> DataF
     rows = docs.select(F.col(text).cast("string").alias("text"), F.col(key).alias("key"), F.coalesce(held_out, F.lit(False)).alias("held_out"))
     kind = rows.schema["key"].dataType.simpleString()
     size = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    buckets, probes = max(8, size // BUCKET), max(12, size.bit_length() - 3)
+    buckets, probes = max(8, size // BUCKET), max(2, -(-(size.bit_length() - 2) // 7))
     counts = materialize(gram_counts(rows.where("not held_out").select("text"), buckets, probes), "counts")
     sums = {r["size"]: r for r in counts.groupBy("size").agg(F.sum("total").alias("total"), F.sum("distinct").alias("distinct")).collect()}
     total, distinct = (sums[1]["total"], sums[1]["distinct"]) if sums else (0, 0)
