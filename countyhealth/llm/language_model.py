@@ -5,26 +5,24 @@ the filter once for each level up to its own; probing for the highest level that
 The number of probes grows with the logarithm of the training texts, so that pairs found by mistake add up to little for any
 first word, however many words there are.  Words have exact counts, in a table that the base score needs as well.
 
-Both are cut by hash into slices of bounded size, which are broadcast.  A task takes one slice after the other into
-memory and looks its tokens up in each, many texts at a time; every hash is in one slice, so what they find adds up.
+Both are cut by hash into buckets of bounded size, and texts into blocks.  A block sends each bucket the distinct hashes it
+has there, with their counts in training texts; the bucket learns from all of them and answers each block in the order asked.
+So no task holds more than a bucket or a block, and the model never goes to all tasks.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Sequence
-from typing import NamedTuple, TypeVar
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from countyhealth.llm import words
 from countyhealth.session import materialize
 from countyhealth.sources.tables import read_table
 
-Part = TypeVar("Part")
 END = np.uint64(0x5851F42D4C957F2D)
 EXACT = 10
 STRETCH = 1.1
@@ -34,12 +32,13 @@ MASKS = np.bitwise_or.reduce(np.uint64(1) << np.random.default_rng(5).integers(0
 PER_WORD = 4.8
 #: Probes at levels above the first.  A mistake there only changes the count of a pair that exists.
 ABOVE = 2
-#: Text bytes for each bucket of hashes, and tokens that a task gathers before it passes their counts on, or looks them up.
+#: The highest level, which fits a byte; it stands for more than 10^11 occurrences.
+TOP = 255
+#: Text bytes for each bucket of hashes, and tokens of a block of texts, at some six bytes each.
 BUCKET = 8_000_000
-COUNTED = 4_000_000
-GATHERED = 1_500_000
-#: Bytes of the model that a task holds at a time, about.
-SLICE = 32_000_000
+GATHERED = 1_000_000
+#: Bytes of hashes that are looked up in a filter at a time.
+SLICE = 2_000_000
 
 
 def tokens(texts: list[bytes | None]) -> tuple[np.ndarray, np.ndarray]:
@@ -48,86 +47,92 @@ def tokens(texts: list[bytes | None]) -> tuple[np.ndarray, np.ndarray]:
     return np.insert(hashes, starts[1:], END), starts + np.arange(len(starts))
 
 
-def pairs(hashes: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """For each token the one before it (the end, for a text's first) and the hash of both."""
+def pairs(hashes: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """For each token the hash of the one before it (the end, for a text's first) and itself."""
     before = np.concatenate([[END], hashes[:-1]]).astype(np.uint64)
     before[starts[:-1]] = END
-    return before, words.mixed(before * words.STEP + hashes)
-
-
-def summed(hashes: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Distinct hashes in order and their summed counts."""
-    order = np.argsort(hashes)
-    hashes, counts = hashes[order], counts[order]
-    first = np.flatnonzero(np.concatenate([[True], hashes[1:] != hashes[:-1]])) if len(hashes) else np.empty(0, np.int64)
-    return hashes[first], np.add.reduceat(counts, first) if len(first) else counts
+    return words.mixed(before * words.STEP + hashes)
 
 
 def bucket_of(hashes: np.ndarray, buckets: int) -> np.ndarray:
     return ((hashes >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32)).astype(np.int64)
 
 
-def unpacked(column: pa.ChunkedArray | pa.Array, kind: type) -> np.ndarray:
-    return np.frombuffer(b"".join(column.to_pylist()), kind)
+def packed_hashes(hashes: np.ndarray) -> bytes:
+    """Ascending hashes as their differences, highest bytes apart from lower ones, as these are mostly 0 and compress well."""
+    return np.diff(hashes, prepend=np.uint64(0)).view(np.uint8).reshape(-1, 8).T.tobytes()
+
+
+def unpacked_hashes(data: bytes) -> np.ndarray:
+    return np.cumsum(np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(8, -1).T).view(np.uint64).ravel(), dtype=np.uint64)
+
+
+class Block(NamedTuple):
+    """Texts as tokens: how many each has, and for words and for pairs the distinct hashes in order and each token's place there."""
+    sizes: np.ndarray
+    starts: np.ndarray
+    words: tuple[np.ndarray, np.ndarray]
+    pairs: tuple[np.ndarray, np.ndarray]
+
 
+def block_of(texts: pa.ChunkedArray) -> Block:
+    held = [tokens(piece) for chunk in texts.chunks for piece in words.pieces(chunk)]
+    hashes, sizes = np.concatenate([h for h, _ in held]), np.concatenate([np.diff(s) for _, s in held])
+    starts = np.concatenate([[0], np.cumsum(sizes)])
+    return Block(sizes, starts, np.unique(hashes, return_inverse=True), np.unique(pairs(hashes, starts), return_inverse=True))
 
-def gram_counts(texts: DataFrame, buckets: int, probes: int) -> DataFrame:
-    """Counts of words (size 1) and pairs (size 2) as (size, bucket, part, hashes, counts, total, distinct).
 
-    Pairs have a filter (`part`), words their hashes and exact counts.
-    Tasks count what they read before anything is shuffled, so a frequent word costs each of them one entry.
+def gram_counts(blocks: DataFrame, buckets: int, probes: int) -> DataFrame:
+    """Training counts of each block's distinct words (size 1) and pairs (size 2) as (size, bucket, block, counts, total, distinct).
+
+    `counts` answers in the order of the hashes: exact counts of words as 8 bytes each, levels of pairs as one.  A bucket's
+    total and number of distinct training tokens are in one of its rows, the others have 0.
     """
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: dict[int, list[np.ndarray]] = {1: [], 2: []}
-
-        def passed_on() -> Iterator[pa.RecordBatch]:
-            for size, gathered in held.items():
-                if gathered:
-                    hashes, counts = np.unique(np.concatenate(gathered), return_counts=True)
-                    cuts = np.searchsorted(bucket_of(hashes, buckets), np.arange(buckets + 1))
-                    yield pa.RecordBatch.from_arrays([
-                        pa.array(np.full(buckets, size)), pa.array(np.arange(buckets)), words.packed(hashes, cuts), words.packed(counts, cuts),
-                    ], ["size", "bucket", "hashes", "counts"])
-                    gathered.clear()
-
-        gathered = 0
-        for batch in batches:
-            for piece in words.pieces(batch.column(0)):
-                hashes, starts = tokens(piece)
-                held[1].append(hashes)
-                held[2].append(pairs(hashes, starts)[1])
-                gathered += len(hashes)
-                if gathered > COUNTED:
-                    yield from passed_on()
-                    gathered = 0
-        yield from passed_on()
-
-    def merge(key: tuple[pa.Scalar, ...], rows: pa.Table) -> pa.Table:
-        hashes, counts = summed(unpacked(rows["hashes"], np.uint64), unpacked(rows["counts"], np.int64))
-        exact = key[0].as_py() == 1
-        part = b"" if exact else filter_part(hashes, counts, probes)
-        return pa.table({"size": [key[0].as_py()], "bucket": [key[1].as_py()], "part": pa.array([part], pa.binary()),
-                         "hashes": pa.array([hashes.tobytes() if exact else b""], pa.binary()),
-                         "counts": pa.array([counts.tobytes() if exact else b""], pa.binary()),
-                         "total": [int(counts.sum())], "distinct": [len(hashes)]})
-
-    return (texts.mapInArrow(count, "size long, bucket long, hashes binary, counts binary").groupBy("size", "bucket")
-            .applyInArrow(merge, "size long, bucket long, part binary, hashes binary, counts binary, total long, distinct long"))
+    def ask(key: tuple[pa.Scalar, ...], rows: pa.Table) -> pa.Table:
+        block = block_of(rows["text"])
+        learned = np.repeat(~rows["held_out"].to_numpy(), block.sizes)
+        asked = []
+        for size, (hashes, code) in ((1, block.words), (2, block.pairs)):
+            seen = np.bincount(code[learned], minlength=len(hashes)).astype(np.uint32)
+            cuts = np.searchsorted(bucket_of(hashes, buckets), np.arange(buckets + 1))
+            asked += [(size, n, packed_hashes(hashes[a:b]), seen[a:b].tobytes()) for n, (a, b) in enumerate(zip(cuts[:-1], cuts[1:])) if a < b]
+        sizes, places, hashes, seen = zip(*asked)
+        return pa.table({"size": pa.array(sizes, pa.int64()), "bucket": pa.array(places, pa.int64()), "block": pa.array([key[0].as_py()] * len(sizes), pa.int64()),
+                         "hashes": pa.array(hashes, pa.binary()), "seen": pa.array(seen, pa.binary())})
+
+    def answer(key: tuple[pa.Scalar, ...], rows: pa.Table) -> pa.Table:
+        asked = [unpacked_hashes(h) for h in rows["hashes"].to_pylist()]
+        hashes, code = np.unique(np.concatenate(asked), return_inverse=True)
+        seen = np.frombuffer(b"".join(rows["seen"].to_pylist()), np.uint32)
+        counts = np.bincount(code, seen, len(hashes)).astype(np.int64)
+        known = counts > 0
+        total, distinct = int(counts.sum()), int(known.sum())
+        if key[0].as_py() == 2:
+            held = count_filter(hashes[known], counts[known], probes)
+            step = max(1, SLICE // 8)
+            counts = np.concatenate([held.levels(hashes[at:at + step]) for at in range(0, len(hashes), step)]).astype(np.uint8)
+        begins = np.cumsum([0, *map(len, asked)])
+        rest = [0] * (len(asked) - 1)
+        return pa.table({"size": [key[0].as_py()] * len(asked), "bucket": [key[1].as_py()] * len(asked), "block": rows["block"],
+                         "counts": words.packed(counts[code], begins), "total": [total, *rest], "distinct": [distinct, *rest]})
+
+    return (blocks.groupBy("block").applyInArrow(ask, "size long, bucket long, block long, hashes binary, seen binary").groupBy("size", "bucket")
+            .applyInArrow(answer, "size long, bucket long, block long, counts binary, total long, distinct long"))
 
 
 def levels_of(counts: np.ndarray) -> np.ndarray:
     """The level nearest to each count."""
     above = np.rint(np.log(np.maximum(counts, EXACT) / EXACT) / np.log(STRETCH)).astype(np.int64)
-    return np.where(counts <= EXACT, counts, EXACT + above)
+    return np.minimum(np.where(counts <= EXACT, counts, EXACT + above), TOP)
 
 
 def counts_of(levels: np.ndarray) -> np.ndarray:
     return np.where(levels <= EXACT, levels, EXACT * STRETCH ** np.maximum(levels - EXACT, 0))
 
 
-def probe(mix: np.ndarray, sizes: np.ndarray | np.uint64) -> tuple[np.ndarray, np.ndarray]:
-    """A word below `sizes`, which is less than 2^32, and a pattern of bits in it."""
-    return ((mix >> np.uint64(32)) * sizes >> np.uint64(32)).astype(np.int64), MASKS[mix & np.uint64(len(MASKS) - 1)]
+def probe(mix: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """A word below `size`, which is less than 2^32, and a pattern of bits in it."""
+    return ((mix >> np.uint64(32)) * np.uint64(size) >> np.uint64(32)).astype(np.int64), MASKS[mix & np.uint64(len(MASKS) - 1)]
 
 
 def at_level(hashes: np.ndarray, levels: np.ndarray | int) -> np.ndarray:
@@ -135,40 +140,37 @@ def at_level(hashes: np.ndarray, levels: np.ndarray | int) -> np.ndarray:
 
 
 class CountFilter(NamedTuple):
-    """Log-frequency Bloom filter: all words, where each bucket's part starts and its words (0 if it isn't there), and probes."""
+    """Log-frequency Bloom filter of one bucket: its words, and probes at the first level."""
     data: np.ndarray
-    starts: np.ndarray
-    sizes: np.ndarray
     probes: int
 
     def holds(self, hashes: np.ndarray, levels: np.ndarray, probes: int) -> np.ndarray:
         """Whether each hash is there at its level."""
-        bucket = bucket_of(hashes, len(self.sizes))
-        left, starts, sizes, mix = np.arange(len(hashes)), self.starts[bucket], self.sizes[bucket], at_level(hashes, levels)
+        left, mix = np.arange(len(hashes)), at_level(hashes, levels)
         for _ in range(probes):
-            at, mask = probe(mix, sizes)
-            hit = np.flatnonzero(self.data[starts + at] & mask == mask)
-            left, starts, sizes, mix = left[hit], starts[hit], sizes[hit], words.mixed(mix[hit] + words.STEP)
+            at, mask = probe(mix, len(self.data))
+            hit = np.flatnonzero(self.data[at] & mask == mask)
+            left, mix = left[hit], words.mixed(mix[hit] + words.STEP)
         found = np.zeros(len(hashes), bool)
         found[left] = True
         return found
 
-    def counts(self, hashes: np.ndarray, most: np.ndarray) -> np.ndarray:
-        """The count that each hash stands for, within 5% and at most `most`; 0 if it isn't in the filter."""
-        low = np.zeros(len(hashes), np.int64)
-        high = levels_of(most)
-        open_ = np.flatnonzero((self.sizes[bucket_of(hashes, len(self.sizes))] > 0) & (high > 0))
+    def levels(self, hashes: np.ndarray) -> np.ndarray:
+        """The highest level of each hash; 0 if it isn't in the filter."""
+        low, high = np.zeros(len(hashes), np.int64), np.full(len(hashes), TOP)
+        open_ = np.arange(len(hashes))
         middle, probes = np.ones(len(open_), np.int64), self.probes
         while len(open_):
             held = self.holds(hashes[open_], middle, probes)
             low[open_[held]] = middle[held]
             high[open_[~held]] = middle[~held] - 1
             open_ = open_[low[open_] < high[open_]]
-            middle, probes = (low[open_] + high[open_] + 1) // 2, ABOVE
-        return np.minimum(counts_of(low), most)
+            # Most pairs are rare, so levels are tried from below, in growing steps.
+            middle, probes = np.minimum((low[open_] + high[open_] + 1) // 2, 2 * low[open_]), ABOVE
+        return low
 
 
-def filter_part(hashes: np.ndarray, counts: np.ndarray, probes: int) -> bytes:
+def count_filter(hashes: np.ndarray, counts: np.ndarray, probes: int) -> CountFilter:
     """The filter of one bucket; its size follows from what it holds."""
     levels = levels_of(counts)
     entries = len(levels) * probes + int((levels - 1).sum()) * ABOVE
@@ -177,58 +179,11 @@ def filter_part(hashes: np.ndarray, counts: np.ndarray, probes: int) -> bytes:
     while len(hashes):
         mix = at_level(hashes, level)
         for _ in range(probes if level == 1 else ABOVE):
-            np.bitwise_or.at(field, *probe(mix, np.uint64(len(field))))
+            np.bitwise_or.at(field, *probe(mix, len(field)))
             mix = words.mixed(mix + words.STEP)
         level += 1
         hashes, levels = hashes[levels >= level], levels[levels >= level]
-    return field.tobytes()
-
-
-def count_filter(rows: list[Row], buckets: int, probes: int) -> CountFilter:
-    """The filter of some of the buckets."""
-    starts, sizes = np.zeros(buckets, np.int64), np.zeros(buckets, np.uint64)
-    at = 0
-    for row in rows:
-        starts[row["bucket"]], sizes[row["bucket"]] = at, len(row["part"]) // 8
-        at += len(row["part"]) // 8
-    return CountFilter(np.frombuffer(b"".join(r["part"] for r in rows), np.uint64), starts, sizes, probes)
-
-
-class WordCounts(NamedTuple):
-    """Hashes of words in order, and their exact counts."""
-    known: np.ndarray
-    counts: np.ndarray
-
-    def of(self, hashes: np.ndarray) -> np.ndarray:
-        place = np.minimum(np.searchsorted(self.known, hashes), len(self.known) - 1)
-        return np.where(self.known[place] == hashes, self.counts[place], 0)
-
-
-def word_counts(rows: list[Row]) -> WordCounts:
-    return WordCounts(*summed(*(np.frombuffer(b"".join(r[name] for r in rows), kind) for name, kind in (("hashes", np.uint64), ("counts", np.int64)))))
-
-
-def broadcast_slices(counts: DataFrame, build: Callable[[list[Row]], Part]) -> list[Broadcast[Part]]:
-    """Broadcast counts in slices of about SLICE bytes; only one at a time is held here."""
-    size = F.octet_length("part") + F.octet_length("hashes") + F.octet_length("counts")
-    ends, held = [-1], 0
-    for bucket, n in sorted(counts.select("bucket", size).collect()):
-        if held and held + n > SLICE:
-            ends.append(bucket - 1)
-            held = 0
-        held += n
-    some = (counts.where(F.col("bucket") > low) for low in ends)
-    some = (rows.where(F.col("bucket") <= high) if high is not None else rows for rows, high in zip(some, [*ends[1:], None]))
-    context = counts.sparkSession.sparkContext
-    return [context.broadcast(build(rows.select("bucket", "part", "hashes", "counts").collect())) for rows in some] if held else []
-
-
-def in_turn(slices: Sequence[Broadcast[Part]], alone: bool) -> Iterator[Part]:
-    """Each slice's content.  Unless the model has no others, only the one in use stays in memory; it is read again from the local copy."""
-    for part in slices:
-        yield part.value
-        if not alone and getattr(part, "_path", None):
-            vars(part).pop("_value", None)
+    return CountFilter(field, probes)
 
 
 def score_texts(docs: DataFrame, key: str, text: str, held_out: Column) -> DataFrame:
@@ -247,54 +202,33 @@ def score_texts(docs: DataFrame, key: str, text: str, held_out: Column) -> DataF
     kind = rows.schema["key"].dataType.simpleString()
     size = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     buckets, probes = max(8, size // BUCKET), max(2, -(-(size.bit_length() - 2) // 7))
-    counts = materialize(gram_counts(rows.where("not held_out").select("text"), buckets, probes), "counts")
+    # The block follows from the row alone, so that a second reading puts the same texts into it.
+    blocks = rows.withColumn("block", F.pmod(F.xxhash64("key", "text"), F.lit(max(8, size // (6 * GATHERED)))))
+    counts = materialize(gram_counts(blocks, buckets, probes), "counts")
     sums = {r["size"]: r for r in counts.groupBy("size").agg(F.sum("total").alias("total"), F.sum("distinct").alias("distinct")).collect()}
     total, distinct = (sums[1]["total"], sums[1]["distinct"]) if sums else (0, 0)
-    pair_weight = (total - sums[2]["distinct"]) / total if sums else 0.0
+    pair_weight = (total - sums[2]["distinct"]) / total if total else 0.0
     mass = total + distinct + 1
-    singles = broadcast_slices(counts.where("size = 1"), word_counts)
-    doubles = broadcast_slices(counts.where("size = 2"), lambda held: count_filter(held, buckets, probes))
-    whole = len(singles) + len(doubles) <= 2
-    # With one slice of each nothing is read again, so texts needn't wait for others.
-    most = 0 if whole else GATHERED
-
-    def scored(held: list[tuple[np.ndarray, np.ndarray, pa.RecordBatch]]) -> Iterator[pa.RecordBatch]:
-        hashes, sizes = np.concatenate([h for h, _, _ in held]), np.concatenate([np.diff(s) for _, s, _ in held])
-        starts = np.concatenate([[0], np.cumsum(sizes)])
-        before, both = pairs(hashes, starts)
-        unique, code = np.unique(hashes, return_inverse=True)
-        exact, pair = np.zeros(len(unique), np.int64), np.zeros(len(both))
-        for known in in_turn(singles, whole):
-            exact += known.of(unique)
-        first = exact[np.where(before == END, np.searchsorted(unique, END), np.concatenate([[0], code[:-1]]))]
-        bound = np.minimum(first, exact[code])
-        for filter_ in in_turn(doubles, whole):
-            pair += filter_.counts(both, bound)
+
+    def score(texts: pa.Table, answers: pa.Table) -> pa.Table:
+        block = block_of(texts["text"])
+        answered = sorted(zip(*(answers[name].to_pylist() for name in ("size", "bucket", "counts"))))
+        exact = np.frombuffer(b"".join(c for n, _, c in answered if n == 1), np.int64)
+        levels = np.frombuffer(b"".join(c for n, _, c in answered if n == 2), np.uint8).astype(np.int64)
+        (hashes, code), starts = block.words, block.starts[:-1]
+        before = np.concatenate([[0], code[:-1]])
+        before[starts] = np.searchsorted(hashes, END)
+        first, single = exact[before], exact[code]
+        pair = np.minimum(counts_of(levels)[block.pairs[1]], np.minimum(first, single))
         weight = np.where(first > 0, pair_weight, 0.0)
-        chance = weight * pair / np.maximum(first, 1) + (1 - weight) * (exact[code] + 1) / mass
-        sums = [np.add.reduceat(x, starts[:-1]) for x in ((exact > 0).astype(np.int64)[code], np.log10((exact + 1) / mass)[code], np.log10(chance))]
-        at = 0
-        for _, _, asked in held:
-            yield pa.RecordBatch.from_arrays([asked.column(0), asked.column(1), *(pa.array(x[at:at + len(asked)]) for x in (sizes, *sums))],
-                                             ["key", "held_out", "n_tokens", "n_known", "base_score", "score"])
-            at += len(asked)
-
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: list[tuple[np.ndarray, np.ndarray, pa.RecordBatch]] = []
-        gathered = 0
-        for batch in batches:
-            at = 0
-            for piece in words.pieces(batch.column(0)):
-                held.append((*tokens(piece), batch.slice(at, len(piece)).select(["key", "held_out"])))
-                at += len(piece)
-                gathered += len(held[-1][0])
-                if gathered > most:
-                    yield from scored(held)
-                    held, gathered = [], 0
-        if held:
-            yield from scored(held)
-
-    return rows.mapInArrow(score, f"key {kind}, held_out boolean, n_tokens long, n_known long, base_score double, score double").select(
+        chance = weight * pair / np.maximum(first, 1) + (1 - weight) * (single + 1) / mass
+        sums = [np.add.reduceat(x, starts) for x in ((single > 0).astype(np.int64), np.log10((single + 1) / mass), np.log10(chance))]
+        return pa.table([texts["key"], texts["held_out"], *map(pa.array, (block.sizes, *sums))],
+                        ["key", "held_out", "n_tokens", "n_known", "base_score", "score"])
+
+    scored = blocks.groupBy("block").cogroup(counts.select("block", "size", "bucket", "counts").groupBy("block")).applyInArrow(
+        score, f"key {kind}, held_out boolean, n_tokens long, n_known long, base_score double, score double")
+    return scored.select(
         F.col("key").alias(key), "held_out", "n_tokens", "n_known", F.lit(total).cast("long").alias("train_tokens"), "base_score", "score")
 
 

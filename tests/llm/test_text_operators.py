@@ -118,6 +118,16 @@ def test_every_pair_counts_and_slices_add_up(spark, monkeypatch):
     assert find() == whole
 
 
+def test_the_model_is_not_sent_to_all_tasks(spark, monkeypatch):
+    def refuse(*_):
+        raise AssertionError("the model was broadcast")
+
+    monkeypatch.setattr(type(spark.sparkContext), "broadcast", refuse)
+    docs = spark.createDataFrame([(1, "a b a b", False), (2, "a b", True), (3, "b a", True)], "doc_id long, text string, out boolean")
+    score = {r.doc_id: r.score for r in score_texts(docs, "doc_id", "text", F.col("out")).collect()}
+    assert score[2] > score[3]
+
+
 def test_languages_fuse_text_and_declarations(spark):
     english, german = "the house and the garden with the old tree ", "das haus und der garten mit dem alten baum "
     rows = [(i, english * (1 + i % 3), "en", "a") for i in range(20)] + [(i, german * (1 + i % 3), "de", "b") for i in range(20, 40)]
