@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from countyhealth import jobs
 from countyhealth.streaming.keyed_sums import KeyedSums
 from countyhealth.streaming.latest_copies import copy_deltas
-from countyhealth.streaming import release_merge as M
+from countyhealth.streaming import latest_copies, release_merge as M
 from countyhealth.sources import tables as T
 
 LISTED = ("path string, _version struct<received_at: timestamp, digest: long, sender: string>, "
@@ -35,6 +35,7 @@ def run_copies(spark, batches):
     query = (copy_deltas(stream, ["k"], ["n"]).writeStream.foreachBatch(each)
              .option("checkpointLocation", f"{work}/checkpoint").trigger(availableNow=True).start())
     query.awaitTermination()
+    table.progress = query.recentProgress
     return table
 
 
@@ -99,3 +100,18 @@ def test_many_copies_of_one_path_keep_the_newest(spark):
         spark.conf.set(key, before)
     # Newest: the latest day (20), then the largest digest among copies of that day (59).
     assert sums_of(spark, table) == {"v": 59}
+
+
+def test_paths_share_entries_of_the_state(spark, monkeypatch):
+    monkeypatch.setattr(latest_copies, "GROUPS", 2)
+    # Each batch lists old paths again, some with an older copy, and brings new ones.
+    batches = [[(f"p{i}", (at(1 + (i * b) % 9), b, "s"), [(f"k{i % 5}", i + b)]) for i in range(b * 40, b * 150 + 100)] for b in range(4)]
+    table = run_copies(spark, batches)
+    newest = {}
+    for path, (day, digest, _), payload in (row for batch in batches for row in batch):
+        newest[path] = max(newest.get(path, ()), (day, digest, payload))
+    want = Counter()
+    for *_, [(k, n)] in newest.values():
+        want[k] += n
+    assert sums_of(spark, table) == want
+    assert table.progress[-1]["stateOperators"][0]["numRowsTotal"] < len(newest) / 4
