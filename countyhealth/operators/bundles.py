published_tables: parse each bundle once for all tables

Symptom: Publishing read and parsed every bundle twice, once for the encounters and once for the list of skipped files.
Evidence: On 0.11 GB the two parsing stages took 37 of the run's task seconds, and the run read 5,475,007 rows.
Fix: The intake audit can carry what a usable bundle gives to encounters. It is stored once, one row for each file, and burden, wide table, encounters and quarantine are made from it.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1296 -> 1086 s, shuffle 1.44 -> 1.34 GB, spill 0.00 -> 0.00 GB, read 3.07 -> 2.38 GB, longest task 39 -> 43 s, peak JVM execution memory of a task 273 -> 273 MB; at 6 GB of input CPU 4808 -> 3679 s, shuffle 8.39 -> 7.77 GB, spill 0.00 -> 0.00 GB, read 18.23 -> 14.25 GB, longest task 44 -> 52 s, peak JVM execution memory of a task 306 -> 306 MB; with hot keys, at 1 GB of input CPU 1285 -> 1027 s, shuffle 1.44 -> 1.34 GB, spill 0.00 -> 0.00 GB, read 3.07 -> 2.38 GB, longest task 38 -> 45 s, peak JVM execution memory of a task 273 -> 273 MB.

@@ -87,21 +87,20 @@ def first_patient(parsed: DataFrame) -> DataFrame:
     return latest.where("readable").select("path", "position", "patient_id", "patients")
 
 
-def encounters_per_bundle(parsed: DataFrame, emergency_only: bool = False, **more: Column) -> DataFrame:
-    """Per path (latest copy): sender, received_at, patient fields, ``more`` columns and the array of encounters."""
-    rows = with_patient(parsed)
+def encounter_fields(emergency_only: bool = False) -> dict[str, Column]:
+    """What ``encounters`` takes from a bundle, by name, over its ``patient`` and ``entry``."""
     encs = resources_of_type(F.col("entry"), "Encounter")
     if emergency_only:
         encs = F.filter(encs, lambda x: json_text(x["resource"]["class"], "$.code") == F.lit(EMERGENCY_CLASS))
     p = F.col("patient")
-    latest = latest_per_path(
-        rows,
-        F.col("usable").alias("usable"), F.col("sender").alias("sender"), F.col("received_at").alias("received_at"),
-        p["resource"]["id"].alias("patient_id"),
-        address_field(p, "city").alias("city"), address_field(p, "state").alias("state"),
-        address_field(p, "postalCode").alias("zip"), *[c.alias(name) for name, c in more.items()],
-        F.transform(encs, encounter_struct).alias("encounters"),
-    )
+    return {"patient_id": p["resource"]["id"], "city": address_field(p, "city"), "state": address_field(p, "state"),
+            "zip": address_field(p, "postalCode"), "encounters": F.transform(encs, encounter_struct)}
+
+
+def encounters_per_bundle(parsed: DataFrame, emergency_only: bool = False, **more: Column) -> DataFrame:
+    """Per path (latest copy): sender, received_at, patient fields, the array of encounters and ``more`` columns."""
+    fields = {name: F.col(name) for name in ("usable", "sender", "received_at")} | encounter_fields(emergency_only) | more
+    latest = latest_per_path(with_patient(parsed), *[c.alias(name) for name, c in fields.items()])
     return latest.where("usable").drop("usable")
 
 
@@ -109,12 +108,13 @@ ENCOUNTER_COLUMNS = ["path", "sender", "received_at", "position", "encounter_id"
                      "start", "reason_code", "reason_text", "city", "state", "zip"]
 
 
-def encounters(parsed: DataFrame, emergency_only: bool = False) -> DataFrame:
+def encounters(parsed: DataFrame, emergency_only: bool = False, reduced: bool = False) -> DataFrame:
     """Every Encounter of every usable bundle, one row per (path, position).
 
-    The patient is the bundle's first Patient; the encounter's subject is not read.
+    The patient is the bundle's first Patient; the encounter's subject is not read.  With ``reduced``, the rows are usable
+    bundles that hold their ``encounter_fields`` already, one for each path.
     """
-    per = encounters_per_bundle(parsed, emergency_only)
+    per = parsed if reduced else encounters_per_bundle(parsed, emergency_only)
     return per.select("path", "sender", "received_at", "patient_id", "city", "state", "zip",
                       F.inline("encounters")).select(*ENCOUNTER_COLUMNS)
 

@@ -7,14 +7,17 @@ from datetime import datetime, timedelta
 from statistics import mean, stdev
 
 import pytest
+from pyspark.sql import functions as F
 
 from countyhealth import jobs
 from countyhealth.plans import county_year as C
 from countyhealth.plans import emergency_use as E
+from countyhealth.plans import intake
 from countyhealth.plans import visits as V
 from countyhealth.plans.outputs import publish_tables
 from countyhealth.sources import tables as T
 from tests.compare import rows_of_spark
+from tests.conftest import data_dir
 
 
 def bucket(year):
@@ -159,3 +162,27 @@ def test_published_tables_read_back(spark, folder, tmp_path):
     none = publish_tables(*tables[:2], tables[2].where("false"), tables[3], str(tmp_path))
     assert none.where("table_name = 'regional_burden'").select("row_count", "column_count").first() == (0, 7)
     assert spark.read.parquet(f"{tmp_path}/regional_burden").count() == sizes["regional_burden"][0]
+
+
+def test_published_tables_read_each_listed_file_once(spark, tmp_path):
+    """Listed rows made up for the test: missing paths and bodies, repeated copies, and files that a run skips."""
+    patient = {"resource": {"resourceType": "Patient", "id": "p"}}
+    good, nameless = (json.dumps({"entry": [*start, encounter("a"), encounter(None)]}) for start in ([patient], []))
+    listed = [("fhir/a.json", 1, good), ("fhir/a.json", 1, good), ("fhir/b.json", 2, good), ("fhir/b.json", 3, "{"), ("fhir/c.json", 4, nameless),
+              ("fhir/c.json", 5, good), ("fhir/d.json", None, nameless), ("fhir/e.json", 6, None), ("fhir/e.txt", 7, good), ("f.json", 8, good),
+              (None, 9, good), (None, None, None), ("fhir/g.json", 9, json.dumps({"entry": [patient]}))]
+    files = spark.createDataFrame(listed, "path string, day int, body string").select(
+        "path", F.lit("s").alias("sender"), F.timestamp_seconds(F.col("day") * 86400).alias("received_at"), "body")
+    reads = spark.sparkContext.accumulator(0)
+
+    def read(body):
+        reads.add(1)
+        return body
+
+    counted = files.withColumn("body", F.udf(read, "string").asNondeterministic()("body"))
+    tables = [t(spark, data_dir("sf0.001")) for t in (T.svi_files, T.svi_rows, T.zip_county)]
+    publish_tables(*tables[:2], counted, tables[2], str(tmp_path))
+    assert reads.value == len(listed)
+    published = {name: rows_of_spark(spark.read.parquet(f"{tmp_path}/{name}")) for name in ("encounters", "quarantine")}
+    assert published["encounters"] == rows_of_spark(V.encounters(files)) and len(published["encounters"]) == 4
+    assert published["quarantine"] == rows_of_spark(intake.bundle_intake_audit(files).drop("bytes").where("status <> 'ok'"))
