@@ -7,6 +7,7 @@ from datetime import datetime, timedelta
 from statistics import mean, stdev
 
 import pytest
+from pyspark.sql import DataFrameReader
 from pyspark.sql import functions as F
 
 from countyhealth import jobs
@@ -164,7 +165,7 @@ def test_published_tables_read_back(spark, folder, tmp_path):
     assert spark.read.parquet(f"{tmp_path}/regional_burden").count() == sizes["regional_burden"][0]
 
 
-def test_published_tables_read_each_listed_file_once(spark, tmp_path):
+def test_published_tables_read_each_listed_file_once(spark, tmp_path, monkeypatch):
     """Listed rows made up for the test: missing paths and bodies, repeated copies, and files that a run skips."""
     patient = {"resource": {"resourceType": "Patient", "id": "p"}}
     good, nameless = (json.dumps({"entry": [*start, encounter("a"), encounter(None)]}) for start in ([patient], []))
@@ -181,8 +182,14 @@ def test_published_tables_read_each_listed_file_once(spark, tmp_path):
 
     counted = files.withColumn("body", F.udf(read, "string").asNondeterministic()("body"))
     tables = [t(spark, data_dir("sf0.001")) for t in (T.svi_files, T.svi_rows, T.zip_county)]
-    publish_tables(*tables[:2], counted, tables[2], str(tmp_path))
+    parquet, opened = DataFrameReader.parquet, []
+    with monkeypatch.context() as patch:
+        patch.setattr(DataFrameReader, "parquet", lambda self, *paths, **options: opened.extend(paths) or parquet(self, *paths, **options))
+        sizes = {r.table_name: r.row_count for r in publish_tables(*tables[:2], counted, tables[2], str(tmp_path)).collect()}
     assert reads.value == len(listed)
+    # Rows are counted as they are written.
+    assert opened and not [path for path in opened if path.startswith(str(tmp_path))]
+    assert sizes == {name: spark.read.parquet(f"{tmp_path}/{name}").count() for name in sizes}
     published = {name: rows_of_spark(spark.read.parquet(f"{tmp_path}/{name}")) for name in ("encounters", "quarantine")}
     assert published["encounters"] == rows_of_spark(V.encounters(files)) and len(published["encounters"]) == 4
     assert published["quarantine"] == rows_of_spark(intake.bundle_intake_audit(files).drop("bytes").where("status <> 'ok'"))
