op5_shards: shuffle only the documents that change their shard

Symptom: All documents of a changed shard were shuffled, though most of their bytes stay where they are.
Evidence: On 0.51 GB one exchange before the write carried 574 of 581 MB shuffled.
Fix: Documents that stay are written from where they are read; only those that move go through the exchange. Files in which every document moves or stays are read once, the others twice.
Effect: at 0.6 GB of input CPU 258 -> 272 s, shuffle 0.70 -> 0.35 GB, spill 0.00 -> 0.00 GB, read 1.83 -> 2.44 GB, longest task 4 -> 3 s, peak JVM execution memory of a task 135 -> 68 MB; at 6 GB of input CPU 700 -> 642 s, shuffle 7.00 -> 1.15 GB, spill 0.00 -> 0.00 GB, read 18.30 -> 18.30 GB, longest task 7 -> 8 s, peak JVM execution memory of a task 642 -> 403 MB; with hot keys, at 0.6 GB of input CPU 211 -> 223 s, shuffle 0.20 -> 0.15 GB, spill 0.00 -> 0.00 GB, read 0.54 -> 0.72 GB, longest task 2 -> 2 s, peak JVM execution memory of a task 68 -> 68 MB.

@@ -6,8 +6,8 @@ block.  A flow from blocks to shards, at no cost where rows stay and at their by
 transfers.  The flow sees one number for each block, never rows.
 
 The smallest rows of a shard are those that move.  Sizes, file names and line numbers are sorted, and the few rows at
-which the destination changes are looked up; so each document finds its new shard where it is read, and texts are
-shuffled once, to be written.
+which the destination changes are looked up; so each document finds its new shard where it is read.  Those that stay are
+written from there, and only those that move are shuffled.
 """
 
 from __future__ import annotations
@@ -96,10 +96,17 @@ def stored_size(text: Column) -> Column:
 
 
 class Plan(NamedTuple):
-    """Where rows go.  `old_shard` is a column over a row's file, `shard` one over its old_shard, size, file and line."""
+    """Where rows go.  `old_shard` is a column over a row's file, `shard` one over its old_shard, size, file and line.
+
+    `moves` tells at less cost than `shard` whether a row changes its shard.  Files in `staying` continue as shards.  No row
+    leaves those in `whole`, and none joins those in `unchanged` either.
+    """
 
     old_shard: Column
     shard: Column
+    moves: Column
+    staying: list[str]
+    whole: list[str]
     unchanged: list[str]
     total: int
 
@@ -139,14 +146,18 @@ def plan_moves(sizes: DataFrame, shards: int = SHARDS) -> Plan:
             if not gaps[0][1]:
                 gaps.pop(0)
     order = ["size", "file", "line"]
-    shard = F.col("old_shard")
+    shard, moves = F.col("old_shard"), ~F.col("file").isin(files)
     if cuts:
         moving = sizes.withColumn("old", old).where(F.col("old").isin([o for o, n in leaving.items() if n]))
         wanted = F.concat_ws(" ", "old", "position").isin([f"{o} {at}" for o, at, _ in cuts])
         ends = {(r["old"], r["position"]): r for r in sorted_positions(moving, ["old"], [F.col(c) for c in order], scratch="moving").where(wanted).collect()}
         upto = lambda end: F.struct(*order) <= F.struct(*[F.lit(end[c]).alias(c) for c in order])
         shard = reduce(lambda rest, cut: F.when((F.col("old_shard") == cut[0]) & upto(ends[cut[:2]]), cut[2]).otherwise(rest), reversed(cuts), shard)
-    return Plan(old, shard, [f for s, f in enumerate(files) if not leaving.get(s) and not taken[s]], sum(b[3] for b in blocks))
+        for s, file in enumerate(files):
+            if leaving.get(s):
+                moves = F.when(F.col("file") == file, upto(ends[s, leaving[s]])).otherwise(moves)
+    whole = [f for s, f in enumerate(files) if not leaving.get(s)]
+    return Plan(old, shard, moves, files, whole, [f for s, f in enumerate(files) if f in whole and not taken[s]], sum(b[3] for b in blocks))
 
 
 def located(docs: DataFrame, size: Column) -> DataFrame:
@@ -170,12 +181,14 @@ def rewrite_shards(docs: DataFrame, size: Column, shards: int = SHARDS) -> DataF
     folder = f"{checkpoint_dir(spark).rstrip('/')}/tables/shards-{uuid.uuid4().hex}"
     files = -(-plan.total // (shards * FILE)) or 1
     part = F.col("shard") * files + F.pmod(F.xxhash64("file", "line"), F.lit(files))
-    moved = placed(rows.where(~F.col("file").isin(plan.unchanged)), plan)
-    moved = moved.repartitionById(shards * files, part.cast("int")).select(*columns, "shard")
-    moved.write.partitionBy("shard").parquet(folder)
+    changed = [f for f in plan.staying if f not in plan.unchanged]
+    stay = rows.where(F.col("file").isin(changed) & ~plan.moves).select(*columns, plan.old_shard.alias("shard"))
+    move = placed(rows.where(~F.col("file").isin(plan.whole) & plan.moves), plan)
+    changes = stay.union(move.repartitionById(shards * files, part.cast("int")).select(*columns, "shard"))
+    changes.write.partitionBy("shard").parquet(folder)
 
     # Slots follow from where rows lie in the files of a shard.  There is one row here for each file.
-    written = spark.read.schema(moved.schema).parquet(folder)
+    written = spark.read.schema(changes.schema).parquet(folder)
     file, line = F.col("_metadata.file_path").alias("in_file"), F.col("_metadata.row_index").alias("in_line")
     before = Window.partitionBy("of").orderBy("in_file").rowsBetween(Window.unboundedPreceding, -1)
     firsts = written.select(F.col("shard").alias("of"), file).groupBy("of", "in_file").agg(F.count("*").alias("rows"))

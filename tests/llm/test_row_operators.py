@@ -80,6 +80,26 @@ def test_files_that_keep_the_most_bytes_stay(spark, tmp_path):
     assert moved == 60 * 17
 
 
+def test_only_documents_that_move_are_shuffled(spark, tmp_path, monkeypatch):
+    docs = spark.createDataFrame([(i // 2 if i % 5 else None, "x" * (i % 13) if i % 7 else None) for i in range(300)], "doc_id long, text string")
+    for few in (150, 100, 40, 10):
+        docs.limit(few).coalesce(1).write.mode("append").parquet(str(tmp_path / "old"))
+    old, size = spark.read.parquet(str(tmp_path / "old")), stored_size(F.col("text"))
+    for shards in (2, 4, 5):
+        plan = plan_moves(located(old, size).select("file", "line", "size"), shards)
+        places = placed(located(old, size), plan).withColumn("moves", plan.moves)
+        assert places.where("moves <> (shard <> old_shard)").count() == 0
+        want, shuffled = places.where("moves").count(), []
+        shuffle = type(old).repartitionById
+        with monkeypatch.context() as patch:
+            patch.setattr(type(old), "repartitionById", lambda rows, *args: shuffled.append(rows.count()) or shuffle(rows, *args))
+            rows = rewrite_shards(old, size, shards).collect()
+        assert shuffled == [want] and 0 < want < 300
+        assert Counter((r.doc_id, r.text, r.shard) for r in rows) == Counter((r.row.doc_id, r.row.text, r.shard) for r in places.collect())
+        counts = Counter(r.shard for r in rows)
+        assert {(r.shard, r.slot) for r in rows} == {(s, k) for s, n in counts.items() for k in range(n)} and len(rows) == 300
+
+
 def test_documents_are_rewritten_as_shards(spark, tmp_path):
     docs = spark.createDataFrame([(i // 2, "x" * (i % 13) if i % 7 else None, "s") for i in range(400)], "doc_id long, text string, source string")
     # The first 39 files and the last have the rows of a shard already; two files between them don't.
